@@ -70,7 +70,7 @@ def decode_fields(
     out: list[Column] = []
     rowtime = None
     for name, kind in layout.fields:
-        value = F.variant_get(doc, f"$.{name}")
+        value = F.variant_get(doc, f"$.{name}", "variant")
         kind_name = _kind_of(value)
         absent = value.isNull()
         json_null = F.is_variant_null(value)

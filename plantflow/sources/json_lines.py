@@ -39,12 +39,28 @@ def read_json_lines(spark: SparkSession, path: str, streaming: bool = False) ->
     ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def _split(lines: DataFrame, layout: RecordLayout, key_cols: list[str]) -> DataFrame:
-    """Non-blank lines with typed fields and a rejection ``reason`` (null when accepted)."""
+def decode_lines(
+    lines: DataFrame, layout: RecordLayout, key_cols: tuple[str, ...] = ("path", "line_no")
+) -> DataFrame:
+    """Non-blank lines with typed fields, ``rowtime`` and a rejection ``reason`` (null when
+    the line is accepted)."""
     fields, reason = decode_fields(
         F.col("line"), layout, require_all_fields=True, reject_unknown_fields=False
     )
-    return lines.where(~is_blank("line")).select(*key_cols, "line", *fields, reason.alias("reason"))
+    keys = list(key_cols)
+    return lines.where(~is_blank("line")).select(*keys, "line", *fields, reason.alias("reason"))
+
+
+def accepted_lines(
+    decoded: DataFrame, layout: RecordLayout, key_cols: tuple[str, ...] = ("path", "line_no")
+) -> DataFrame:
+    """Typed rows of the accepted lines of :func:`decode_lines`."""
+    return decoded.where(F.col("reason").isNull()).select(*key_cols, *layout.names, "rowtime")
+
+
+def rejected_lines(decoded: DataFrame, key_cols: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """Quarantine rows (key columns, ``line``, ``reason``) of :func:`decode_lines`."""
+    return decoded.where(F.col("reason").isNotNull()).select(*key_cols, "line", "reason")
 
 
 def ingest_json_lines(
@@ -54,13 +70,10 @@ def ingest_json_lines(
 
     Returns ``(accepted, rejected)``. ``accepted`` has the key columns, the declared fields and
     ``rowtime``; ``rejected`` has the key columns, ``line`` and ``reason``. Both are lazy views
-    of one decode, so writing both costs one decode per output unless the caller caches.
+    of one decode; a job writing both should persist :func:`decode_lines` instead.
     """
-    keys = list(key_cols)
-    decoded = _split(lines, layout, keys)
-    accepted = decoded.where(F.col("reason").isNull()).select(*keys, *layout.names, "rowtime")
-    rejected = decoded.where(F.col("reason").isNotNull()).select(*keys, "line", "reason")
-    return accepted, rejected
+    decoded = decode_lines(lines, layout, key_cols)
+    return accepted_lines(decoded, layout, key_cols), rejected_lines(decoded, key_cols)
 
 
 def ingest_action_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +91,7 @@ def strict_load(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     naming the path and line number of an invalid line if there is one, so a write of this
     DataFrame aborts and commits no rows.
     """
-    decoded = _split(lines, layout, ["path", "line_no"])
+    decoded = decode_lines(lines, layout)
     message = F.concat(
         F.lit(f"invalid {layout.name} line at "),
         F.col("path"),

@@ -26,7 +26,8 @@ def select_topic(log: DataFrame, topic: str = ACTION_TOPIC) -> DataFrame:
     return log.where(F.col("topic") == F.lit(topic))
 
 
-def _decode(messages: DataFrame, layout: RecordLayout, keep: list[str]) -> DataFrame:
+def decode_messages(messages: DataFrame, layout: RecordLayout, keep: list[str]) -> DataFrame:
+    """Messages with typed fields, ``rowtime`` and a rejection ``reason`` (null if accepted)."""
     text = F.col("payload").cast("string")
     fields, reason = decode_fields(
         F.col("text"), layout, require_all_fields=False, reject_unknown_fields=True
@@ -44,7 +45,7 @@ def decode_payloads(
     and ``rowtime``; ``rejected`` has the ``keep`` columns and ``reason``.
     """
     keys = list(keep)
-    decoded = _decode(messages, layout, keys)
+    decoded = decode_messages(messages, layout, keys)
     accepted = decoded.where(F.col("reason").isNull()).select(*keys, *layout.names, "rowtime")
     rejected = decoded.where(F.col("reason").isNotNull()).select(*keys, "reason")
     return accepted, rejected
