@@ -254,46 +254,70 @@ def changelog_having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- DuckDB statements of the final results ------------------------------------------------
 
-# Each action with W, the largest event time among the rows that arrived before it.
-_MARKED_SQL = """
-(SELECT *, max(rt) OVER (ORDER BY received_at, actionid, rt
+
+def marked_sql(source: str, arrival: str) -> str:
+    """Rows of ``source`` (with ``rt``) with ``w``, the largest ``rt`` that arrived before each
+    row in ``arrival`` order."""
+    return f"""
+(SELECT *, max(rt) OVER (ORDER BY {arrival}, rt
                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
- FROM (SELECT *, strptime(event_time, '%Y-%m-%d %H:%M:%S.%g') AS rt FROM device_actions))
+ FROM {source})
 """
 
-STREAM_TUMBLING_WINDOW_SQL = f"""
+
+def tumbling_late_sql(marked: str) -> str:
+    return f"""
 SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS number_of_results
-FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, rt) AS ws FROM {_MARKED_SQL})
+FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, rt) AS ws FROM {marked})
 WHERE w IS NULL OR w < ws + INTERVAL 10 MINUTE
 GROUP BY ws
 """
 
-STREAM_HOPPING_WINDOW_SQL = f"""
+
+def hopping_late_sql(marked: str) -> str:
+    return f"""
 SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS number_of_results
 FROM (SELECT w, time_bucket(INTERVAL 5 MINUTE, rt) - to_minutes(5 * i) AS ws
-      FROM {_MARKED_SQL}, range(2) r(i))
+      FROM {marked}, range(2) r(i))
 WHERE w IS NULL OR w < ws + INTERVAL 10 MINUTE
 GROUP BY ws
 """
 
-STREAM_CUMULATE_WINDOW_SQL = f"""
+
+def cumulate_late_sql(marked: str) -> str:
+    return f"""
 SELECT p AS window_start, p + to_minutes(2 * k) AS window_end, count(*) AS number_of_results
-FROM (SELECT rt, w, time_bucket(INTERVAL 10 MINUTE, rt) AS p FROM {_MARKED_SQL}), range(1, 6) s(k)
+FROM (SELECT rt, w, time_bucket(INTERVAL 10 MINUTE, rt) AS p FROM {marked}), range(1, 6) s(k)
 WHERE p + to_minutes(2 * k) > rt AND (w IS NULL OR w < p + to_minutes(2 * k))
 GROUP BY 1, 2
 """
 
-STREAM_OVER_AGGREGATION_SQL = f"""
+
+def over_late_sql(marked: str) -> str:
+    return f"""
 SELECT actionid, userid, deviceid, event_name,
        count(*) OVER (PARTITION BY deviceid ORDER BY rt) AS number_of_results_per_device
-FROM {_MARKED_SQL} WHERE w IS NULL OR rt >= w
+FROM {marked} WHERE w IS NULL OR rt >= w
 """
 
-STREAM_PATTERN_RECOGNITION_SQL = f"""
+
+def pattern_late_sql(marked: str) -> str:
+    return f"""
 SELECT deviceid AS aid, nxt AS bid
 FROM (SELECT deviceid,
              lead(deviceid) OVER (PARTITION BY userid
                                   ORDER BY rt, actionid, deviceid ASC NULLS FIRST) AS nxt
-      FROM {_MARKED_SQL} WHERE w IS NULL OR rt >= w)
+      FROM {marked} WHERE w IS NULL OR rt >= w)
 WHERE deviceid = 1 AND nxt = 2
 """
+
+
+# Device actions with their event time, and the watermark each meets in received_at order.
+_ACTIONS_RT = "(SELECT *, strptime(event_time, '%Y-%m-%d %H:%M:%S.%g') AS rt FROM device_actions)"
+_MARKED_SQL = marked_sql(_ACTIONS_RT, "received_at, actionid")
+
+STREAM_TUMBLING_WINDOW_SQL = tumbling_late_sql(_MARKED_SQL)
+STREAM_HOPPING_WINDOW_SQL = hopping_late_sql(_MARKED_SQL)
+STREAM_CUMULATE_WINDOW_SQL = cumulate_late_sql(_MARKED_SQL)
+STREAM_OVER_AGGREGATION_SQL = over_late_sql(_MARKED_SQL)
+STREAM_PATTERN_RECOGNITION_SQL = pattern_late_sql(_MARKED_SQL)
