@@ -10,7 +10,8 @@ only a small per-slice summary is combined across a key's slices.
   (one row per slice, not per event), and each row adds that offset to its count within its
   slice. Rows tied in time fall in the same slice, so they still share one count.
 * Pattern: consecutive pairs inside a slice come from ``lead``; a pair that straddles two
-  slices is found from each slice's first and last row.
+  slices is found from each slice's first and last row, flagged in the same ordered pass, so
+  the rows are shuffled once.
 
 Top-N is Spark's ``TakeOrderedAndProject``: each task keeps its own N best rows and only those
 are merged, so no shuffle of the table happens.
@@ -117,31 +118,39 @@ def consecutive_pairs(
             (side_a if step == "A" else side_b)[c].alias(name) for name, (step, c) in measures.items()
         ]
 
-    # Pairs inside one slice.
+    # One ordered pass per (key, slice): the next row's flag and measures, and whether the row
+    # is its slice's first or last. Both branches below read this one shuffle.
     seq = Window.partitionBy("_k", "_slice").orderBy(*order)
-    inner = rows.select(
+    marked = rows.select(
+        "_k",
+        "_slice",
+        *[F.col(c) for c in order],
         "_a",
+        "_b",
         *carried,
         F.lead("_b").over(seq).alias("_next_b"),
         *[F.lead(f"_m_{c}").over(seq).alias(f"_n_{c}") for c in cols],
-    ).where(F.col("_a") & F.coalesce(F.col("_next_b"), F.lit(False)))
-    inner = inner.select(
-        *pick({c: F.col(f"_m_{c}") for c in cols}, {c: F.col(f"_n_{c}") for c in cols})
+        (F.row_number().over(seq) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(seq).isNull().alias("_last"),
     )
 
-    # Pairs across slices: the last row of a slice and the first row of the key's next slice.
-    row = F.struct(
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-        F.col("_a").alias("a"),
-        F.col("_b").alias("b"),
-        *[F.col(f"_m_{c}").alias(f"m_{c}") for c in cols],
+    # Pairs inside one slice.
+    inner = marked.where(F.col("_a") & F.coalesce(F.col("_next_b"), F.lit(False))).select(
+        *pick({c: F.col(f"_m_{c}") for c in cols}, {c: F.col(f"_n_{c}") for c in cols})
     )
-    ends = rows.groupBy("_k", "_slice").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    by_slice = Window.partitionBy("_k").orderBy("_slice")
-    across = ends.select(
-        F.col("_last").alias("_l"), F.lead("_first").over(by_slice).alias("_f")
-    ).where(F.col("_l.a") & F.coalesce(F.col("_f.b"), F.lit(False)))
+
+    # Pairs across slices: ordered by slice, a slice's last row is followed by the first row of
+    # the key's next non-empty slice. At most two rows per slice take part.
+    edges = marked.where(F.col("_first") | F.col("_last"))
+    by_key = Window.partitionBy("_k").orderBy("_slice", *order)
+    across = edges.select(
+        "_last",
+        "_a",
+        *carried,
+        F.lead("_b").over(by_key).alias("_next_b"),
+        *[F.lead(f"_m_{c}").over(by_key).alias(f"_n_{c}") for c in cols],
+    ).where(F.col("_last") & F.col("_a") & F.coalesce(F.col("_next_b"), F.lit(False)))
     across = across.select(
-        *pick({c: F.col(f"_l.m_{c}") for c in cols}, {c: F.col(f"_f.m_{c}") for c in cols})
+        *pick({c: F.col(f"_m_{c}") for c in cols}, {c: F.col(f"_n_{c}") for c in cols})
     )
     return inner.unionByName(across)
