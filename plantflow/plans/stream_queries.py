@@ -321,3 +321,68 @@ STREAM_HOPPING_WINDOW_SQL = hopping_late_sql(_MARKED_SQL)
 STREAM_CUMULATE_WINDOW_SQL = cumulate_late_sql(_MARKED_SQL)
 STREAM_OVER_AGGREGATION_SQL = over_late_sql(_MARKED_SQL)
 STREAM_PATTERN_RECOGNITION_SQL = pattern_late_sql(_MARKED_SQL)
+
+
+# -- user records as a stream ----------------------------------------------------------------
+
+USER_WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("window_kind", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
+        T.StructField("number_of_results", T.LongType()),
+    ]
+)
+
+
+def user_window_counts_stream(spark: SparkSession, users: DataFrame, job: Job, delay: str = "0 seconds") -> DataFrame:
+    """Hopping (ten minutes, five-minute slide) and cumulating (ten minutes in two-minute
+    steps) counts of user records with a known id, as native watermarked streaming
+    aggregations on ``timeValue``.
+
+    ``timeValue`` is a zone-less wall-clock time; it is carried as the UTC instant with the same
+    wall-clock reading, because Spark's watermark needs an instant, and turned back into a
+    zone-less time on output. Windows are emitted once the watermark passes their end.
+    """
+    from plantflow.functions.time import duration_micros, from_micros, to_micros
+
+    size = duration_micros(catalog.WINDOW_SIZE)
+    t = users.select(
+        F.timestamp_micros(to_micros("timeValue", zoneless=True)).alias("ts"), "nameid"
+    ).withWatermark("ts", delay)
+
+    def out(kind: str, start, end) -> list:
+        return [
+            F.lit(kind).alias("window_kind"),
+            from_micros(to_micros(start), zoneless=True).alias("window_start"),
+            from_micros(to_micros(end), zoneless=True).alias("window_end"),
+            F.col("number_of_results"),
+        ]
+
+    hop = (
+        t.groupBy(F.window("ts", catalog.WINDOW_SIZE, catalog.HOP_SLIDE).alias("w"))
+        .agg(F.count("nameid").alias("number_of_results"))
+        .select(*out("hopping", F.col("w.start"), F.col("w.end")))
+    )
+    # A cumulating step ends where a ten-minute window sliding by the step ends; keep the
+    # sliding windows that end inside the row's own period, and start each at that period.
+    period_end = (F.floor(to_micros("ts") / F.lit(size)) + 1) * F.lit(size)
+    slid = t.withColumn("w", F.window("ts", catalog.WINDOW_SIZE, catalog.CUMULATE_STEP)).where(
+        to_micros(F.col("w.end")) <= period_end
+    )
+    cum = slid.groupBy("w").agg(F.count("nameid").alias("number_of_results"))
+    end_micros = to_micros(F.col("w.end"))
+    start = F.timestamp_micros(F.floor((end_micros - F.lit(1)) / F.lit(size)) * F.lit(size))
+    cum = cum.select(*out("cumulating", start, F.col("w.end")))
+    jobs.append_to_table(hop, os.path.join(job.result, "hopping"), os.path.join(job.checkpoint, "hopping"))
+    jobs.append_to_table(cum, os.path.join(job.result, "cumulating"), os.path.join(job.checkpoint, "cumulating"))
+    return spark.read.schema(USER_WINDOW_SCHEMA).parquet(
+        os.path.join(job.result, "hopping"), os.path.join(job.result, "cumulating")
+    )
+
+
+def stream_user_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-record hopping and cumulating counts as streams with a zero-delay watermark on
+    ``timeValue``; output column ``window_kind`` tells the two apart."""
+    users = parquet_stream(spark, table_path(data_dir, "user_records"))
+    return user_window_counts_stream(spark, users, Job(spark, "stream_user_window_counts"))
