@@ -16,7 +16,7 @@ field holds a JSON string or null. The event time is a string holding a real tim
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.time import EVENT_TIME_SHAPE, try_event_time_to_instant
@@ -24,6 +24,8 @@ from plantflow.schemas import RecordLayout
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _BLANK = r"^\s*$"
+# Valid JSON text whose first non-blank character is an opening brace is an object.
+_OBJECT_START = r"^\s*\{"
 
 REJECT_NOT_UTF8 = "payload is not valid UTF-8"
 REJECT_MALFORMED = "not valid JSON"
@@ -42,64 +44,107 @@ def _kind_of(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def decode_fields(
-    text: Column,
+def decode_json(
+    df: DataFrame,
+    text_col: str,
     layout: RecordLayout,
     require_all_fields: bool,
     reject_unknown_fields: bool,
-) -> tuple[list[Column], Column]:
-    """Typed field columns and a rejection reason for JSON object ``text``.
-
-    Returns ``(fields, reason)``: ``fields`` holds one column per declared field (``int`` as
-    BIGINT, ``string`` and ``time`` as STRING) plus ``rowtime`` (TIMESTAMP); ``reason`` is null
-    for an accepted text and otherwise names the first rule it breaks.
+    keep: list[str],
+    pre_reason: Column | None = None,
+) -> DataFrame:
+    """Decode JSON object text in ``text_col`` into the declared fields of ``layout``.
+
+    Returns ``keep`` columns, one column per declared field (``int`` as BIGINT, ``string`` and
+    ``time`` as STRING), ``rowtime`` (TIMESTAMP) and ``reason``: null for an accepted text,
+    otherwise the first rule it breaks. ``pre_reason`` (a column of ``df``) is a rejection found
+    before decoding, such as bytes that are not UTF-8; it takes precedence.
+
+    The work is staged in separate projections (parse once; then each field's JSON type and
+    value; then the verdict), so that the parsed document is not re-parsed in every branch of
+    the verdict.
     """
-    doc = F.try_parse_json(text)
-    top = _kind_of(doc)
-    checks: list[tuple[Column, str]] = [
-        (doc.isNull(), REJECT_MALFORMED),
-        (~top.startswith("OBJECT<"), REJECT_NOT_OBJECT),
+    text = F.col(text_col)
+    staged = [
+        *keep,
+        F.try_parse_json(text).alias("_doc"),
+        text.rlike(_OBJECT_START).alias("_object"),
+        (pre_reason if pre_reason is not None else F.lit(None).cast("string")).alias("_pre"),
     ]
     if reject_unknown_fields:
         declared = F.array(*[F.lit(n) for n in layout.names])
-        unknown = F.array_except(F.json_object_keys(text), declared)
+        staged.append(F.array_except(F.json_object_keys(text), declared).alias("_unknown"))
+    parsed = df.select(*staged)
+
+    base = [*keep, "_object", "_pre"]
+    if reject_unknown_fields:
+        base.append("_unknown")
+    values = parsed.select(
+        *base,
+        F.col("_doc").isNull().alias("_malformed"),
+        *[F.variant_get(F.col("_doc"), f"$.{name}", "variant").alias(f"_v_{name}") for name in layout.names],
+    )
+
+    typed = [*base, "_malformed"]
+    for name, kind in layout.fields:
+        value = F.col(f"_v_{name}")
+        typed.append(_kind_of(value).alias(f"_t_{name}"))
+        typed.append(value.isNull().alias(f"_absent_{name}"))
+        typed.append(F.is_variant_null(value).alias(f"_null_{name}"))
+        text_value = F.try_variant_get(value, "$", "string")
+        if kind == "int":
+            typed.append(text_value.alias(f"_s_{name}"))
+            typed.append(F.try_variant_get(value, "$", "bigint").alias(name))
+        else:
+            typed.append(text_value.alias(name))
+    fields = values.select(*typed)
+
+    time_name = next(n for n, k in layout.fields if k == "time")
+    shaped = (F.col(f"_t_{time_name}") == "STRING") & F.col(time_name).rlike(EVENT_TIME_SHAPE)
+    fields = fields.withColumn("rowtime", F.when(shaped, try_event_time_to_instant(F.col(time_name))))
+
+    checks: list[tuple[Column, Column]] = [
+        (F.col("_pre").isNotNull(), F.col("_pre")),
+        (F.col("_malformed"), F.lit(REJECT_MALFORMED)),
+        (~F.col("_object"), F.lit(REJECT_NOT_OBJECT)),
+    ]
+    if reject_unknown_fields:
         checks.append(
-            (F.size(unknown) > 0, F.concat(F.lit("unknown field "), F.element_at(unknown, 1)))
+            (
+                F.size("_unknown") > 0,
+                F.concat(F.lit("unknown field "), F.element_at("_unknown", 1)),
+            )
         )
-
-    out: list[Column] = []
-    rowtime = None
     for name, kind in layout.fields:
-        value = F.variant_get(doc, f"$.{name}", "variant")
-        kind_name = _kind_of(value)
-        absent = value.isNull()
-        json_null = F.is_variant_null(value)
+        kind_name = F.col(f"_t_{name}")
+        absent = F.col(f"_absent_{name}")
+        json_null = F.col(f"_null_{name}")
         if require_all_fields or kind == "time":
-            checks.append((absent, f"missing field {name}"))
+            checks.append((absent, F.lit(f"missing field {name}")))
         if kind == "int":
-            text_value = F.try_variant_get(doc, f"$.{name}", "string")
-            digits = (kind_name == "STRING") & text_value.rlike(_INTEGER_TEXT)
-            typed = F.try_variant_get(doc, f"$.{name}", "bigint")
-            ok = absent | json_null | (((kind_name == "BIGINT") | digits) & typed.isNotNull())
-            checks.append((~ok, f"field {name} is not a 64-bit integer"))
-            out.append(typed.alias(name))
+            digits = (kind_name == "STRING") & F.col(f"_s_{name}").rlike(_INTEGER_TEXT)
+            ok = absent | json_null | (((kind_name == "BIGINT") | digits) & F.col(name).isNotNull())
+            checks.append((~ok, F.lit(f"field {name} is not a 64-bit integer")))
         elif kind == "string":
             ok = absent | json_null | (kind_name == "STRING")
-            checks.append((~ok, f"field {name} is not a string"))
-            out.append(F.try_variant_get(doc, f"$.{name}", "string").alias(name))
+            checks.append((~ok, F.lit(f"field {name} is not a string")))
         else:
-            text_value = F.try_variant_get(doc, f"$.{name}", "string")
-            checks.append((json_null, f"field {name} is null"))
-            parsed = try_event_time_to_instant(text_value)
-            ok = (kind_name == "STRING") & text_value.rlike(EVENT_TIME_SHAPE) & parsed.isNotNull()
-            checks.append((~absent & ~json_null & ~ok, f"field {name} is not a valid time"))
-            out.append(text_value.alias(name))
-            rowtime = parsed
-    if rowtime is None:
-        raise ValueError(f"layout {layout.name} declares no time field")
-    out.append(rowtime.alias("rowtime"))
-
+            checks.append((json_null, F.lit(f"field {name} is null")))
+            bad_time = ~absent & ~json_null & F.col("rowtime").isNull()
+            checks.append((bad_time, F.lit(f"field {name} is not a valid time")))
     reason = F.lit(None).cast("string")
     for cond, why in reversed(checks):
-        reason = F.when(cond, why if isinstance(why, Column) else F.lit(why)).otherwise(reason)
-    return out, reason
+        reason = F.when(cond, why).otherwise(reason)
+    verdict = fields.select(*keep, *layout.names, "rowtime", reason.alias("reason"))
+    return _settle(verdict)
+
+
+def _settle(df: DataFrame) -> DataFrame:
+    """Keep filters on ``df``'s columns above the projection that computes them.
+
+    Callers split decoded rows by ``reason``. Spark pushes such a filter below projections by
+    copying the column's defining expression into it, which would decode every text a second
+    time inside the filter. A generator is not a projection, so the filter stays above it and
+    reads the computed column; one-element arrays keep one output row per input row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -69,12 +69,16 @@ def decoded_stream(log: DataFrame, layout: RecordLayout, topic: str) -> DataFram
     return decoded.where(F.col("reason").isNull()).select("msg_id", *layout.names, "rowtime")
 
 
-def quarantine_stream(log: DataFrame, layout: RecordLayout, topic: str, job: Job, name: str) -> DataFrame:
-    """Append one topic's rejected messages to ``job.root/quarantine/<name>``; return it."""
-    decoded = _decoder(layout, topic)(log)
-    bad = decoded.where(F.col("reason").isNotNull()).select("msg_id", "reason")
-    path = os.path.join(job.root, "quarantine", name)
-    jobs.append_to_table(bad, path, os.path.join(job.root, "quarantine-checkpoints", name))
+def quarantine_stream(log: DataFrame, topics: list[tuple[RecordLayout, str]], job: Job) -> DataFrame:
+    """Append the rejected messages of ``topics`` (layout, topic name) to
+    ``job.root/quarantine`` in one streaming query; return the quarantine."""
+    bad = None
+    for layout, topic in topics:
+        decoded = _decoder(layout, topic)(log)
+        part = decoded.where(F.col("reason").isNotNull()).select("msg_id", "reason")
+        bad = part if bad is None else bad.unionByName(part)
+    path = os.path.join(job.root, "quarantine")
+    jobs.append_to_table(bad, path, os.path.join(job.root, "quarantine-checkpoint"))
     return log.sparkSession.read.parquet(path)
 
 
@@ -200,7 +204,7 @@ def live_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _updating(spark: SparkSession, log: DataFrame, job: Job, query, key: str, schema: T.StructType) -> DataFrame:
-    quarantine_stream(log, ACTION, ACTION_TOPIC, job, "actions")
+    quarantine_stream(log, [(ACTION, ACTION_TOPIC)], job)
     counts = query(decoded_stream(log, ACTION, ACTION_TOPIC))
     upserts = jobs.UpsertLog(job.tables, key, schema)
     jobs.foreach_batch(counts.select(*[f.name for f in schema.fields]), upserts, job.checkpoint, mode="update")
@@ -227,8 +231,7 @@ def live_having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def _joined(spark: SparkSession, data_dir: str, name: str, join) -> DataFrame:
     job = Job(spark, name)
     log = _log(spark, data_dir)
-    quarantine_stream(log, ACTION, ACTION_TOPIC, job, "actions")
-    quarantine_stream(log, STATUS, STATUS_TOPIC, job, "status")
+    quarantine_stream(log, [(ACTION, ACTION_TOPIC), (STATUS, STATUS_TOPIC)], job)
     actions = decoded_stream(log, ACTION, ACTION_TOPIC)
     status = decoded_stream(_log(spark, data_dir), STATUS, STATUS_TOPIC)
     jobs.append_to_table(join(actions, status), job.result, job.checkpoint)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.functions.json_fields import decode_fields, is_blank
+from plantflow.functions.json_fields import decode_json, is_blank
 from plantflow.schemas import ACTION, STATUS, RecordLayout
 
 QUARANTINE_COLUMNS = ["path", "line_no", "line", "reason"]
@@ -44,11 +44,14 @@ def decode_lines(
 ) -> DataFrame:
     """Non-blank lines with typed fields, ``rowtime`` and a rejection ``reason`` (null when
     the line is accepted)."""
-    fields, reason = decode_fields(
-        F.col("line"), layout, require_all_fields=True, reject_unknown_fields=False
+    return decode_json(
+        lines.where(~is_blank("line")),
+        "line",
+        layout,
+        require_all_fields=True,
+        reject_unknown_fields=False,
+        keep=[*key_cols, "line"],
     )
-    keys = list(key_cols)
-    return lines.where(~is_blank("line")).select(*keys, "line", *fields, reason.alias("reason"))
 
 
 def accepted_lines(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.functions.json_fields import REJECT_NOT_UTF8, decode_fields
+from plantflow.functions.json_fields import REJECT_NOT_UTF8, decode_json
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC, RecordLayout
 
 LOG_COLUMNS = ["msg_id", "topic", "payload", "received_at"]
@@ -28,12 +28,17 @@ def select_topic(log: DataFrame, topic: str = ACTION_TOPIC) -> DataFrame:
 
 def decode_messages(messages: DataFrame, layout: RecordLayout, keep: list[str]) -> DataFrame:
     """Messages with typed fields, ``rowtime`` and a rejection ``reason`` (null if accepted)."""
-    text = F.col("payload").cast("string")
-    fields, reason = decode_fields(
-        F.col("text"), layout, require_all_fields=False, reject_unknown_fields=True
+    text = messages.select(*keep, F.col("payload").cast("string").alias("text"))
+    not_utf8 = F.when(~F.is_valid_utf8(F.col("text")), F.lit(REJECT_NOT_UTF8))
+    return decode_json(
+        text,
+        "text",
+        layout,
+        require_all_fields=False,
+        reject_unknown_fields=True,
+        keep=list(keep),
+        pre_reason=not_utf8,
     )
-    reason = F.when(~F.is_valid_utf8(F.col("text")), F.lit(REJECT_NOT_UTF8)).otherwise(reason)
-    return messages.select(*keep, text.alias("text")).select(*keep, *fields, reason.alias("reason"))
 
 
 def decode_payloads(

@@ -92,6 +92,13 @@ class WindowCounts(_WatermarkedHandler):
         self.kind = kind
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._count(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
         previous = self._previous_max(batch_id)
         marked = self._mark(batch, previous)
         counts = window_counts(marked, self.time_col, self.kind, watermark_col="watermark")
@@ -134,6 +141,16 @@ ACTION_ROW = [f.name for f in ACTION_ROW_SCHEMA.fields]
 class _ReleasingHandler(_WatermarkedHandler):
     """Keeps rows that are not late and releases them once the watermark passes their time."""
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
     def _release(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         previous = self._previous_max(batch_id)
         kept = self._mark(batch, previous).where(~is_late(self.time_col)).select(*ACTION_ROW)
@@ -179,7 +196,7 @@ def _count_on_top(released: DataFrame, offsets: DataFrame) -> DataFrame:
 class RunningCount(_ReleasingHandler):
     """Running count of rows per device in event-time order, late rows dropped."""
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
         released, pool = self._release(batch, batch_id)
         try:
             offsets = self.tables.read("offsets", batch_id - 1, OFFSET_SCHEMA)
@@ -228,7 +245,7 @@ def _last_per_user(rows: DataFrame) -> DataFrame:
 class PatternPairs(_ReleasingHandler):
     """Device-1-then-device-2 pairs per user in event-time order, late rows dropped."""
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
         released, pool = self._release(batch, batch_id)
         try:
             carried = self.tables.read("carry", batch_id - 1, CARRY_SCHEMA)
