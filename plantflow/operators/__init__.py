@@ -2,6 +2,7 @@
 on streams too."""
 
 from plantflow.operators.aggregates import count_per_key, count_per_key_where
+from plantflow.operators.changelog import changelog_of_counts
 from plantflow.operators.joins import interval_join, regular_join, window_join
 from plantflow.operators.lateness import (
     arrival_slice_by_offset,
@@ -25,6 +26,7 @@ __all__ = [
     "WindowKind",
     "arrival_slice_by_offset",
     "arrival_slice_by_time",
+    "changelog_of_counts",
     "consecutive_pairs",
     "count_per_key",
     "count_per_key_where",

@@ -39,11 +39,14 @@ def running_count(
     time_col: str,
     out_col: str,
     slice_width: str = DEFAULT_SLICE,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: rows with the same ``key`` and ``time_col`` at or before this row's.
 
     This is ``COUNT(*) OVER (PARTITION BY key ORDER BY time_col)`` with the default RANGE frame:
     tied rows share one count that includes all of them, and a null key is a group of its own.
+    With ``order`` (a total order starting with ``time_col``) rows are counted one at a time
+    instead (a ROWS frame), so every row gets its own position.
     """
     # The key is wrapped in a struct so that null keys match each other in the join and the
     # join's hash partitioning equals the window's, which then needs no second shuffle.
@@ -60,11 +63,20 @@ def running_count(
     joined = rows.join(
         offsets, (F.col("_k") == F.col("_ok")) & (F.col("_slice") == F.col("_os")), "inner"
     )
-    upto = (
-        Window.partitionBy("_k", "_slice")
-        .orderBy(time_col)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    if order is None:
+        upto = (
+            Window.partitionBy("_k", "_slice")
+            .orderBy(time_col)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+    else:
+        if order[0] != time_col:
+            raise ValueError("the row order must start with the time column")
+        upto = (
+            Window.partitionBy("_k", "_slice")
+            .orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
     return joined.withColumn(
         out_col, (F.count(F.lit(1)).over(upto) + F.col("_before")).cast("bigint")
     ).drop("_k", "_slice", "_ok", "_os", "_before")

@@ -185,6 +185,33 @@ def late_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(*LATE_COLUMNS)
 
 
+LATE_STATUS_COLUMNS = ["deviceid", "status", "rowtime", "received_at", "watermark", "lateness_ms"]
+
+# Status rows arrive in received_at order; rows arriving at the same instant are ordered by
+# device id and event time, which makes the order total up to exact copies.
+STATUS_ARRIVAL = ArrivalOrder(("received_at", "deviceid"), lambda: arrival_slice_by_time("received_at"))
+
+LATE_STATUS_SQL = """
+SELECT deviceid, status, rt AS rowtime, timezone('UTC', received_at) AS received_at,
+       w AS watermark, epoch_ms(w) - epoch_ms(rt) AS lateness_ms
+FROM (SELECT *, max(rt) OVER (ORDER BY received_at, deviceid NULLS FIRST, rt
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+      FROM (SELECT *, strptime(event_time, '%Y-%m-%d %H:%M:%S.%g') AS rt FROM device_status))
+WHERE rt < w
+"""
+
+
+def late_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status rows that a zero-delay watermark in arrival order makes late: the status events
+    a window or join over the status stream would drop, with how far behind each one was."""
+    from plantflow.sources.tables import device_status
+
+    late = late_rows(
+        device_status(spark, data_dir), "rowtime", list(STATUS_ARRIVAL.columns), STATUS_ARRIVAL.slice()
+    )
+    return late.select(*LATE_STATUS_COLUMNS)
+
+
 # -- updating results and changelogs ---------------------------------------------------
 
 GROUP_SCHEMA = T.StructType(

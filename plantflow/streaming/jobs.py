@@ -41,6 +41,22 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
     return run_until_idle(writer, checkpoint)
 
 
+def write_stream(
+    stream: DataFrame,
+    fmt: str,
+    checkpoint: str,
+    mode: str = "append",
+    path: str | None = None,
+    options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Deliver a stream's rows to any sink Spark offers (``parquet``, ``console``, ...),
+    continuously, with progress kept in ``checkpoint``. The caller stops the query."""
+    writer = stream.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return writer.start(path) if path else writer.start()
+
+
 def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream``."""
     return run_until_idle(stream.writeStream.outputMode(mode).foreachBatch(handler), checkpoint)

@@ -195,3 +195,39 @@ def test_edge_cases(spark):
     assert catalog.having_filter(nulls).count() == 1
     status = spark.createDataFrame([(None, "n", "connected", ts(1))], "deviceid bigint, name string, status string, rowtime timestamp")
     assert catalog.regular_join_query(nulls, status).count() == 0
+
+
+def test_batch_changelog_folds_to_counts(spark):
+    from plantflow.operators.changelog import changelog_of_counts
+
+    rows = _rows(11)
+    df = spark.createDataFrame(rows, SCHEMA)
+    log = changelog_of_counts(df, "userid", ["received_at", "actionid", "rowtime"], "n", slice_width="2 seconds")
+    got = spark_rows(log.select("op", "version", "userid", "n"))
+    last = {}
+    for op, version, user, n in got:
+        assert (op == "+I") == (version == 1)
+        if op != "-U":
+            last[user] = max(last.get(user, (0, 0)), (version, n))
+        else:
+            assert n == version - 1
+    counts = {}
+    for r in rows:
+        counts[r[1]] = counts.get(r[1], 0) + 1
+    assert {u: n for u, (_, n) in last.items()} == counts
+
+
+def test_views_answer_sql(spark):
+    from plantflow.sources.views import register_event_views
+
+    rows = _rows(12)
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("event_name", F.lit("x"))
+    register_event_views(spark, df)
+    got = spark.sql(
+        "SELECT deviceid, count(*) AS n FROM device_actions_view GROUP BY deviceid HAVING deviceid > 1"
+    )
+    want = {}
+    for r in rows:
+        if r[2] is not None and r[2] > 1:
+            want[r[2]] = want.get(r[2], 0) + 1
+    assert bag(spark_rows(got)) == bag(want.items())

@@ -18,6 +18,7 @@ from plantflow.plans import table_queries as t
 
 SINGLE = [
     ("late_actions", s.late_actions, s.LATE_ACTIONS_SQL),
+    ("late_status", s.late_status, s.LATE_STATUS_SQL),
     ("stream_tumbling_window", s.stream_tumbling_window, s.STREAM_TUMBLING_WINDOW_SQL),
     ("stream_hopping_window", s.stream_hopping_window, s.STREAM_HOPPING_WINDOW_SQL),
     ("stream_cumulate_window", s.stream_cumulate_window, s.STREAM_CUMULATE_WINDOW_SQL),
