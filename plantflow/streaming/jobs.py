@@ -63,23 +63,38 @@ def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 class UpsertLog:
-    """Keeps the current row per key of an updating aggregate.
+    """Keeps the current row per key of an updating aggregate (merge on read).
 
     Used with ``update`` output mode: each micro-batch holds the new values of the keys it
     changed; they are written under the batch id, and the current table is, per key, the row
-    of the latest batch.
+    of the latest batch. Every ``snapshot_every`` batches the current table is written as a
+    snapshot, so reading it never scans more than one snapshot and the updates after it.
     """
 
-    def __init__(self, tables: BatchTables, key: str, schema: T.StructType):
+    def __init__(self, tables: BatchTables, key: str, schema: T.StructType, snapshot_every: int = 20):
         self.tables = tables
         self.key = key
         self.schema = schema
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.tables.write(batch, "updates", batch_id)
-
-    def current(self) -> DataFrame:
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.tables.write(self._merged(upto=batch_id), "snapshot", batch_id)
+
+    def _merged(self, upto: int | None = None) -> DataFrame:
+        snapshots = self.tables.read_all("snapshot", self.schema)
+        if upto is not None:
+            snapshots = snapshots.where(F.col("batch") < upto)
+        last = snapshots.agg(F.max("batch")).collect()[0][0]
         updates = self.tables.read_all("updates", self.schema)
+        if upto is not None:
+            updates = updates.where(F.col("batch") <= upto)
+        if last is not None:
+            base = self.tables.read("snapshot", int(last), self.schema).withColumn(
+                "batch", F.lit(int(last)).cast("bigint")
+            )
+            updates = base.unionByName(updates.where(F.col("batch") > last))
         others = [f.name for f in self.schema.fields if f.name != self.key]
         latest = F.max_by(F.struct(*others), F.col("batch"))
         return (
@@ -93,6 +108,9 @@ class UpsertLog:
             )
         )
 
+    def current(self) -> DataFrame:
+        return self._merged()
+
 
 def changelog_of_counts(stream: DataFrame, key: str, count_name: str) -> DataFrame:
     """Running count per key as a changelog: ``+I`` for a key's first count, then per later

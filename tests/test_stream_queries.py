@@ -126,3 +126,46 @@ def test_window_join_stream_runs(spark, odd_dir):
     assert got.columns == ["event_name", "name", "deviceid", "window_start", "window_end"]
     want = bag(duckdb_rows(odd_dir, t.WINDOW_JOIN_SQL))
     assert set(bag(spark_rows(got))) <= set(want)
+
+
+def test_upsert_snapshots_keep_the_current_rows(spark, odd_dir):
+    from plantflow.streaming import jobs
+
+    landing, _ = _land_in_arrival_order(spark, odd_dir, parts=5)
+    job = s.Job(spark, "upsert_snapshots")
+    log = jobs.UpsertLog(job.tables, "userid", s.GROUP_SCHEMA, snapshot_every=2)
+    stream = s.action_stream(spark, landing, max_files_per_trigger=1)
+    counts = catalog.group_aggregation(stream).select("userid", "number_of_results_per_user")
+    jobs.foreach_batch(counts, log, job.checkpoint, mode="update")
+    got = log.current().select("number_of_results_per_user", "userid")
+    assert_same_bag(got, duckdb_rows(odd_dir, t.GROUP_AGGREGATION_SQL))
+
+
+def test_changelog_stream_resumes(spark, odd_dir):
+    from plantflow.streaming import jobs
+
+    landing, files = _land_in_arrival_order(spark, odd_dir, parts=4)
+    later = _hide(files[2:])
+    job = s.Job(spark, "changelog_restart")
+
+    def run():
+        stream = s.action_stream(spark, landing, max_files_per_trigger=1)
+        changes = jobs.changelog_of_counts(stream, "deviceid", "n")
+        jobs.append_to_table(changes, job.result, job.checkpoint)
+
+    run()
+    _land(later)
+    run()
+    rows = spark.read.parquet(job.result).collect()
+    last = {}
+    for r in rows:
+        if r.op != "-U" and r.version >= last.get(r.deviceid, (0, 0))[0]:
+            last[r.deviceid] = (r.version, r.n)
+    versions = {}
+    for r in rows:
+        versions.setdefault(r.deviceid, []).append((r.version, r.op))
+    for seq in versions.values():
+        vs = sorted({v for v, _ in seq})
+        assert vs == list(range(1, len(vs) + 1))
+    want = duckdb_rows(odd_dir, "SELECT deviceid, count(*) FROM device_actions GROUP BY deviceid")
+    assert bag([(k, n) for k, (_, n) in last.items()]) == bag(want)
