@@ -113,3 +113,22 @@ def strict_action_load(lines: DataFrame) -> DataFrame:
 
 def strict_status_load(lines: DataFrame) -> DataFrame:
     return strict_load(lines, STATUS)
+
+
+def read_json_table(
+    spark: SparkSession,
+    path: str,
+    layout: RecordLayout,
+    strict: bool = False,
+    streaming: bool = False,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Read landed JSON-lines text files under ``path`` into typed rows of ``layout``.
+
+    Returns ``(rows, quarantine)``. With ``strict`` the rows fail the job at the first invalid
+    line and there is no quarantine; otherwise rejected lines come back with a reason.
+    """
+    lines = read_json_lines(spark, path, streaming=streaming)
+    if strict:
+        return strict_load(lines, layout), None
+    return ingest_json_lines(lines, layout)
+

@@ -155,3 +155,27 @@ def test_named_runner_modes(spark, odd_dir):
         runner.run_query(spark, odd_dir, "other", "projection")
     with pytest.raises(ValueError):
         runner.run_query(spark, odd_dir, "live", "noSuchQuery")
+
+
+def test_json_table_from_text_files(spark, tmp_path):
+    from plantflow.sources.json_lines import read_json_table
+
+    # Two made-up landed files: one clean line, one blank line, one line missing a field.
+    (tmp_path / "a.json").write_text(
+        '{"deviceid": 2, "name": "n", "status": "connected", "event_time": "2026-03-02 10:20:00.000"}\n\n'
+    )
+    (tmp_path / "b.json").write_text('{"deviceid": 3, "name": "m", "event_time": "2026-03-02 10:21:00"}\n')
+    rows, bad = read_json_table(spark, str(tmp_path), STATUS)
+    assert [(r.deviceid, r.line_no) for r in rows.collect()] == [(2, 1)]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(1, "missing field status")]
+    strict, _ = read_json_table(spark, str(tmp_path), STATUS, strict=True)
+    with pytest.raises(Exception, match="b.json:1"):
+        strict.collect()
+
+
+def test_named_runner_live_mode(spark, odd_dir):
+    from plantflow.plans import runner
+
+    a = runner.run_query(spark, odd_dir, "live", "WhereFilter")
+    b = live_queries.live_where_filter(spark, odd_dir)
+    assert bag(spark_rows(a)) == bag(spark_rows(b))
