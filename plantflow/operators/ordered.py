@@ -7,8 +7,9 @@ therefore split every key into time slices: the ordered work runs per ``(key, sl
 only a small per-slice summary is combined across a key's slices.
 
 * Running count: rows are counted per slice, the counts of earlier slices are summed per key
-  (one row per slice, not per event), and each row adds that offset to its count within its
-  slice. Rows tied in time fall in the same slice, so they still share one count.
+  (one row per slice, not per event), and that offset enters each slice as a weighted marker
+  row ahead of the slice's rows. Rows tied in time fall in the same slice, so they still share
+  one count.
 * Pattern: consecutive pairs inside a slice come from ``lead``; a pair that straddles two
   slices is found from each slice's first and last row, flagged in the same ordered pass, so
   the rows are shuffled once.
@@ -47,39 +48,46 @@ def running_count(
     tied rows share one count that includes all of them, and a null key is a group of its own.
     With ``order`` (a total order starting with ``time_col``) rows are counted one at a time
     instead (a ROWS frame), so every row gets its own position.
+
+    Each ``(key, slice)`` receives one extra marker row carrying the number of the key's rows
+    in earlier slices. Markers have a null time, so they sort first in their partition, and a
+    running sum of weights (1 per row, the offset per marker) is the running count. No join is
+    needed, and the rows are shuffled and sorted once.
     """
-    # The key is wrapped in a struct so that null keys match each other in the join and the
-    # join's hash partitioning equals the window's, which then needs no second shuffle.
-    rows = df.withColumn("_k", F.struct(F.col(key).alias("k"))).withColumn(
-        "_slice", _slice_index(time_col, slice_width)
+    if order is not None and order[0] != time_col:
+        raise ValueError("the row order must start with the time column")
+    sort_cols = list(order) if order is not None else [time_col]
+    cols = df.columns
+    # The key is wrapped in a struct so that a null key is an ordinary partition value.
+    rows = df.select(
+        *cols,
+        F.struct(F.col(key).alias("k")).alias("_k"),
+        _slice_index(time_col, slice_width).alias("_slice"),
+        F.lit(1).cast("bigint").alias("_w"),
+        F.lit(True).alias("_row"),
     )
     per_slice = rows.groupBy("_k", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
-        F.col("_k").alias("_ok"),
-        F.col("_slice").alias("_os"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    markers = (
+        per_slice.select("_k", "_slice", F.sum("_n").over(earlier).alias("_w"))
+        .where(F.col("_w").isNotNull())
+        .select(
+            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols],
+            "_k",
+            "_slice",
+            F.col("_w").cast("bigint").alias("_w"),
+            F.lit(False).alias("_row"),
+        )
     )
-    joined = rows.join(
-        offsets, (F.col("_k") == F.col("_ok")) & (F.col("_slice") == F.col("_os")), "inner"
+    ordered = Window.partitionBy("_k", "_slice").orderBy(
+        *[F.col(c).asc_nulls_first() for c in sort_cols], F.col("_row").asc()
     )
     if order is None:
-        upto = (
-            Window.partitionBy("_k", "_slice")
-            .orderBy(time_col)
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        frame = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
-        if order[0] != time_col:
-            raise ValueError("the row order must start with the time column")
-        upto = (
-            Window.partitionBy("_k", "_slice")
-            .orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-    return joined.withColumn(
-        out_col, (F.count(F.lit(1)).over(upto) + F.col("_before")).cast("bigint")
-    ).drop("_k", "_slice", "_ok", "_os", "_before")
+        frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.unionByName(markers).withColumn(out_col, F.sum("_w").over(frame).cast("bigint"))
+    return counted.where(F.col("_row")).select(*cols, out_col)
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rownum") -> DataFrame:
