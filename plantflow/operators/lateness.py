@@ -10,9 +10,9 @@ without a partition it would run in a single task, so arrival order is cut into
 
 1. the maximum event time of every slice (one row per slice, after partial aggregation);
 2. the running maximum over slices, on that small table;
-3. the running maximum within a slice, on a window partitioned by slice, joined with the
-   maximum of all earlier slices. The join and the window share the slice partitioning, so the
-   rows are shuffled once.
+3. the running maximum within a slice, on a window partitioned by slice, in which the maximum
+   of all earlier slices enters as one marker row ahead of the slice's rows; the rows are
+   shuffled once and no join is needed.
 
 An ``initial`` watermark, the maximum carried from earlier data (earlier micro-batches of a
 stream), lets the same operator continue across batches.
@@ -54,24 +54,36 @@ def with_arrival_watermark(
     ``arrival_order`` must be a total order of arrival; ``arrival_slice`` must not decrease
     along it (a truncation of its first column). Rows equal in ``arrival_order`` are ordered by
     ``time_col``. ``initial`` (a literal or null) is the watermark before the first row.
+
+    The maximum of all earlier slices enters each slice as one marker row that sorts ahead of
+    the slice's rows, so a running maximum within the slice needs no join.
     """
-    rows = df.withColumn("_aslice", arrival_slice)
+    cols = df.columns
+    rows = df.select(*cols, arrival_slice.alias("_aslice"), F.lit(True).alias("_row"))
     per_slice = rows.groupBy("_aslice").agg(F.max(time_col).alias("_smax"))
     # One row per slice: a window without a partition over this small table is fine.
     before = Window.orderBy("_aslice").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_slice.select(
-        F.col("_aslice").alias("_ps"), F.max("_smax").over(before).alias("_prior")
+    markers = (
+        per_slice.select("_aslice", F.max("_smax").over(before).alias("_prior"))
+        .where(F.col("_prior").isNotNull())
+        .select(
+            *[
+                (F.col("_prior") if c == time_col else F.lit(None).cast(df.schema[c].dataType)).alias(c)
+                for c in cols
+            ],
+            "_aslice",
+            F.lit(False).alias("_row"),
+        )
     )
-    joined = rows.join(prior, F.col("_aslice") == F.col("_ps"), "inner")
     within = (
         Window.partitionBy("_aslice")
-        .orderBy(*arrival_order, time_col)
+        .orderBy("_row", *arrival_order, time_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    parts = [F.col("_prior"), F.max(time_col).over(within)]
-    if initial is not None:
-        parts.append(initial)
-    return joined.withColumn(out_col, F.greatest(*parts)).drop("_aslice", "_ps", "_prior")
+    seen = F.max(time_col).over(within)
+    mark = seen if initial is None else F.greatest(seen, initial)
+    marked = rows.unionByName(markers).withColumn(out_col, mark)
+    return marked.where(F.col("_row")).select(*cols, out_col)
 
 
 def is_late(time_col: str = "rowtime", watermark_col: str = "watermark") -> Column:
