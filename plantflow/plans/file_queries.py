@@ -20,13 +20,13 @@ from plantflow.plans import catalog
 from plantflow.plans.storage import job_dir, write_table
 from plantflow.schemas import ACTION, STATUS, RecordLayout
 from plantflow.sources.json_lines import accepted_lines, decode_lines, rejected_lines, strict_load
-from plantflow.sources.tables import action_view, read_table
+from plantflow.sources.tables import action_view, read_table, spread
 
 
 def ingest_to_tables(lines: DataFrame, layout: RecordLayout, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed table (``out_dir/table``) and the quarantine (``out_dir/quarantine``)
     of landed lines; return both as written. The lines are decoded once for both outputs."""
-    decoded = decode_lines(lines, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_lines(spread(lines), layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table = write_table(accepted_lines(decoded, layout), os.path.join(out_dir, "table"))
         quarantine = write_table(rejected_lines(decoded), os.path.join(out_dir, "quarantine"))
@@ -61,13 +61,13 @@ def strict_action_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing action load: any invalid non-blank line fails the job, naming its path
     and line number, and no rows are committed."""
     lines = read_table(spark, data_dir, "action_lines")
-    return write_table(strict_load(lines, ACTION), os.path.join(job_dir(spark, "strict_action_load"), "table"))
+    return write_table(strict_load(spread(lines), ACTION), os.path.join(job_dir(spark, "strict_action_load"), "table"))
 
 
 def strict_status_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing status load, as :func:`strict_action_file_load`."""
     lines = read_table(spark, data_dir, "status_lines")
-    return write_table(strict_load(lines, STATUS), os.path.join(job_dir(spark, "strict_status_load"), "table"))
+    return write_table(strict_load(spread(lines), STATUS), os.path.join(job_dir(spark, "strict_status_load"), "table"))
 
 
 def run_file_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

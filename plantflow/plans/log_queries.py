@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantflow.plans.storage import job_dir, write_table
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC, RecordLayout
-from plantflow.sources.tables import read_table
+from plantflow.sources.tables import read_table, spread
 from plantflow.sources.topic_log import decode_messages, select_topic
 
 
@@ -33,7 +33,7 @@ def decode_to_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the typed rows (``out_dir/table``) and the quarantine (``out_dir/quarantine``) of
     one topic's messages, decoding each payload once."""
-    decoded = decode_messages(messages, layout, ["msg_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_messages(spread(messages), layout, ["msg_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ok = decoded.where(F.col("reason").isNull()).select("msg_id", *layout.names, "rowtime")
         bad = decoded.where(F.col("reason").isNotNull()).select("msg_id", "reason")

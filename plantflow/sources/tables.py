@@ -65,3 +65,17 @@ def action_view(df: DataFrame) -> DataFrame:
         "event_name",
         "rowtime",
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a bounded input over all cores before CPU-heavy per-row work (JSON decoding).
+
+    A small landed file can be a single Parquet row group, hence a single task. Only an input
+    with fewer partitions than the cluster's default parallelism is redistributed (round
+    robin); an input that is already spread is returned unchanged, so large inputs are never
+    shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plantflow.operators.ordered import top_n
+from plantflow.sources.tables import spread
 from plantflow.streaming.state import BatchTables
 
 
@@ -240,7 +241,7 @@ class SplitToTables:
         self.then = then
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = self.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = self.decode(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = decoded.where(F.col("reason").isNull()).select(*self.accepted_cols)
             rejected = decoded.where(F.col("reason").isNotNull()).select(*self.rejected_cols)
