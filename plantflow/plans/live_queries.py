@@ -79,7 +79,7 @@ def quarantine_stream(log: DataFrame, topics: list[tuple[RecordLayout, str]], jo
         bad = part if bad is None else bad.unionByName(part)
     path = os.path.join(job.root, "quarantine")
     jobs.append_to_table(bad, path, os.path.join(job.root, "quarantine-checkpoint"))
-    return log.sparkSession.read.parquet(path)
+    return log.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 class _Decoded:

@@ -13,7 +13,6 @@ from conftest import assert_same_bag, bag, spark_rows
 
 from plantflow.plans import ingest_queries, live_queries
 from plantflow.plans import stream_queries as s
-from plantflow.plans import table_queries as t
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC
 from plantflow.sources.json_lines import ingest_json_lines
 from plantflow.sources.tables import read_table
