@@ -80,6 +80,15 @@ def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.tumbling_window(_actions(spark, data_dir))
 
 
+WINDOW_AGGREGATION_SQL = TUMBLING_WINDOW_SQL
+
+
+def window_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second named ten-minute window count; it states the same result as
+    :func:`tumbling_window` and shares its plan."""
+    return catalog.window_aggregation(_actions(spark, data_dir))
+
+
 HOPPING_WINDOW_SQL = f"""
 SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS number_of_results
 FROM (SELECT time_bucket(INTERVAL 5 MINUTE, rt) - to_minutes(5 * i) AS ws

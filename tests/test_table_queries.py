@@ -13,6 +13,7 @@ CASES = [
     ("having_filter", q.having_filter, q.HAVING_FILTER_SQL),
     ("group_aggregation", q.group_aggregation, q.GROUP_AGGREGATION_SQL),
     ("tumbling_window", q.tumbling_window, q.TUMBLING_WINDOW_SQL),
+    ("window_aggregation", q.window_aggregation, q.WINDOW_AGGREGATION_SQL),
     ("hopping_window", q.hopping_window, q.HOPPING_WINDOW_SQL),
     ("cumulate_window", q.cumulate_window, q.CUMULATE_WINDOW_SQL),
     ("over_aggregation", q.over_aggregation, q.OVER_AGGREGATION_SQL),
