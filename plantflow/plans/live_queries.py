@@ -122,19 +122,19 @@ def append_query_stream(spark: SparkSession, log: DataFrame, job: Job, fn, schem
 PROJECTION_SCHEMA = T.StructType([T.StructField("event_name", T.StringType())])
 
 
-def live_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_projection(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Action names from the message log."""
     return append_query_stream(
-        spark, _log(spark, data_dir), Job(spark, "live_projection"), catalog.projection, PROJECTION_SCHEMA
+        spark, _log(spark, data_dir), job or Job(spark, "live_projection"), catalog.projection, PROJECTION_SCHEMA
     )
 
 
-def live_where_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_where_filter(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Actions of user 1 from the message log."""
     return append_query_stream(
         spark,
         _log(spark, data_dir),
-        Job(spark, "live_where_filter"),
+        job or Job(spark, "live_where_filter"),
         lambda rows: catalog.where_filter(action_view(rows)),
         ACTION_ROW_SCHEMA,
     )
@@ -146,28 +146,28 @@ def window_counts_stream(spark: SparkSession, log: DataFrame, kind: WindowKind,
     return handler.final()
 
 
-def live_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_tumbling_window(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Ten-minute window counts from the message log, late rows dropped by offset order."""
     kind = WindowKind.tumbling(catalog.WINDOW_SIZE)
-    return window_counts_stream(spark, _log(spark, data_dir), kind, Job(spark, "live_tumbling_window"))
+    return window_counts_stream(spark, _log(spark, data_dir), kind, job or Job(spark, "live_tumbling_window"))
 
 
-def live_window_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_window_aggregation(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """The second, identical window count from the message log."""
     kind = WindowKind.tumbling(catalog.WINDOW_SIZE)
-    return window_counts_stream(spark, _log(spark, data_dir), kind, Job(spark, "live_window_aggregation"))
+    return window_counts_stream(spark, _log(spark, data_dir), kind, job or Job(spark, "live_window_aggregation"))
 
 
-def live_hopping_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_hopping_window(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Hopping window counts from the message log."""
     kind = WindowKind.hopping(catalog.WINDOW_SIZE, catalog.HOP_SLIDE)
-    return window_counts_stream(spark, _log(spark, data_dir), kind, Job(spark, "live_hopping_window"))
+    return window_counts_stream(spark, _log(spark, data_dir), kind, job or Job(spark, "live_hopping_window"))
 
 
-def live_cumulate_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_cumulate_window(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Cumulating window counts from the message log."""
     kind = WindowKind.cumulating(catalog.WINDOW_SIZE, catalog.CUMULATE_STEP)
-    return window_counts_stream(spark, _log(spark, data_dir), kind, Job(spark, "live_cumulate_window"))
+    return window_counts_stream(spark, _log(spark, data_dir), kind, job or Job(spark, "live_cumulate_window"))
 
 
 def over_aggregation_stream(spark: SparkSession, log: DataFrame, job: Job) -> DataFrame:
@@ -176,9 +176,9 @@ def over_aggregation_stream(spark: SparkSession, log: DataFrame, job: Job) -> Da
     return handler.final()
 
 
-def live_over_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_over_aggregation(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Running count per device from the message log, late rows dropped."""
-    return over_aggregation_stream(spark, _log(spark, data_dir), Job(spark, "live_over_aggregation"))
+    return over_aggregation_stream(spark, _log(spark, data_dir), job or Job(spark, "live_over_aggregation"))
 
 
 def pattern_stream(spark: SparkSession, log: DataFrame, job: Job) -> DataFrame:
@@ -187,9 +187,9 @@ def pattern_stream(spark: SparkSession, log: DataFrame, job: Job) -> DataFrame:
     return handler.final()
 
 
-def live_pattern_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_pattern_recognition(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Device-1-then-device-2 pairs per user from the message log, late rows dropped."""
-    return pattern_stream(spark, _log(spark, data_dir), Job(spark, "live_pattern_recognition"))
+    return pattern_stream(spark, _log(spark, data_dir), job or Job(spark, "live_pattern_recognition"))
 
 
 def top_n_stream(spark: SparkSession, log: DataFrame, job: Job) -> jobs.TopNLog:
@@ -198,9 +198,9 @@ def top_n_stream(spark: SparkSession, log: DataFrame, job: Job) -> jobs.TopNLog:
     return top
 
 
-def live_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_top_n(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """The two latest actions from the message log, as an updating result."""
-    return top_n_stream(spark, _log(spark, data_dir), Job(spark, "live_top_n")).current()
+    return top_n_stream(spark, _log(spark, data_dir), job or Job(spark, "live_top_n")).current()
 
 
 def _updating(spark: SparkSession, log: DataFrame, job: Job, query, key: str, schema: T.StructType) -> DataFrame:
@@ -211,25 +211,25 @@ def _updating(spark: SparkSession, log: DataFrame, job: Job, query, key: str, sc
     return upserts.current()
 
 
-def live_group_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_group_aggregation(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Current count of actions per user from the message log."""
     current = _updating(
-        spark, _log(spark, data_dir), Job(spark, "live_group_aggregation"),
+        spark, _log(spark, data_dir), job or Job(spark, "live_group_aggregation"),
         catalog.group_aggregation, "userid", GROUP_SCHEMA,
     )
     return current.select("number_of_results_per_user", "userid")
 
 
-def live_having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_having_filter(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Current count of actions per device above 1 from the message log."""
     return _updating(
-        spark, _log(spark, data_dir), Job(spark, "live_having_filter"),
+        spark, _log(spark, data_dir), job or Job(spark, "live_having_filter"),
         catalog.having_filter, "deviceid", HAVING_SCHEMA,
     )
 
 
-def _joined(spark: SparkSession, data_dir: str, name: str, join) -> DataFrame:
-    job = Job(spark, name)
+def _joined(spark: SparkSession, data_dir: str, name: str, join, job: Job | None = None) -> DataFrame:
+    job = job or Job(spark, name)
     log = _log(spark, data_dir)
     quarantine_stream(log, [(ACTION, ACTION_TOPIC), (STATUS, STATUS_TOPIC)], job)
     actions = decoded_stream(log, ACTION, ACTION_TOPIC)
@@ -238,24 +238,27 @@ def _joined(spark: SparkSession, data_dir: str, name: str, join) -> DataFrame:
     return spark.read.parquet(job.result)
 
 
-def live_regular_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_regular_join(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Actions and all status rows of their device, both topics read as unbounded streams."""
-    return _joined(spark, data_dir, "live_regular_join", stream_joins.stream_regular_join)
+    return _joined(spark, data_dir, "live_regular_join", stream_joins.stream_regular_join, job)
 
 
-def live_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_interval_join(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Actions and earlier-or-equal status rows of their device, from the message log."""
-    return _joined(spark, data_dir, "live_interval_join", stream_joins.stream_interval_join)
+    return _joined(spark, data_dir, "live_interval_join", stream_joins.stream_interval_join, job)
 
 
-def live_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_window_join(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Actions and status rows of one device in the same ten-minute window, both topics read
     as streams with zero-delay watermarks."""
-    return _joined(spark, data_dir, "live_window_join", stream_joins.stream_window_join)
+    return _joined(spark, data_dir, "live_window_join", stream_joins.stream_window_join, job)
 
 
-def run_live_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Run one of the fourteen named queries on the message log, chosen case-insensitively."""
+def run_live_query(spark: SparkSession, data_dir: str, name: str, job: Job | None = None) -> DataFrame:
+    """Run one of the fourteen named queries on the message log, chosen case-insensitively.
+
+    Passing the same ``job`` again resumes it from its checkpoint and state, so calling this
+    repeatedly follows the log as it grows."""
     key = name.lower()
     table = {
         "projection": live_projection,
@@ -275,5 +278,5 @@ def run_live_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     }
     if key not in table:
         raise ValueError(f"unknown query {name!r}; choose one of {', '.join(sorted(table))}")
-    return table[key](spark, data_dir)
+    return table[key](spark, data_dir, job)
 

@@ -8,17 +8,24 @@ Query names match case-insensitively (``tumblingWindow``, ``TOPNFILTER``, ...).
 Command line::
 
     python -m plantflow.plans.runner testing tumblingWindow --data /path/to/tables
+    python -m plantflow.plans.runner live topNFilter --data /path/to/tables --follow 30
+
+With ``--follow`` the live query keeps its checkpoint and state in one job folder and, every
+given number of seconds, takes in what has landed in the log since and prints the current
+result, until it is interrupted.
 """
 
 from __future__ import annotations
 
 import argparse
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.plans import catalog
 from plantflow.plans.file_queries import run_file_query
 from plantflow.plans.live_queries import run_live_query
+from plantflow.plans.stream_queries import Job
 
 MODES = ("testing", "live")
 
@@ -48,9 +55,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query")
     parser.add_argument("--data", required=True, help="folder holding the source tables")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--follow", type=float, help="live mode: seconds between rounds")
+    parser.add_argument("--job-dir", help="live mode with --follow: folder of the resumable job")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"plantflow {args.mode} {args.query}").getOrCreate()
-    run_query(spark, args.data, args.mode, args.query).show(args.rows, truncate=False)
+    if args.follow is None:
+        run_query(spark, args.data, args.mode, args.query).show(args.rows, truncate=False)
+        return
+    if args.mode != "live":
+        parser.error("--follow applies to live mode")
+    job = Job(spark, f"follow_{args.query.lower()}", root=args.job_dir)
+    while True:
+        run_live_query(spark, args.data, args.query, job).show(args.rows, truncate=False)
+        time.sleep(args.follow)
 
 
 if __name__ == "__main__":

@@ -178,3 +178,20 @@ def test_named_runner_live_mode(spark, odd_dir):
     a = runner.run_query(spark, odd_dir, "live", "WhereFilter")
     b = live_queries.live_where_filter(spark, odd_dir)
     assert bag(spark_rows(a)) == bag(spark_rows(b))
+
+
+def test_live_query_resumes_on_the_same_job(spark, odd_dir, decoded):
+    landing = _land_log(odd_dir, parts=4)
+    parked = tempfile.mkdtemp(prefix="parked-")
+    late = sorted(os.listdir(landing))[2:]
+    for f in late:
+        os.rename(os.path.join(landing, f), os.path.join(parked, f))
+    job = s.Job(spark, "live_follow")
+    data_dir = tempfile.mkdtemp(prefix="follow-")
+    os.symlink(landing, os.path.join(data_dir, "topic_messages.parquet"))
+    live_queries.run_live_query(spark, data_dir, "tumblingWindow", job)
+    for i, f in enumerate(late):
+        os.rename(os.path.join(parked, f), os.path.join(landing, f))
+        os.utime(os.path.join(landing, f), (time.time() + i, time.time() + i))
+    got = live_queries.run_live_query(spark, data_dir, "TUMBLINGWINDOW", job)
+    assert_same_bag(got, _rows(decoded, s.tumbling_late_sql(MARKED)))
