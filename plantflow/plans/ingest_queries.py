@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from plantflow.plans.stream_queries import Job
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC, RecordLayout
-from plantflow.sources.json_lines import decode_lines
+from plantflow.sources.json_lines import decode_lines, number_lines
 from plantflow.sources.tables import table_path
 from plantflow.sources.topic_log import decode_messages, select_topic
 from plantflow.streaming import jobs
@@ -53,10 +53,11 @@ MESSAGES_QUARANTINE_SCHEMA = T.StructType(
 
 
 def lines_ingest_stream(lines: DataFrame, layout: RecordLayout, job: Job) -> jobs.SplitToTables:
-    """Run the ingest of a stream of ``(path, line_no, line)`` rows; return its outputs."""
+    """Run the ingest of a stream of landed lines, either ``(path, line_no, line)`` rows or raw
+    lines of text files from :func:`plantflow.sources.read_json_lines`; return its outputs."""
     split = jobs.SplitToTables(
         job.tables,
-        lambda batch: decode_lines(batch, layout),
+        lambda batch: decode_lines(number_lines(batch), layout),
         ["path", "line_no", *layout.names, "rowtime"],
         ["path", "line_no", "line", "reason"],
     )

@@ -12,7 +12,7 @@ in a filter so that column pruning or a bare ``count()`` cannot skip it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.functions.json_fields import decode_json, is_blank
@@ -22,21 +22,52 @@ QUARANTINE_COLUMNS = ["path", "line_no", "line", "reason"]
 
 
 def read_json_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read landed text files into ``(path, line_no, line)`` rows, one per line.
+    """Read landed text files under ``path`` into ``(path, line_no, line)`` rows.
 
-    Each file is read whole so that line numbers are exact; landed files are small (one per
-    arrival hour), and Spark spreads files over tasks. With ``streaming`` the folder is
-    watched and each new file is read once, with progress kept in the query's checkpoint.
+    Files are read line by line in splits like any text input, so a large file is spread over
+    many tasks. Line numbers come from :func:`number_lines`. A stream (``streaming``) yields the
+    raw lines of each new file with their split position; the ingest numbers them per
+    micro-batch (a landed file is always taken whole by one micro-batch), with progress kept in
+    the query's checkpoint.
     """
     reader = spark.readStream if streaming else spark.read
-    files = reader.format("text").option("wholetext", "true").load(path)
-    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select(
+    raw = reader.format("text").load(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+    return raw if streaming else number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, given each line's split (``_block``, the split's
+    byte offset in its file) as read by :func:`read_json_lines`; rows must still be in
+    reading order within each task (apply it to the scan, or to a micro-batch).
+
+    A line belongs to the split in which it starts, so a file's line numbers are the counts of
+    the lines of its earlier splits plus the position within the split: one small table of
+    per-split counts, and a window per split, whose size the split size bounds.
+    """
+    if "_block" not in raw.columns:
+        return raw
+    # Ids grow in reading order within a task, and a task reads each split front to back.
+    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
+    per_split = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select(
+        F.col("path").alias("_opath"),
+        F.col("_block").alias("_oblock"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    within = Window.partitionBy("path", "_block").orderBy("_seq")
+    joined = raw.join(
+        offsets, (F.col("path") == F.col("_opath")) & (F.col("_block") == F.col("_oblock")), "inner"
+    )
+    return joined.select(
         "path",
-        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"),
-    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        (F.col("_before") + F.row_number().over(within)).cast("int").alias("line_no"),
+        "line",
+    )
 
 
 def decode_lines(

@@ -195,3 +195,24 @@ def test_live_query_resumes_on_the_same_job(spark, odd_dir, decoded):
         os.utime(os.path.join(landing, f), (time.time() + i, time.time() + i))
     got = live_queries.run_live_query(spark, data_dir, "TUMBLINGWINDOW", job)
     assert_same_bag(got, _rows(decoded, s.tumbling_late_sql(MARKED)))
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    from plantflow.sources.json_lines import read_json_lines
+
+    # A made-up landed file long enough to be cut into many small splits.
+    lines = [f'{{"n": {i}, "pad": "{"x" * (i % 17)}"}}' if i % 5 else "" for i in range(1, 400)]
+    (tmp_path / "big.json").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.json").write_text("a\r\nb\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_json_lines(spark, str(tmp_path))
+        got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {("big.json", i + 1): line for i, line in enumerate(lines)}
+    want.update({("small.json", 1): "a", ("small.json", 2): "b"})
+    assert got == want
