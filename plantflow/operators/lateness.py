@@ -9,7 +9,8 @@ is at or before ``W(r)``.
 without a partition it would run in a single task, so arrival order is cut into slices:
 
 1. the maximum event time of every slice (one row per slice, after partial aggregation);
-2. the running maximum over slices, on that small table;
+2. the running maximum over slices, on that small table, itself in two levels so that no task
+   orders all slices;
 3. the running maximum within a slice, on a window partitioned by slice, in which the maximum
    of all earlier slices enters as one marker row ahead of the slice's rows; the rows are
    shuffled once and no join is needed.
@@ -61,10 +62,8 @@ def with_arrival_watermark(
     cols = df.columns
     rows = df.select(*cols, arrival_slice.alias("_aslice"), F.lit(True).alias("_row"))
     per_slice = rows.groupBy("_aslice").agg(F.max(time_col).alias("_smax"))
-    # One row per slice: a window without a partition over this small table is fine.
-    before = Window.orderBy("_aslice").rowsBetween(Window.unboundedPreceding, -1)
     markers = (
-        per_slice.select("_aslice", F.max("_smax").over(before).alias("_prior"))
+        _prefix_max(per_slice)
         .where(F.col("_prior").isNotNull())
         .select(
             *[
@@ -86,6 +85,27 @@ def with_arrival_watermark(
     return marked.where(F.col("_row")).select(*cols, out_col)
 
 
+SLICE_GROUP = 4096
+
+
+def _prefix_max(per_slice: DataFrame) -> DataFrame:
+    """``_prior``: the largest ``_smax`` of all earlier slices, for every ``_aslice``.
+
+    Slices are grouped in runs of ``SLICE_GROUP``: the prefix runs over group maxima (one row
+    per group) and within each group (a window per group), so no single task orders every
+    slice of a long time span.
+    """
+    grouped = per_slice.withColumn("_g", F.floor(F.col("_aslice") / F.lit(SLICE_GROUP)))
+    groups = grouped.groupBy("_g").agg(F.max("_smax").alias("_gmax"))
+    before_group = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    group_prior = groups.select(F.col("_g").alias("_pg"), F.max("_gmax").over(before_group).alias("_gprior"))
+    before_slice = Window.partitionBy("_g").orderBy("_aslice").rowsBetween(Window.unboundedPreceding, -1)
+    within = grouped.select("_g", "_aslice", F.max("_smax").over(before_slice).alias("_wprior"))
+    return within.join(group_prior, F.col("_g") == F.col("_pg"), "left").select(
+        "_aslice", F.greatest("_wprior", "_gprior").alias("_prior")
+    )
+
+
 def is_late(time_col: str = "rowtime", watermark_col: str = "watermark") -> Column:
     """True when the row's event time is before its watermark."""
     return F.coalesce(F.col(time_col) < F.col(watermark_col), F.lit(False))

@@ -231,3 +231,14 @@ def test_views_answer_sql(spark):
         if r[2] is not None and r[2] > 1:
             want[r[2]] = want.get(r[2], 0) + 1
     assert bag(spark_rows(got)) == bag(want.items())
+
+
+def test_arrival_watermark_with_many_slice_groups(spark, monkeypatch):
+    from plantflow.operators import lateness
+
+    monkeypatch.setattr(lateness, "SLICE_GROUP", 2)
+    rows = _rows(13)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = with_arrival_watermark(df, "rowtime", ["received_at", "actionid"], arrival_slice_by_time("received_at", "1 second"))
+    want = [(r[0], r[3], w) for r, w in _watermarks(rows)]
+    assert bag(spark_rows(got.select("actionid", "rowtime", "watermark"))) == bag(want)
