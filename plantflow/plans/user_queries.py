@@ -8,10 +8,13 @@ records without one is still emitted, with 0.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.functions.time import processing_time
+from plantflow.plans.storage import job_dir, write_table
 from plantflow.operators.aggregates import count_per_key
 from plantflow.operators.windows import cumulating_counts, hopping_counts, tumbling_counts
 from plantflow.sources.tables import user_records
@@ -28,11 +31,17 @@ FROM user_records GROUP BY 1, 2
 """
 
 
+def _result(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the query's result table in a new job folder and return it."""
+    return write_table(df, os.path.join(job_dir(spark, name), "result"))
+
+
 def user_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with a known id per ten-minute tumbling window of record time."""
-    return tumbling_counts(
+    counts = tumbling_counts(
         user_records(spark, data_dir), "timeValue", WINDOW_SIZE, count_col="nameid", zoneless=True
     )
+    return _result(spark, "user_tumbling_count", counts)
 
 
 USER_HOPPING_COUNT_SQL = """
@@ -45,10 +54,11 @@ GROUP BY ws
 
 def user_hopping_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with a known id per ten-minute window sliding by five minutes."""
-    return hopping_counts(
+    counts = hopping_counts(
         user_records(spark, data_dir), "timeValue", WINDOW_SIZE, HOP_SLIDE,
         count_col="nameid", zoneless=True,
     )
+    return _result(spark, "user_hopping_count", counts)
 
 
 USER_CUMULATE_COUNT_SQL = """
@@ -62,10 +72,11 @@ GROUP BY 1, 2
 
 def user_cumulate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with a known id in ten-minute periods growing in two-minute steps."""
-    return cumulating_counts(
+    counts = cumulating_counts(
         user_records(spark, data_dir), "timeValue", WINDOW_SIZE, CUMULATE_STEP,
         count_col="nameid", zoneless=True,
     )
+    return _result(spark, "user_cumulate_count", counts)
 
 
 USER_NAME_PROJECTION_SQL = "SELECT name FROM user_records"

@@ -64,15 +64,17 @@ def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 class UpsertLog:
-    """Keeps the current row per key of an updating aggregate (merge on read).
+    """Upserts the changed rows of an updating aggregate into its current result table.
 
     Used with ``update`` output mode: each micro-batch holds the new values of the keys it
-    changed; they are written under the batch id, and the current table is, per key, the row
-    of the latest batch. Every ``snapshot_every`` batches the current table is written as a
-    snapshot, so reading it never scans more than one snapshot and the updates after it.
+    changed. They are logged under the batch id, and every ``snapshot_every`` batches the
+    current table (per key, the row of the latest batch) is written as ``snapshot`` under the
+    batch id. With the default of 1 the latest snapshot is always the complete current result;
+    for very many keys a larger interval trades that for cheaper batches, and :meth:`current`
+    then merges the last snapshot with the updates after it.
     """
 
-    def __init__(self, tables: BatchTables, key: str, schema: T.StructType, snapshot_every: int = 20):
+    def __init__(self, tables: BatchTables, key: str, schema: T.StructType, snapshot_every: int = 1):
         self.tables = tables
         self.key = key
         self.schema = schema
@@ -84,10 +86,13 @@ class UpsertLog:
             self.tables.write(self._merged(upto=batch_id), "snapshot", batch_id)
 
     def _merged(self, upto: int | None = None) -> DataFrame:
-        snapshots = self.tables.read_all("snapshot", self.schema)
-        if upto is not None:
-            snapshots = snapshots.where(F.col("batch") < upto)
-        last = snapshots.agg(F.max("batch")).collect()[0][0]
+        if upto is not None and self.snapshot_every == 1 and upto > 0:
+            last = upto - 1
+        else:
+            snapshots = self.tables.read_all("snapshot", self.schema)
+            if upto is not None:
+                snapshots = snapshots.where(F.col("batch") < upto)
+            last = snapshots.agg(F.max("batch")).collect()[0][0]
         updates = self.tables.read_all("updates", self.schema)
         if upto is not None:
             updates = updates.where(F.col("batch") <= upto)
