@@ -70,20 +70,25 @@ def strict_status_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(strict_load(spread(lines), STATUS), os.path.join(job_dir(spark, "strict_status_load"), "table"))
 
 
-def run_file_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, table: str, layout: RecordLayout, out: str, strict: bool) -> DataFrame:
+    lines = read_table(spark, data_dir, table)
+    if strict:
+        return write_table(strict_load(spread(lines), layout), os.path.join(out, "table"))
+    typed, _ = ingest_to_tables(lines, layout, out)
+    return typed
+
+
+def run_file_query(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
     """Ingest the landed lines, run the named query on the typed rows and write its result.
 
-    Only the status lines are ingested when the query is a join.
+    The status lines are ingested only when the query is a join. With ``strict`` any invalid
+    line fails the job (nothing is written) instead of going to the quarantine.
     """
     out = job_dir(spark, f"file_{name.lower()}")
-    actions, _ = ingest_to_tables(
-        read_table(spark, data_dir, "action_lines"), ACTION, os.path.join(out, "actions")
-    )
+    actions = _load(spark, data_dir, "action_lines", ACTION, os.path.join(out, "actions"), strict)
     status = None
     if name.lower() in catalog.JOIN_QUERIES:
-        status, _ = ingest_to_tables(
-            read_table(spark, data_dir, "status_lines"), STATUS, os.path.join(out, "status")
-        )
+        status = _load(spark, data_dir, "status_lines", STATUS, os.path.join(out, "status"), strict)
     result = catalog.run_named(name, action_view(actions), status)
     return write_table(result, os.path.join(out, "result"))
 

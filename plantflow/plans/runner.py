@@ -30,15 +30,18 @@ from plantflow.plans.stream_queries import Job
 MODES = ("testing", "live")
 
 
-def run_query(spark: SparkSession, data_dir: str, mode: str, name: str) -> DataFrame:
-    """The result of named query ``name`` over the ``mode`` source in ``data_dir``."""
+def run_query(spark: SparkSession, data_dir: str, mode: str, name: str, strict: bool = False) -> DataFrame:
+    """The result of named query ``name`` over the ``mode`` source in ``data_dir``.
+
+    ``strict`` (testing mode) fails the job on the first invalid landed line instead of
+    quarantining it."""
     if mode not in MODES:
         raise ValueError(f"unknown source mode {mode!r}; choose 'testing' or 'live'")
     if name.lower() not in catalog.ACTION_QUERIES and name.lower() not in catalog.JOIN_QUERIES:
         names = sorted(catalog.ACTION_QUERIES) + sorted(catalog.JOIN_QUERIES)
         raise ValueError(f"unknown query {name!r}; choose one of {', '.join(names)}")
     if mode == "testing":
-        return run_file_query(spark, data_dir, name)
+        return run_file_query(spark, data_dir, name, strict=strict)
     return run_live_query(spark, data_dir, name)
 
 
@@ -55,12 +58,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query")
     parser.add_argument("--data", required=True, help="folder holding the source tables")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--strict", action="store_true", help="testing mode: fail on any invalid line")
     parser.add_argument("--follow", type=float, help="live mode: seconds between rounds")
     parser.add_argument("--job-dir", help="live mode with --follow: folder of the resumable job")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"plantflow {args.mode} {args.query}").getOrCreate()
     if args.follow is None:
-        run_query(spark, args.data, args.mode, args.query).show(args.rows, truncate=False)
+        run_query(spark, args.data, args.mode, args.query, args.strict).show(args.rows, truncate=False)
         return
     if args.mode != "live":
         parser.error("--follow applies to live mode")

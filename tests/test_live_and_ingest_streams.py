@@ -216,3 +216,10 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     want = {("big.json", i + 1): line for i, line in enumerate(lines)}
     want.update({("small.json", 1): "a", ("small.json", 2): "b"})
     assert got == want
+
+
+def test_runner_strict_testing_mode_fails_on_dirty_lines(spark, odd_dir):
+    from plantflow.plans import runner
+
+    with pytest.raises(Exception, match="invalid action line at"):
+        runner.run_query(spark, odd_dir, "testing", "projection", strict=True).collect()
