@@ -15,10 +15,11 @@ landed, in as many micro-batches as the source limits allow, and stops.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,9 +30,37 @@ from plantflow.sources.tables import spread
 from plantflow.streaming.state import BatchTables
 
 
-def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start ``writer`` on everything available now, wait for it to finish and return it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Start streaming queries with ``partitions`` shuffle partitions.
+
+    A streaming query copies the session's configuration when it starts; its stateful
+    operators pin the number of partitions in the checkpoint at the first start, and adaptive
+    execution, which would otherwise coalesce small shuffles, is off inside micro-batches. The
+    setting is therefore applied only around ``start()`` and restored at once.
+    """
+    if partitions is None:
+        partitions = spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_until_idle(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> StreamingQuery:
+    """Start ``writer`` on everything available now, wait for it to finish and return it.
+
+    ``partitions`` (default: the cluster's default parallelism) sizes the query's shuffles and
+    state; a query restarted from an existing checkpoint keeps the state partitions it began
+    with.
+    """
+    with shuffle_partitions(spark, partitions):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -39,7 +68,7 @@ def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append an append-only stream to a Parquet table, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", path).outputMode("append")
-    return run_until_idle(writer, checkpoint)
+    return run_until_idle(stream.sparkSession, writer, checkpoint)
 
 
 def write_stream(
@@ -60,7 +89,8 @@ def write_stream(
 
 def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream``."""
-    return run_until_idle(stream.writeStream.outputMode(mode).foreachBatch(handler), checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
+    return run_until_idle(stream.sparkSession, writer, checkpoint)
 
 
 class UpsertLog:
@@ -81,9 +111,10 @@ class UpsertLog:
         self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.write(batch, "updates", batch_id)
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self.tables.write(self._merged(upto=batch_id), "snapshot", batch_id)
+        with self.tables.bound_to(batch.sparkSession):
+            self.tables.write(batch, "updates", batch_id)
+            if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+                self.tables.write(self._merged(upto=batch_id), "snapshot", batch_id)
 
     def _merged(self, upto: int | None = None) -> DataFrame:
         if upto is not None and self.snapshot_every == 1 and upto > 0:
@@ -178,6 +209,10 @@ class TopNLog:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.tables.bound_to(batch.sparkSession):
+            self._rank(batch, batch_id)
+
+    def _rank(self, batch: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in self.row_schema.fields]
         previous = self.tables.read("top", batch_id - 1, self.top_schema)
         candidates = previous.select(*cols).unionByName(batch.select(*cols).orderBy(*self.order()).limit(self.n))
@@ -246,6 +281,10 @@ class SplitToTables:
         self.then = then
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.tables.bound_to(batch.sparkSession):
+            self._split(batch, batch_id)
+
+    def _split(self, batch: DataFrame, batch_id: int) -> None:
         decoded = self.decode(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = decoded.where(F.col("reason").isNull()).select(*self.accepted_cols)

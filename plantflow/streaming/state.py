@@ -11,6 +11,7 @@ the next batch id, so a restart resumes from the last committed batch.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,6 +26,17 @@ class BatchTables:
         self.spark = spark
         self.root = root
 
+    @contextmanager
+    def bound_to(self, session: SparkSession):
+        """Read state through ``session`` (a micro-batch's own session) inside the block, so
+        that state joins the batch's plans with the same settings."""
+        before = self.spark
+        self.spark = session
+        try:
+            yield self
+        finally:
+            self.spark = before
+
     def path(self, name: str, batch_id: int) -> str:
         return os.path.join(self.root, name, f"{BATCH_COL}={batch_id}")
 

@@ -94,7 +94,8 @@ class WindowCounts(_WatermarkedHandler):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._count(batch, batch_id)
+            with self.tables.bound_to(batch.sparkSession):
+                self._count(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -144,7 +145,8 @@ class _ReleasingHandler(_WatermarkedHandler):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._step(batch, batch_id)
+            with self.tables.bound_to(batch.sparkSession):
+                self._step(batch, batch_id)
         finally:
             batch.unpersist()
 
