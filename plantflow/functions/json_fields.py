@@ -61,8 +61,8 @@ def decode_json(
     before decoding, such as bytes that are not UTF-8; it takes precedence.
 
     The work is staged in separate projections (parse once; then each field's JSON type and
-    value; then the verdict), so that the parsed document is not re-parsed in every branch of
-    the verdict.
+    value; then the decision), so that the parsed document is not re-parsed in every branch of
+    the decision.
     """
     text = F.col(text_col)
     staged = [
@@ -135,8 +135,8 @@ def decode_json(
     reason = F.lit(None).cast("string")
     for cond, why in reversed(checks):
         reason = F.when(cond, why).otherwise(reason)
-    verdict = fields.select(*keep, *layout.names, "rowtime", reason.alias("reason"))
-    return _settle(verdict)
+    decided = fields.select(*keep, *layout.names, "rowtime", reason.alias("reason"))
+    return _settle(decided)
 
 
 def _settle(df: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder holding the source tables")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--strict", action="store_true", help="testing mode: fail on any invalid line")
-    parser.add_argument("--follow", type=float, help="live mode: seconds between rounds")
+    parser.add_argument("--follow", type=float, help="live mode: seconds between passes")
     parser.add_argument("--job-dir", help="live mode with --follow: folder of the resumable job")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"plantflow {args.mode} {args.query}").getOrCreate()

@@ -128,13 +128,13 @@ def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hopping_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hopping window counts (ten minutes, five-minute slide), each window judged separately."""
+    """Hopping window counts (ten minutes, five-minute slide), each window decided separately."""
     kind = WindowKind.hopping(catalog.WINDOW_SIZE, catalog.HOP_SLIDE)
     return window_counts_stream(spark, _actions(spark, data_dir), kind, Job(spark, "stream_hopping_window"))
 
 
 def stream_cumulate_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulating window counts (ten minutes in two-minute steps), each step judged separately."""
+    """Cumulating window counts (ten minutes in two-minute steps), each step decided separately."""
     kind = WindowKind.cumulating(catalog.WINDOW_SIZE, catalog.CUMULATE_STEP)
     return window_counts_stream(spark, _actions(spark, data_dir), kind, Job(spark, "stream_cumulate_window"))
 

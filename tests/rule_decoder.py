@@ -1,5 +1,5 @@
 """A plain-Python decoder of JSON records, written from the acceptance rules, used as the
-brute-force reference for the Spark decoders in the tests."""
+brute-force check of the Spark decoders in the tests."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pytest
 from conftest import bag, spark_rows
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from reference_decoder import decode, is_blank
+from rule_decoder import decode, is_blank
 
 from plantflow.plans import file_queries
 from plantflow.schemas import ACTION, STATUS
@@ -28,7 +28,7 @@ def _expected_lines(rows, layout):
 
 
 @pytest.mark.parametrize("table,layout", [("action_lines", ACTION), ("status_lines", STATUS)])
-def test_ingest_matches_reference(spark, odd_dir, table, layout):
+def test_ingest_matches_plain_decoder(spark, odd_dir, table, layout):
     lines = read_table(spark, odd_dir, table)
     rows = [tuple(r) for r in lines.select("path", "line_no", "line").collect()]
     want_ok, want_bad = _expected_lines(rows, layout)

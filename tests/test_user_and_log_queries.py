@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 from conftest import assert_same_bag, bag, duckdb_rows, spark_rows
-from reference_decoder import decode
+from rule_decoder import decode
 
 from plantflow.plans import log_queries, user_queries as u
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC
@@ -48,7 +48,7 @@ def test_processing_time_is_one_value_within_the_run(spark, odd_dir):
 
 
 @pytest.mark.parametrize("topic,layout", [(ACTION_TOPIC, ACTION), (STATUS_TOPIC, STATUS)])
-def test_decode_matches_reference(spark, odd_dir, topic, layout):
+def test_decode_matches_plain_decoder(spark, odd_dir, topic, layout):
     log = read_table(spark, odd_dir, "topic_messages")
     msgs = [(r.msg_id, bytes(r.payload)) for r in select_topic(log, topic).select("msg_id", "payload").collect()]
     want_ok, want_bad = [], []
