@@ -169,3 +169,49 @@ def test_changelog_stream_resumes(spark, odd_dir):
         assert vs == list(range(1, len(vs) + 1))
     want = duckdb_rows(odd_dir, "SELECT deviceid, count(*) FROM device_actions GROUP BY deviceid")
     assert bag([(k, n) for k, (_, n) in last.items()]) == bag(want)
+
+
+class _FailOnce:
+    """Runs a handler, then fails once on one batch after its outputs are written, as a lost
+    driver would between writing a batch and committing it."""
+
+    def __init__(self, handler, batch_id):
+        self.handler = handler
+        self.batch_id = batch_id
+        self.failed = False
+
+    def __call__(self, batch, batch_id):
+        self.handler(batch, batch_id)
+        if batch_id == self.batch_id and not self.failed:
+            self.failed = True
+            raise RuntimeError("simulated failure after the batch's writes")
+
+
+@pytest.mark.parametrize("kind", ["windows", "running", "pattern", "top"])
+def test_a_batch_that_fails_after_writing_is_redone_once(spark, odd_dir, kind):
+    from pyspark.errors import StreamingQueryException
+
+    from plantflow.sources.tables import action_view
+    from plantflow.streaming import jobs
+    from plantflow.streaming.watermarked import PatternPairs, RunningCount, WindowCounts
+
+    landing, _ = _land_in_arrival_order(spark, odd_dir, parts=5)
+    job = s.Job(spark, f"fail_{kind}")
+    handler, sql = {
+        "windows": (WindowCounts(job.tables, s.TABLE_ARRIVAL, WindowKind.hopping("10 minutes", "5 minutes")), s.STREAM_HOPPING_WINDOW_SQL),
+        "running": (RunningCount(job.tables, s.TABLE_ARRIVAL), s.STREAM_OVER_AGGREGATION_SQL),
+        "pattern": (PatternPairs(job.tables, s.TABLE_ARRIVAL), s.STREAM_PATTERN_RECOGNITION_SQL),
+        "top": (s.top_n_log(job), t.TOP_N_SQL),
+    }[kind]
+    flaky = _FailOnce(handler, 2)
+    stream = s.action_stream(spark, landing, max_files_per_trigger=1)
+    if kind == "top":
+        stream = action_view(stream)
+    with pytest.raises(StreamingQueryException):
+        jobs.foreach_batch(stream, flaky, job.checkpoint)
+    stream = s.action_stream(spark, landing, max_files_per_trigger=1)
+    if kind == "top":
+        stream = action_view(stream)
+    jobs.foreach_batch(stream, flaky, job.checkpoint)
+    got = handler.current() if kind == "top" else handler.final()
+    assert_same_bag(got, duckdb_rows(odd_dir, sql))
