@@ -268,15 +268,17 @@ def changelog_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_group_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user action count as a changelog of inserts and revisions."""
-    changes = jobs.changelog_of_counts(_actions(spark, data_dir), "userid", "number_of_results_per_user")
-    return _append(spark, changes, Job(spark, "changelog_group_aggregation"))
+    job = Job(spark, "changelog_group_aggregation")
+    return jobs.changelog_of_counts(
+        _actions(spark, data_dir), "userid", "number_of_results_per_user", job.tables, job.checkpoint
+    )
 
 
 def changelog_having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device count for devices above 1 as a changelog of inserts and revisions."""
+    job = Job(spark, "changelog_having_filter")
     kept = _actions(spark, data_dir).where(F.col("deviceid") > catalog.HAVING_MIN_DEVICE)
-    changes = jobs.changelog_of_counts(kept, "deviceid", "numberOfResultsForDevice")
-    return _append(spark, changes, Job(spark, "changelog_having_filter"))
+    return jobs.changelog_of_counts(kept, "deviceid", "numberOfResultsForDevice", job.tables, job.checkpoint)
 
 
 # -- DuckDB statements of the final results ------------------------------------------------

@@ -14,16 +14,14 @@ landed, in as many micro-batches as the source limits allow, and stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plantflow.operators.ordered import top_n
 from plantflow.sources.tables import spread
@@ -149,38 +147,93 @@ class UpsertLog:
         return self._merged()
 
 
-def changelog_of_counts(stream: DataFrame, key: str, count_name: str) -> DataFrame:
-    """Running count per key as a changelog: ``+I`` for a key's first count, then per later
-    micro-batch that touches the key a ``-U`` row with the previous count and a ``+U`` row
-    with the new one, numbered by ``version``. State is one (version, count) pair per key in
-    Spark's state store. Output: ``op, version, key, count_name``."""
-    key_type = stream.schema[key].dataType
-    out_schema = T.StructType(
-        [
-            T.StructField("op", T.StringType()),
-            T.StructField("version", T.LongType()),
-            T.StructField(key, key_type),
-            T.StructField(count_name, T.LongType()),
-        ]
-    )
-    state_schema = "version long, total long"
-
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        added = sum(len(b) for b in batches)
-        version, total = state.get if state.exists else (0, 0)
-        new_total = total + added
-        if version == 0:
-            rows = [("+I", 1, k[0], new_total)]
-        else:
-            rows = [("-U", version + 1, k[0], total), ("+U", version + 1, k[0], new_total)]
-        state.update((version + 1, new_total))
-        yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-
-    return (
-        stream.select(key)
-        .groupBy(key)
-        .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    )
+class CountChangelog:
+    """Turns an updating count per key into a changelog of inserts and revisions.
+
+    Used with ``update`` output mode on ``groupBy(key).count()``: Spark counts each batch's
+    rows per key before the shuffle, so a key holding a large share of the rows adds one row
+    per task, and each micro-batch holds the new counts of the keys it changed. Joined with the
+    previous version of those keys, a key's first count becomes ``+I`` at version 1 and every
+    later one a ``-U`` row with the previous count and a ``+U`` row with the new, both at the
+    next version. Changes are appended under the batch id; the per-key versions are handed on
+    as state, so a retried batch produces the same rows.
+    """
+
+    def __init__(self, tables: BatchTables, key: str, key_type: T.DataType, count_name: str):
+        self.tables = tables
+        self.key = key
+        self.count_name = count_name
+        self.state_schema = T.StructType(
+            [
+                T.StructField(key, key_type),
+                T.StructField("total", T.LongType()),
+                T.StructField("version", T.LongType()),
+            ]
+        )
+        self.change_schema = T.StructType(
+            [
+                T.StructField("op", T.StringType()),
+                T.StructField("version", T.LongType()),
+                T.StructField(key, key_type),
+                T.StructField(count_name, T.LongType()),
+            ]
+        )
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.tables.bound_to(batch.sparkSession):
+            self._log(batch, batch_id)
+
+    def _log(self, batch: DataFrame, batch_id: int) -> None:
+        k = self.key
+        previous = self.tables.read("versions", batch_id - 1, self.state_schema)
+        new = batch.select(
+            F.struct(F.col(k).alias("k")).alias("_k"), k, F.col(self.count_name).alias("_new")
+        )
+        old = previous.select(
+            F.struct(F.col(k).alias("k")).alias("_ok"),
+            F.col("total").alias("_old"),
+            F.col("version").alias("_ver"),
+        )
+        joined = new.join(old, F.col("_k") == F.col("_ok"), "left").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            version = (F.coalesce(F.col("_ver"), F.lit(0)) + 1).cast("bigint").alias("version")
+            entries = F.when(
+                F.col("_old").isNull(),
+                F.array(F.struct(F.lit("+I").alias("op"), F.col("_new").alias("n"))),
+            ).otherwise(
+                F.array(
+                    F.struct(F.lit("-U").alias("op"), F.col("_old").alias("n")),
+                    F.struct(F.lit("+U").alias("op"), F.col("_new").alias("n")),
+                )
+            )
+            changes = joined.select(version, k, F.explode(entries).alias("_c")).select(
+                F.col("_c.op").alias("op"),
+                "version",
+                k,
+                F.col("_c.n").cast("bigint").alias(self.count_name),
+            )
+            self.tables.write(changes, "changes", batch_id)
+            touched = joined.select(k, F.col("_new").cast("bigint").alias("total"), version)
+            untouched = previous.join(
+                new.select(F.col("_k").alias("_tk")),
+                F.struct(F.col(k).alias("k")) == F.col("_tk"),
+                "left_anti",
+            )
+            self.tables.write(untouched.unionByName(touched), "versions", batch_id)
+        finally:
+            joined.unpersist()
+
+    def changes(self) -> DataFrame:
+        return self.tables.read_all("changes", self.change_schema).drop("batch")
+
+
+def changelog_of_counts(stream: DataFrame, key: str, count_name: str, tables: BatchTables, checkpoint: str) -> DataFrame:
+    """Run the changelog of the running count per ``key`` of ``stream``; return all change rows
+    (``op, version, key, count_name``)."""
+    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    log = CountChangelog(tables, key, stream.schema[key].dataType, count_name)
+    foreach_batch(counts, log, checkpoint, mode="update")
+    return log.changes()
 
 
 TOP_SCHEMA_EXTRA = [T.StructField("rownum", T.LongType()), T.StructField("version", T.LongType())]

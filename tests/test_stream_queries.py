@@ -150,13 +150,11 @@ def test_changelog_stream_resumes(spark, odd_dir):
 
     def run():
         stream = s.action_stream(spark, landing, max_files_per_trigger=1)
-        changes = jobs.changelog_of_counts(stream, "deviceid", "n")
-        jobs.append_to_table(changes, job.result, job.checkpoint)
+        return jobs.changelog_of_counts(stream, "deviceid", "n", job.tables, job.checkpoint)
 
     run()
     _land(later)
-    run()
-    rows = spark.read.parquet(job.result).collect()
+    rows = run().collect()
     last = {}
     for r in rows:
         if r.op != "-U" and r.version >= last.get(r.deviceid, (0, 0))[0]:
