@@ -213,3 +213,16 @@ def test_a_batch_that_fails_after_writing_is_redone_once(spark, odd_dir, kind):
     jobs.foreach_batch(stream, flaky, job.checkpoint)
     got = handler.current() if kind == "top" else handler.final()
     assert_same_bag(got, duckdb_rows(odd_dir, sql))
+
+
+def test_user_window_stream_emits_closed_windows_with_full_counts(spark, odd_dir):
+    from plantflow.plans import user_queries as u
+
+    got = s.stream_user_window_counts(spark, odd_dir).collect()
+    hop = {(r[0], r[1]): r[2] for r in spark_rows(u.user_hopping_count(spark, odd_dir))}
+    cum = {(r[0], r[1]): r[2] for r in spark_rows(u.user_cumulate_count(spark, odd_dir))}
+    assert got, "closed windows are emitted"
+    for r in got:
+        table = hop if r.window_kind == "hopping" else cum
+        assert table[(r.window_start, r.window_end)] == r.number_of_results
+    assert {r.window_kind for r in got} == {"hopping", "cumulating"}
