@@ -72,3 +72,74 @@ class BatchTables:
         if last is None:
             return self.spark.createDataFrame([], schema)
         return self.read(name, int(last), schema)
+
+
+class KeyedState:
+    """Per-key state of a ``foreachBatch`` job, written as deltas with periodic snapshots.
+
+    Batch ``b`` writes only the keys it changed (``<name>_delta``); every ``snapshot_every``
+    batches the whole state is written once (``<name>_snapshot``). The state as of the end of
+    batch ``b`` is the last snapshot at or before ``b`` overlaid with the deltas after it, so
+    a batch writes state in proportion to the keys it touched, and reads only those keys.
+    Snapshot batch ids follow from the batch id alone, so a restarted job finds them without
+    listing folders.
+    """
+
+    def __init__(self, tables: BatchTables, name: str, key: str, schema: T.StructType, snapshot_every: int = 20):
+        self.tables = tables
+        self.name = name
+        self.key = key
+        self.schema = schema
+        self.every = snapshot_every
+
+    def _snapshot_id(self, batch_id: int) -> int:
+        """The last batch id at or before ``batch_id`` that writes a snapshot (-1 if none)."""
+        return ((batch_id + 1) // self.every) * self.every - 1
+
+    def _rows(self, batch_id: int, snapshot: int) -> DataFrame:
+        """Snapshot ``snapshot`` and the deltas after it up to ``batch_id``, each row with the
+        batch that wrote it."""
+        from pyspark.sql import functions as F
+
+        rows = self.tables.read(f"{self.name}_snapshot", snapshot, self.schema).withColumn(
+            "_at", F.lit(snapshot)
+        )
+        for b in range(snapshot + 1, batch_id + 1):
+            delta = self.tables.read(f"{self.name}_delta", b, self.schema).withColumn("_at", F.lit(b))
+            rows = rows.unionByName(delta)
+        return rows
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        others = [f.name for f in self.schema.fields if f.name != self.key]
+        return (
+            rows.groupBy(F.struct(F.col(self.key).alias("k")).alias("_sk"))
+            .agg(F.max_by(F.struct(*others), F.col("_at")).alias("_v"))
+            .select(
+                *[
+                    (F.col("_sk.k") if f.name == self.key else F.col(f"_v.{f.name}")).alias(f.name)
+                    for f in self.schema.fields
+                ]
+            )
+        )
+
+    def lookup(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """State rows, as left by the batches before ``batch_id``, of the keys in ``keys``."""
+        from pyspark.sql import functions as F
+
+        rows = self._rows(batch_id - 1, self._snapshot_id(batch_id - 1))
+        wanted = keys.select(F.struct(F.col(self.key).alias("k")).alias("_wk")).distinct()
+        rows = rows.join(wanted, F.struct(F.col(self.key).alias("k")) == F.col("_wk"), "left_semi")
+        return self._latest(rows)
+
+    def update(self, batch_id: int, changed: DataFrame) -> None:
+        """Record the new rows of the keys batch ``batch_id`` changed."""
+        self.tables.write(changed, f"{self.name}_delta", batch_id)
+        if self._snapshot_id(batch_id) == batch_id:
+            rows = self._rows(batch_id, self._snapshot_id(batch_id - 1))
+            self.tables.write(self._latest(rows), f"{self.name}_snapshot", batch_id)
+
+    def current(self, batch_id: int) -> DataFrame:
+        """The whole state after batch ``batch_id``."""
+        return self._latest(self._rows(batch_id, self._snapshot_id(batch_id)))

@@ -35,7 +35,7 @@ from plantflow.functions.time import to_micros
 from plantflow.operators.lateness import is_late, with_arrival_watermark
 from plantflow.operators.ordered import consecutive_pairs, running_count
 from plantflow.operators.windows import WindowKind, window_counts
-from plantflow.streaming.state import BatchTables
+from plantflow.streaming.state import BatchTables, KeyedState
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("max_micros", T.LongType())])
 
@@ -66,6 +66,11 @@ class _WatermarkedHandler:
             batch, self.time_col, list(self.order.columns), self.order.slice(), initial
         )
 
+    def _last_batch(self) -> int:
+        """Id of the last micro-batch the job ran (-1 before the first)."""
+        last = self.tables.read_all("watermark", WATERMARK_SCHEMA).agg(F.max("batch")).collect()[0][0]
+        return -1 if last is None else int(last)
+
     def _advance(self, batch: DataFrame, previous: int | None, batch_id: int) -> int | None:
         seen = batch.agg(F.max(to_micros(self.time_col))).collect()[0][0]
         new = max([v for v in (previous, seen) if v is not None], default=None)
@@ -196,27 +201,38 @@ def _count_on_top(released: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 class RunningCount(_ReleasingHandler):
-    """Running count of rows per device in event-time order, late rows dropped."""
+    """Running count of rows per device in event-time order, late rows dropped.
+
+    Each device's count of released rows is keyed state (:class:`KeyedState`): a batch reads
+    the totals of the devices it releases rows for and writes only theirs back.
+    """
+
+    def __init__(self, tables: BatchTables, order: ArrivalOrder, time_col: str = "rowtime", snapshot_every: int = 20):
+        super().__init__(tables, order, time_col)
+        self.totals = KeyedState(tables, "totals", "deviceid", OFFSET_SCHEMA, snapshot_every)
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         released, pool = self._release(batch, batch_id)
         try:
-            offsets = self.tables.read("offsets", batch_id - 1, OFFSET_SCHEMA)
-            renamed = offsets.withColumnRenamed("deviceid", "_odev")
-            self.tables.write(_count_on_top(released, renamed), "emitted", batch_id)
-            added = released.groupBy("deviceid").agg(F.count(F.lit(1)).alias("total"))
-            totals = offsets.unionByName(added).groupBy("deviceid").agg(
-                F.sum("total").cast("bigint").alias("total")
+            offsets = self.totals.lookup(batch_id, released.select("deviceid"))
+            offsets = offsets.withColumnRenamed("deviceid", "_odev").persist(StorageLevel.MEMORY_AND_DISK)
+            self.tables.write(_count_on_top(released, offsets), "emitted", batch_id)
+            added = released.groupBy("deviceid").agg(F.count(F.lit(1)).alias("_added"))
+            changed = added.join(offsets, added["deviceid"].eqNullSafe(offsets["_odev"]), "left").select(
+                "deviceid",
+                (F.col("_added") + F.coalesce(F.col("total"), F.lit(0))).cast("bigint").alias("total"),
             )
-            self.tables.write(totals, "offsets", batch_id)
+            self.totals.update(batch_id, changed)
+            offsets.unpersist()
         finally:
             pool.unpersist()
 
     def final(self) -> DataFrame:
         emitted = self.tables.read_all("emitted", RUNNING_SCHEMA).drop("batch")
-        pending = self.tables.latest("pending", ACTION_ROW_SCHEMA)
-        offsets = self.tables.latest("offsets", OFFSET_SCHEMA).withColumnRenamed("deviceid", "_odev")
-        return emitted.unionByName(_count_on_top(pending, offsets))
+        last = self._last_batch()
+        pending = self.tables.read("pending", last, ACTION_ROW_SCHEMA)
+        offsets = self.totals.lookup(last + 1, pending.select("deviceid"))
+        return emitted.unionByName(_count_on_top(pending, offsets.withColumnRenamed("deviceid", "_odev")))
 
 
 PAIR_SCHEMA = T.StructType([T.StructField("aid", T.LongType()), T.StructField("bid", T.LongType())])
@@ -245,23 +261,30 @@ def _last_per_user(rows: DataFrame) -> DataFrame:
 
 
 class PatternPairs(_ReleasingHandler):
-    """Device-1-then-device-2 pairs per user in event-time order, late rows dropped."""
+    """Device-1-then-device-2 pairs per user in event-time order, late rows dropped.
+
+    Each user's last released row is keyed state (:class:`KeyedState`): a batch reads the rows
+    of the users it releases rows for and writes only theirs back.
+    """
+
+    def __init__(self, tables: BatchTables, order: ArrivalOrder, time_col: str = "rowtime", snapshot_every: int = 20):
+        super().__init__(tables, order, time_col)
+        self.carry = KeyedState(tables, "carry", "userid", CARRY_SCHEMA, snapshot_every)
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         released, pool = self._release(batch, batch_id)
         try:
-            carried = self.tables.read("carry", batch_id - 1, CARRY_SCHEMA)
+            carried = self.carry.lookup(batch_id, released.select("userid"))
             sequence = carried.unionByName(released).persist(StorageLevel.MEMORY_AND_DISK)
             self.tables.write(_pairs(sequence), "emitted", batch_id)
-            self.tables.write(_last_per_user(sequence), "carry", batch_id)
+            self.carry.update(batch_id, _last_per_user(sequence))
             sequence.unpersist()
         finally:
             pool.unpersist()
 
     def final(self) -> DataFrame:
         emitted = self.tables.read_all("emitted", PAIR_SCHEMA).drop("batch")
-        rest = self.tables.latest("carry", CARRY_SCHEMA).unionByName(
-            self.tables.latest("pending", ACTION_ROW_SCHEMA)
-        )
-        return emitted.unionByName(_pairs(rest))
-
+        last = self._last_batch()
+        pending = self.tables.read("pending", last, ACTION_ROW_SCHEMA)
+        carried = self.carry.lookup(last + 1, pending.select("userid"))
+        return emitted.unionByName(_pairs(carried.unionByName(pending)))

@@ -226,3 +226,25 @@ def test_user_window_stream_emits_closed_windows_with_full_counts(spark, odd_dir
         table = hop if r.window_kind == "hopping" else cum
         assert table[(r.window_start, r.window_end)] == r.number_of_results
     assert {r.window_kind for r in got} == {"hopping", "cumulating"}
+
+
+@pytest.mark.parametrize("kind", ["running", "pattern"])
+def test_keyed_state_snapshots_across_failures_and_restarts(spark, odd_dir, kind):
+    from pyspark.errors import StreamingQueryException
+
+    from plantflow.streaming import jobs
+    from plantflow.streaming.watermarked import PatternPairs, RunningCount
+
+    landing, files = _land_in_arrival_order(spark, odd_dir, parts=6)
+    later = _hide(files[4:])
+    job = s.Job(spark, f"snapshots_{kind}")
+    make = RunningCount if kind == "running" else PatternPairs
+    sql = s.STREAM_OVER_AGGREGATION_SQL if kind == "running" else s.STREAM_PATTERN_RECOGNITION_SQL
+    flaky = _FailOnce(make(job.tables, s.TABLE_ARRIVAL, snapshot_every=2), 3)
+    with pytest.raises(StreamingQueryException):
+        jobs.foreach_batch(s.action_stream(spark, landing, max_files_per_trigger=1), flaky, job.checkpoint)
+    jobs.foreach_batch(s.action_stream(spark, landing, max_files_per_trigger=1), flaky, job.checkpoint)
+    _land(later)
+    handler = make(job.tables, s.TABLE_ARRIVAL, snapshot_every=2)
+    jobs.foreach_batch(s.action_stream(spark, landing, max_files_per_trigger=1), handler, job.checkpoint)
+    assert_same_bag(handler.final(), duckdb_rows(odd_dir, sql))
