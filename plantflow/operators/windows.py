@@ -118,6 +118,20 @@ def window_counts(
             F.least(behind, n_windows)
         )
     counted = F.lit(1) if count_col is None else F.col(count_col)
+    if kind.kind == "tumbling":
+        # The pane is the window: a row either counts in its one window or is dropped.
+        rows = df.select(*keys, pane_start.alias("_pane"), missed.alias("_missed"), counted.alias("_counted"))
+        return (
+            rows.where(F.col("_missed") == 0)
+            .groupBy(*keys, "_pane")
+            .agg(F.count("_counted").alias(out_col))
+            .select(
+                *keys,
+                from_micros("_pane", zoneless).alias("window_start"),
+                from_micros(F.col("_pane") + F.lit(kind.size), zoneless).alias("window_end"),
+                F.col(out_col).cast("bigint").alias(out_col),
+            )
+        )
     panes = (
         df.select(
             *keys,
