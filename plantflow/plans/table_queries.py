@@ -27,7 +27,11 @@ ACTIONS_SQL = f"(SELECT *, {ROWTIME_SQL} AS rt FROM device_actions)"
 STATUS_SQL = f"(SELECT *, {ROWTIME_SQL} AS rt FROM device_status)"
 
 
-PROJECTION_SQL = "SELECT event_name FROM device_actions"
+def projection_sql(a: str) -> str:
+    return f"SELECT event_name FROM {a}"
+
+
+PROJECTION_SQL = projection_sql(ACTIONS_SQL)
 
 
 def projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,46 +39,62 @@ def projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.projection(_actions(spark, data_dir))
 
 
-WHERE_FILTER_SQL = f"""
+def where_filter_sql(a: str) -> str:
+    return f"""
 SELECT actionid, userid, deviceid, event_name, rt AS rowtime
-FROM {ACTIONS_SQL} WHERE userid = 1
+FROM {a} WHERE userid = 1
 """
 
 
+WHERE_FILTER_SQL = where_filter_sql(ACTIONS_SQL)
+
+
 def where_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """All actions of user 1."""
     return catalog.where_filter(action_view(_actions(spark, data_dir)))
 
 
-HAVING_FILTER_SQL = """
+def having_filter_sql(a: str) -> str:
+    return f"""
 SELECT deviceid, count(*) AS numberOfResultsForDevice
-FROM device_actions GROUP BY deviceid HAVING deviceid > 1
+FROM {a} GROUP BY deviceid HAVING deviceid > 1
 """
 
 
+HAVING_FILTER_SQL = having_filter_sql(ACTIONS_SQL)
+
+
 def having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per device, for devices above 1."""
     return catalog.having_filter(_actions(spark, data_dir))
 
 
-GROUP_AGGREGATION_SQL = """
-SELECT count(*) AS number_of_results_per_user, userid FROM device_actions GROUP BY userid
+def group_aggregation_sql(a: str) -> str:
+    return f"""
+SELECT count(*) AS number_of_results_per_user, userid FROM {a} GROUP BY userid
 """
 
 
+GROUP_AGGREGATION_SQL = group_aggregation_sql(ACTIONS_SQL)
+
+
 def group_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per user over all time."""
     return catalog.group_aggregation(_actions(spark, data_dir))
 
 
-TUMBLING_WINDOW_SQL = f"""
+def tumbling_window_sql(a: str) -> str:
+    return f"""
 SELECT time_bucket(INTERVAL 10 MINUTE, rt) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, rt) + INTERVAL 10 MINUTE AS window_end,
        count(*) AS number_of_results
-FROM {ACTIONS_SQL} GROUP BY 1, 2
+FROM {a} GROUP BY 1, 2
 """
 
 
+TUMBLING_WINDOW_SQL = tumbling_window_sql(ACTIONS_SQL)
+
+
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per ten-minute tumbling window."""
     return catalog.tumbling_window(_actions(spark, data_dir))
@@ -89,68 +109,88 @@ def window_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.window_aggregation(_actions(spark, data_dir))
 
 
-HOPPING_WINDOW_SQL = f"""
+def hopping_window_sql(a: str) -> str:
+    return f"""
 SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS number_of_results
 FROM (SELECT time_bucket(INTERVAL 5 MINUTE, rt) - to_minutes(5 * i) AS ws
-      FROM {ACTIONS_SQL}, range(2) r(i))
+      FROM {a}, range(2) r(i))
 GROUP BY ws
 """
 
 
+HOPPING_WINDOW_SQL = hopping_window_sql(ACTIONS_SQL)
+
+
 def hopping_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per ten-minute window sliding by five minutes."""
     return catalog.hopping_window(_actions(spark, data_dir))
 
 
-CUMULATE_WINDOW_SQL = f"""
+def cumulate_window_sql(a: str) -> str:
+    return f"""
 SELECT p AS window_start, p + to_minutes(2 * k) AS window_end, count(*) AS number_of_results
-FROM (SELECT time_bucket(INTERVAL 10 MINUTE, rt) AS p, rt FROM {ACTIONS_SQL}), range(1, 6) s(k)
+FROM (SELECT time_bucket(INTERVAL 10 MINUTE, rt) AS p, rt FROM {a}), range(1, 6) s(k)
 WHERE p + to_minutes(2 * k) > rt
 GROUP BY 1, 2
 """
 
 
+CUMULATE_WINDOW_SQL = cumulate_window_sql(ACTIONS_SQL)
+
+
 def cumulate_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions in ten-minute periods growing in two-minute steps."""
     return catalog.cumulate_window(_actions(spark, data_dir))
 
 
-OVER_AGGREGATION_SQL = f"""
+def over_aggregation_sql(a: str) -> str:
+    return f"""
 SELECT actionid, userid, deviceid, event_name,
        count(*) OVER (PARTITION BY deviceid ORDER BY rt) AS number_of_results_per_device
-FROM {ACTIONS_SQL}
+FROM {a}
 """
 
 
+OVER_AGGREGATION_SQL = over_aggregation_sql(ACTIONS_SQL)
+
+
 def over_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action with its device's running count in event-time order."""
     return catalog.over_aggregation(_actions(spark, data_dir))
 
 
-TOP_N_SQL = f"""
+def top_n_sql(a: str) -> str:
+    return f"""
 SELECT actionid, userid, deviceid, event_name, rt AS rowtime,
        row_number() OVER (ORDER BY rt DESC, actionid ASC, userid ASC NULLS FIRST,
                           deviceid ASC NULLS FIRST, event_name ASC NULLS FIRST) AS rownum
-FROM {ACTIONS_SQL}
+FROM {a}
 QUALIFY rownum <= 2
 """
 
 
+TOP_N_SQL = top_n_sql(ACTIONS_SQL)
+
+
 def top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two actions with the latest event time, numbered."""
     return catalog.top_n_latest(action_view(_actions(spark, data_dir)))
 
 
-PATTERN_RECOGNITION_SQL = f"""
+def pattern_recognition_sql(a: str) -> str:
+    return f"""
 SELECT deviceid AS aid, nxt AS bid
 FROM (SELECT deviceid,
              lead(deviceid) OVER (PARTITION BY userid
                                   ORDER BY rt, actionid, deviceid ASC NULLS FIRST) AS nxt
-      FROM {ACTIONS_SQL})
+      FROM {a})
 WHERE deviceid = 1 AND nxt = 2
 """
 
 
+PATTERN_RECOGNITION_SQL = pattern_recognition_sql(ACTIONS_SQL)
+
+
 def pattern_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, a device-1 action immediately followed by a device-2 action."""
     return catalog.pattern_recognition(_actions(spark, data_dir))
@@ -164,52 +204,68 @@ def event_time_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _actions(spark, data_dir).select("actionid", "event_time", "rowtime")
 
 
-DEVICE_WINDOW_COUNTS_SQL = f"""
+def device_window_counts_sql(a: str) -> str:
+    return f"""
 SELECT deviceid, time_bucket(INTERVAL 10 MINUTE, rt) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, rt) + INTERVAL 10 MINUTE AS window_end,
        count(*) AS number_of_results
-FROM {ACTIONS_SQL} GROUP BY 1, 2, 3
+FROM {a} GROUP BY 1, 2, 3
 """
 
 
+DEVICE_WINDOW_COUNTS_SQL = device_window_counts_sql(ACTIONS_SQL)
+
+
 def device_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's actions per ten-minute tumbling window."""
     return catalog.device_window_counts(_actions(spark, data_dir))
 
 
-REGULAR_JOIN_SQL = f"""
+def regular_join_sql(a: str, d: str) -> str:
+    return f"""
 SELECT a.deviceid, a.event_name, a.rt AS action_time, d.name, d.status,
        d.rt AS device_status_time
-FROM {ACTIONS_SQL} a JOIN {STATUS_SQL} d ON a.deviceid = d.deviceid
+FROM {a} a JOIN {d} d ON a.deviceid = d.deviceid
 """
 
 
+REGULAR_JOIN_SQL = regular_join_sql(ACTIONS_SQL, STATUS_SQL)
+
+
 def regular_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action with every status row of its device."""
     return catalog.regular_join_query(_actions(spark, data_dir), _status(spark, data_dir))
 
 
-INTERVAL_JOIN_SQL = f"""
+def interval_join_sql(a: str, d: str) -> str:
+    return f"""
 SELECT a.deviceid, a.event_name, a.rt AS action_time, d.name, d.status,
        d.rt AS device_status_time
-FROM {ACTIONS_SQL} a JOIN {STATUS_SQL} d ON a.deviceid = d.deviceid AND a.rt >= d.rt
+FROM {a} a JOIN {d} d ON a.deviceid = d.deviceid AND a.rt >= d.rt
 """
 
 
+INTERVAL_JOIN_SQL = interval_join_sql(ACTIONS_SQL, STATUS_SQL)
+
+
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action with each status row of its device at or before it."""
     return catalog.interval_join_query(_actions(spark, data_dir), _status(spark, data_dir))
 
 
-WINDOW_JOIN_SQL = f"""
+def window_join_sql(a: str, d: str) -> str:
+    return f"""
 SELECT a.event_name, d.name, d.deviceid, time_bucket(INTERVAL 10 MINUTE, a.rt) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, a.rt) + INTERVAL 10 MINUTE AS window_end
-FROM {ACTIONS_SQL} a JOIN {STATUS_SQL} d
+FROM {a} a JOIN {d} d
   ON a.deviceid = d.deviceid
  AND time_bucket(INTERVAL 10 MINUTE, a.rt) = time_bucket(INTERVAL 10 MINUTE, d.rt)
 """
 
 
+WINDOW_JOIN_SQL = window_join_sql(ACTIONS_SQL, STATUS_SQL)
+
+
 def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions and status rows of one device in the same ten-minute window."""
     return catalog.window_join_query(_actions(spark, data_dir), _status(spark, data_dir))

@@ -90,3 +90,30 @@ def test_file_query_matches_table_form(spark, odd_dir):
     for r in want:
         counts[r[3]] = counts.get(r[3], 0) + 1
     assert bag(spark_rows(got)) == bag([(n, u) for u, n in counts.items()])
+
+
+FILE_CASES = [
+    ("action_file_ingest", file_queries.action_file_ingest, file_queries.ACTION_FILE_INGEST_SQL),
+    ("status_file_ingest", file_queries.status_file_ingest, file_queries.STATUS_FILE_INGEST_SQL),
+    ("file_projection", file_queries.file_projection, file_queries.FILE_PROJECTION_SQL),
+    ("file_tumbling_window", file_queries.file_tumbling_window, file_queries.FILE_TUMBLING_WINDOW_SQL),
+    ("file_hopping_window", file_queries.file_hopping_window, file_queries.FILE_HOPPING_WINDOW_SQL),
+    ("file_cumulate_window", file_queries.file_cumulate_window, file_queries.FILE_CUMULATE_WINDOW_SQL),
+    ("file_group_aggregation", file_queries.file_group_aggregation, file_queries.FILE_GROUP_AGGREGATION_SQL),
+    ("file_window_aggregation", file_queries.file_window_aggregation, file_queries.FILE_WINDOW_AGGREGATION_SQL),
+    ("file_over_aggregation", file_queries.file_over_aggregation, file_queries.FILE_OVER_AGGREGATION_SQL),
+    ("file_regular_join", file_queries.file_regular_join, file_queries.FILE_REGULAR_JOIN_SQL),
+    ("file_interval_join", file_queries.file_interval_join, file_queries.FILE_INTERVAL_JOIN_SQL),
+    ("file_window_join", file_queries.file_window_join, file_queries.FILE_WINDOW_JOIN_SQL),
+    ("file_where_filter", file_queries.file_where_filter, file_queries.FILE_WHERE_FILTER_SQL),
+    ("file_having_filter", file_queries.file_having_filter, file_queries.FILE_HAVING_FILTER_SQL),
+    ("file_top_n", file_queries.file_top_n, file_queries.FILE_TOP_N_SQL),
+    ("file_pattern_recognition", file_queries.file_pattern_recognition, file_queries.FILE_PATTERN_RECOGNITION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", FILE_CASES, ids=[c[0] for c in FILE_CASES])
+def test_file_queries_match_duckdb(spark, odd_dir, name, fn, sql):
+    from conftest import assert_same_bag, duckdb_rows
+
+    assert_same_bag(fn(spark, odd_dir), duckdb_rows(odd_dir, sql))
