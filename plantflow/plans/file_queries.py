@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.plans import catalog
 from plantflow.plans import table_queries as tq
+from plantflow.plans.json_rules_sql import accepted_json_sql
 from plantflow.plans.storage import job_dir, write_table
 from plantflow.schemas import ACTION, STATUS, RecordLayout
 from plantflow.sources.json_lines import accepted_lines, decode_lines, rejected_lines, strict_load
@@ -121,45 +122,9 @@ file_pattern_recognition = _file_query("patternRecognition", "Device 1 then 2 pe
 # -- DuckDB statements of the same results -------------------------------------------------
 
 
-def _accepted_lines_sql(table: str, layout: RecordLayout) -> str:
-    """The accepted lines of ``table`` with their typed fields and ``rt`` (the event time), by
-    the landed-file rules: a JSON object holding every declared field (names exact, explicit
-    null allowed except for the time), integers as JSON integers or digit strings within 64
-    bits, strings or null, and a real time with at most three fraction digits."""
-    conds = ["NOT regexp_full_match(line, '\\s*')", "json_valid(line)", "json_type(line) = 'OBJECT'"]
-    cols = ["path", "line_no"]
-    for name, kind in layout.fields:
-        kind_of = f"json_type(line, '$.{name}')"
-        text = f"json_extract_string(line, '$.{name}')"
-        conds.append(f"json_exists(line, '$.{name}')")
-        if kind == "int":
-            conds.append(
-                f"({kind_of} = 'NULL' OR ({kind_of} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({text} AS BIGINT) IS NOT NULL)"
-                f" OR ({kind_of} = 'VARCHAR' AND regexp_full_match({text}, '-?[0-9]+')"
-                f" AND TRY_CAST({text} AS BIGINT) IS NOT NULL))"
-            )
-            cols.append(f"TRY_CAST({text} AS BIGINT) AS {name}")
-        elif kind == "string":
-            conds.append(f"{kind_of} IN ('VARCHAR', 'NULL')")
-            cols.append(f"{text} AS {name}")
-        else:
-            padded = (
-                f"CASE WHEN strpos({text}, '.') > 0 THEN split_part({text}, '.', 1) || '.' || "
-                f"rpad(split_part({text}, '.', 2), 3, '0') ELSE {text} || '.000' END"
-            )
-            shape = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,3})?'"
-            parsed = (
-                f"CASE WHEN {kind_of} = 'VARCHAR' AND regexp_full_match({text}, {shape}) "
-                f"THEN try_strptime({padded}, '%Y-%m-%d %H:%M:%S.%g') END"
-            )
-            conds.append(f"({parsed}) IS NOT NULL")
-            cols.append(f"{text} AS {name}")
-            cols.append(f"{parsed} AS rt")
-    return f"(SELECT {', '.join(cols)} FROM {table} WHERE {' AND '.join(conds)})"
-
-
-ACCEPTED_ACTION_LINES_SQL = _accepted_lines_sql("action_lines", ACTION)
-ACCEPTED_STATUS_LINES_SQL = _accepted_lines_sql("status_lines", STATUS)
+# Accepted landed lines with typed fields and rt, by the landed-file rules.
+ACCEPTED_ACTION_LINES_SQL = accepted_json_sql("action_lines", "line", ["path", "line_no"], ACTION, True, False)
+ACCEPTED_STATUS_LINES_SQL = accepted_json_sql("status_lines", "line", ["path", "line_no"], STATUS, True, False)
 
 ACTION_FILE_INGEST_SQL = f"""
 SELECT path, line_no, actionid, userid, deviceid, event_name, event_time, rt AS rowtime

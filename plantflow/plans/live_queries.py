@@ -280,3 +280,46 @@ def run_live_query(spark: SparkSession, data_dir: str, name: str, job: Job | Non
         raise ValueError(f"unknown query {name!r}; choose one of {', '.join(sorted(table))}")
     return table[key](spark, data_dir, job)
 
+
+# -- DuckDB statements of the same results -------------------------------------------------
+
+
+def _statements():
+    from plantflow.plans import log_queries as lq
+    from plantflow.plans import stream_queries as sq
+    from plantflow.plans import table_queries as tq
+
+    a, d = lq.ACCEPTED_ACTION_MESSAGES_SQL, lq.ACCEPTED_STATUS_MESSAGES_SQL
+    # Accepted actions with the watermark each meets in log-offset order.
+    marked = sq.marked_sql(a, "msg_id")
+    return {
+        "projection": tq.projection_sql(a),
+        "where_filter": tq.where_filter_sql(a),
+        "group_aggregation": tq.group_aggregation_sql(a),
+        "having_filter": tq.having_filter_sql(a),
+        "top_n": tq.top_n_sql(a),
+        "regular_join": tq.regular_join_sql(a, d),
+        "interval_join": tq.interval_join_sql(a, d),
+        "tumbling_window": sq.tumbling_late_sql(marked),
+        "hopping_window": sq.hopping_late_sql(marked),
+        "cumulate_window": sq.cumulate_late_sql(marked),
+        "over_aggregation": sq.over_late_sql(marked),
+        "pattern_recognition": sq.pattern_late_sql(marked),
+    }
+
+
+_SQL = _statements()
+LIVE_PROJECTION_SQL = _SQL["projection"]
+LIVE_WHERE_FILTER_SQL = _SQL["where_filter"]
+LIVE_GROUP_AGGREGATION_SQL = _SQL["group_aggregation"]
+LIVE_HAVING_FILTER_SQL = _SQL["having_filter"]
+LIVE_TOP_N_SQL = _SQL["top_n"]
+LIVE_REGULAR_JOIN_SQL = _SQL["regular_join"]
+LIVE_INTERVAL_JOIN_SQL = _SQL["interval_join"]
+LIVE_TUMBLING_WINDOW_SQL = _SQL["tumbling_window"]
+LIVE_WINDOW_AGGREGATION_SQL = _SQL["tumbling_window"]
+LIVE_HOPPING_WINDOW_SQL = _SQL["hopping_window"]
+LIVE_CUMULATE_WINDOW_SQL = _SQL["cumulate_window"]
+LIVE_OVER_AGGREGATION_SQL = _SQL["over_aggregation"]
+LIVE_PATTERN_RECOGNITION_SQL = _SQL["pattern_recognition"]
+

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow.plans.json_rules_sql import accepted_json_sql
 from plantflow.plans.storage import job_dir, write_table
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC, RecordLayout
 from plantflow.sources.tables import read_table, spread
@@ -56,3 +57,27 @@ def status_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = topic_select(spark, data_dir, STATUS_TOPIC)
     table, _ = decode_to_tables(messages, STATUS, job_dir(spark, "status_payload_decode"))
     return table
+
+
+# -- DuckDB statements of the same results -------------------------------------------------
+
+
+def accepted_messages_sql(topic: str, layout: RecordLayout) -> str:
+    """Accepted messages of exactly ``topic`` with typed fields and rt, by the message rules."""
+    texts = f"(SELECT msg_id, try(decode(payload)) AS text FROM topic_messages WHERE topic = '{topic}')"
+    return accepted_json_sql(texts, "text", ["msg_id"], layout, False, True)
+
+
+ACCEPTED_ACTION_MESSAGES_SQL = accepted_messages_sql(ACTION_TOPIC, ACTION)
+ACCEPTED_STATUS_MESSAGES_SQL = accepted_messages_sql(STATUS_TOPIC, STATUS)
+
+TOPIC_SELECT_SQL = f"SELECT * FROM topic_messages WHERE topic = '{ACTION_TOPIC}'"
+ACTION_PAYLOAD_DECODE_SQL = f"""
+SELECT msg_id, actionid, userid, deviceid, event_name, event_time, rt AS rowtime
+FROM {ACCEPTED_ACTION_MESSAGES_SQL}
+"""
+STATUS_PAYLOAD_DECODE_SQL = f"""
+SELECT msg_id, deviceid, name, status, event_time, rt AS rowtime
+FROM {ACCEPTED_STATUS_MESSAGES_SQL}
+"""
+

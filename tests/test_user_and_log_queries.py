@@ -73,3 +73,26 @@ def test_topic_select_is_exact(spark, odd_dir):
     want = duckdb_rows(odd_dir, "SELECT count(*) FROM topic_messages WHERE topic = 'plant7/device-actions'")
     assert got.count() == want[0][0]
     assert {r.topic for r in got.select("topic").distinct().collect()} == {ACTION_TOPIC}
+
+
+def _log_cases():
+    from plantflow.plans import live_queries as lv
+
+    return [
+        ("action_payload_decode", log_queries.action_payload_decode, log_queries.ACTION_PAYLOAD_DECODE_SQL),
+        ("status_payload_decode", log_queries.status_payload_decode, log_queries.STATUS_PAYLOAD_DECODE_SQL),
+        ("topic_select", log_queries.topic_select, log_queries.TOPIC_SELECT_SQL),
+        ("live_projection", lv.live_projection, lv.LIVE_PROJECTION_SQL),
+        ("live_having_filter", lv.live_having_filter, lv.LIVE_HAVING_FILTER_SQL),
+        ("live_top_n", lv.live_top_n, lv.LIVE_TOP_N_SQL),
+        ("live_interval_join", lv.live_interval_join, lv.LIVE_INTERVAL_JOIN_SQL),
+        ("live_hopping_window", lv.live_hopping_window, lv.LIVE_HOPPING_WINDOW_SQL),
+        ("live_over_aggregation", lv.live_over_aggregation, lv.LIVE_OVER_AGGREGATION_SQL),
+        ("live_pattern_recognition", lv.live_pattern_recognition, lv.LIVE_PATTERN_RECOGNITION_SQL),
+    ]
+
+
+@pytest.mark.parametrize("case", range(10))
+def test_log_queries_match_duckdb(spark, odd_dir, case):
+    name, fn, sql = _log_cases()[case]
+    assert_same_bag(fn(spark, odd_dir), duckdb_rows(odd_dir, sql))
