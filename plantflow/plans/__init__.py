@@ -10,4 +10,5 @@
 * ``live_queries``   the named queries on the message log read as a stream
 * ``ingest_queries`` continuous ingest of landed files and of the log
 * ``runner``         pick a source mode and a named query, from Python or the command line
+* ``json_rules_sql``  the JSON acceptance rules as a DuckDB statement, for independent checks
 """
