@@ -5,9 +5,9 @@ row inserts ``+I`` with count 1, and each later row retracts the previous count
 inserts the new one (``+U``), both numbered by the key's version. Folding the changelog (the
 last ``+I``/``+U`` per key) gives the grouped count.
 
-The count of each row is a running count in arrival order computed with the key split into
-arrival-time slices (see :func:`plantflow.operators.ordered.running_count`), so a key holding
-a large share of the rows is still spread over many tasks.
+The count of each row is a running count in arrival order in which a key holding a large share
+of the rows is split into arrival-time slices (see
+:func:`plantflow.operators.ordered.running_count`), so it is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.operators.ordered import running_count
+from plantflow.operators.ordered import DEFAULT_HOT_ROWS, running_count
 
 
 def changelog_of_counts(
@@ -26,6 +26,7 @@ def changelog_of_counts(
     arrival_order: Sequence[str],
     count_name: str,
     slice_width: str = "1 minute",
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """``op, version, key, count_name`` rows of the running count of ``key`` in
     ``arrival_order`` (its first column a timestamp), one revision per input row."""
@@ -36,6 +37,7 @@ def changelog_of_counts(
         "_n",
         slice_width,
         order=list(arrival_order),
+        hot_rows=hot_rows,
     )
     ops = F.when(
         F.col("_n") == 1,

@@ -3,8 +3,10 @@
 A running count per key or a row sequence per key is naturally one ordered pass over each key.
 One key may hold a large share of all rows (a gateway account, a busy device), and a window
 partitioned by that key alone would put all of it in one task. Both ordered operators below
-therefore split every key into time slices: the ordered work runs per ``(key, slice)``, and
-only a small per-slice summary is combined across a key's slices.
+therefore split every hot key (more rows than a threshold, found by a partially aggregated
+count per key) into time slices: the ordered work runs per ``(key, slice)``, and only a small
+per-slice summary is combined across a key's slices. Other keys stay whole, so they cost no
+more than a plain window.
 
 * Running count: rows are counted per slice, the counts of earlier slices are summed per key
   (one row per slice, not per event), and that offset enters each slice as a weighted marker
@@ -28,12 +30,38 @@ from pyspark.sql import functions as F
 from plantflow.functions.time import duration_micros, to_micros
 
 DEFAULT_SLICE = "1 minute"
+# A key with more rows than this is split into time slices; one task orders any other key.
+DEFAULT_HOT_ROWS = 1_000_000
+# Below this threshold the hot keys are not broadcast, as their number is no longer small.
+_BROADCAST_MIN_HOT_ROWS = 10_000
 
 
 def _slice_index(time_col: str, slice_width: str) -> Column:
     return F.floor(to_micros(time_col) / F.lit(duration_micros(slice_width))).cast("bigint")
 
 
+def _sliced(rows: DataFrame, time_col: str, slice_width: str, hot_rows: int) -> DataFrame:
+    """Add ``_slice``: the time slice for rows of keys (``_k``) with more than ``hot_rows``
+    rows, and -1 for all other rows, whose key then stays whole.
+
+    The per-key counts are partially aggregated before their shuffle. There are at most
+    ``rows / hot_rows`` hot keys (half a million for a trillion rows at the default), so the
+    hot-key table is broadcast and the rows are not shuffled for this join; with a very low
+    threshold Spark chooses the join itself.
+    """
+    hot = (
+        rows.groupBy("_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(F.col("_k").alias("_hk"))
+    )
+    if hot_rows >= _BROADCAST_MIN_HOT_ROWS:
+        hot = F.broadcast(hot)
+    tagged = rows.join(hot, F.col("_k") == F.col("_hk"), "left")
+    slice_of = F.when(F.col("_hk").isNotNull(), _slice_index(time_col, slice_width))
+    return tagged.withColumn("_slice", F.coalesce(slice_of, F.lit(-1).cast("bigint"))).drop("_hk")
+
+
 def running_count(
     df: DataFrame,
     key: str,
@@ -41,6 +69,7 @@ def running_count(
     out_col: str,
     slice_width: str = DEFAULT_SLICE,
     order: Sequence[str] | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: rows with the same ``key`` and ``time_col`` at or before this row's.
 
@@ -49,10 +78,11 @@ def running_count(
     With ``order`` (a total order starting with ``time_col``) rows are counted one at a time
     instead (a ROWS frame), so every row gets its own position.
 
-    Each ``(key, slice)`` receives one extra marker row carrying the number of the key's rows
-    in earlier slices. Markers have a null time, so they sort first in their partition, and a
-    running sum of weights (1 per row, the offset per marker) is the running count. No join is
-    needed, and the rows are shuffled and sorted once.
+    Keys with more than ``hot_rows`` rows are split into time slices; each of their
+    ``(key, slice)`` receives one extra marker row carrying the number of the key's rows in
+    earlier slices. Markers have a null time, so they sort first in their partition, and a
+    running sum of weights (1 per row, the offset per marker) is the running count. The rows
+    are shuffled and sorted once.
     """
     if order is not None and order[0] != time_col:
         raise ValueError("the row order must start with the time column")
@@ -62,11 +92,11 @@ def running_count(
     rows = df.select(
         *cols,
         F.struct(F.col(key).alias("k")).alias("_k"),
-        _slice_index(time_col, slice_width).alias("_slice"),
         F.lit(1).cast("bigint").alias("_w"),
         F.lit(True).alias("_row"),
     )
-    per_slice = rows.groupBy("_k", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    rows = _sliced(rows, time_col, slice_width, hot_rows)
+    per_slice = rows.where(F.col("_slice") >= 0).groupBy("_k", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     markers = (
         per_slice.select("_k", "_slice", F.sum("_n").over(earlier).alias("_w"))
@@ -110,6 +140,7 @@ def consecutive_pairs(
     measures: dict[str, tuple[str, str]],
     time_col: str,
     slice_width: str = DEFAULT_SLICE,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """One row per pair of consecutive rows of a key where the first satisfies ``first`` and
     the next satisfies ``second`` (``PATTERN (A B)``, one row per match, no time limit).
@@ -125,12 +156,12 @@ def consecutive_pairs(
     cols = sorted({c for _, c in measures.values()})
     rows = df.select(
         F.struct(F.col(key).alias("k")).alias("_k"),
-        _slice_index(time_col, slice_width).alias("_slice"),
         *[F.col(c) for c in order],
         *[F.col(c).alias(f"_m_{c}") for c in cols],
         F.coalesce(first, F.lit(False)).alias("_a"),
         F.coalesce(second, F.lit(False)).alias("_b"),
     )
+    rows = _sliced(rows, time_col, slice_width, hot_rows)
     carried = [F.col(f"_m_{c}") for c in cols]
 
     def pick(side_a: dict[str, Column], side_b: dict[str, Column]) -> list[Column]:
@@ -161,7 +192,7 @@ def consecutive_pairs(
 
     # Pairs across slices: ordered by slice, a slice's last row is followed by the first row of
     # the key's next non-empty slice. At most two rows per slice take part.
-    edges = marked.where(F.col("_first") | F.col("_last"))
+    edges = marked.where((F.col("_slice") >= 0) & (F.col("_first") | F.col("_last")))
     by_key = Window.partitionBy("_k").orderBy("_slice", *order)
     across = edges.select(
         "_last",

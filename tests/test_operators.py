@@ -32,11 +32,12 @@ def _rows(seed: int, n: int = 300):
     return out
 
 
+@pytest.mark.parametrize("hot_rows", [0, 60, 1_000_000])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_running_count_matches_brute_force(spark, seed):
+def test_running_count_matches_brute_force(spark, seed, hot_rows):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = running_count(df, "deviceid", "rowtime", "n", slice_width="2 seconds")
+    got = running_count(df, "deviceid", "rowtime", "n", slice_width="2 seconds", hot_rows=hot_rows)
     want = [(r[0], sum(1 for o in rows if o[2] == r[2] and o[3] <= r[3])) for r in rows]
     assert bag(spark_rows(got.select("actionid", "n"))) == bag(want)
 
@@ -51,13 +52,15 @@ def _pairs_brute(rows):
     return out
 
 
+@pytest.mark.parametrize("hot_rows", [0, 60, 1_000_000])
 @pytest.mark.parametrize("seed", [4, 5, 6])
-def test_pattern_matches_brute_force(spark, seed):
+def test_pattern_matches_brute_force(spark, seed, hot_rows):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, SCHEMA)
     got = consecutive_pairs(
         df, "userid", ["rowtime", "actionid", "deviceid"], F.col("deviceid") == 1, F.col("deviceid") == 2,
         {"aid": ("A", "deviceid"), "bid": ("B", "deviceid")}, "rowtime", slice_width="1 second",
+        hot_rows=hot_rows,
     )
     assert bag(spark_rows(got)) == bag(_pairs_brute(rows))
 
@@ -202,7 +205,9 @@ def test_batch_changelog_folds_to_counts(spark):
 
     rows = _rows(11)
     df = spark.createDataFrame(rows, SCHEMA)
-    log = changelog_of_counts(df, "userid", ["received_at", "actionid", "rowtime"], "n", slice_width="2 seconds")
+    log = changelog_of_counts(
+        df, "userid", ["received_at", "actionid", "rowtime"], "n", slice_width="2 seconds", hot_rows=0
+    )
     got = spark_rows(log.select("op", "version", "userid", "n"))
     last = {}
     for op, version, user, n in got:
