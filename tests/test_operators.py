@@ -247,3 +247,22 @@ def test_arrival_watermark_with_many_slice_groups(spark, monkeypatch):
     got = with_arrival_watermark(df, "rowtime", ["received_at", "actionid"], arrival_slice_by_time("received_at", "1 second"))
     want = [(r[0], r[3], w) for r, w in _watermarks(rows)]
     assert bag(spark_rows(got.select("actionid", "rowtime", "watermark"))) == bag(want)
+
+
+def test_spread_only_touches_under_partitioned_input(spark):
+    from plantflow.sources.tables import spread
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_out.count() == 1000
+
+
+def test_streaming_start_restores_the_session_setting(spark, sf_small):
+    from plantflow.plans import stream_queries as s
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    s.stream_projection(spark, sf_small)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
