@@ -51,7 +51,7 @@ class Ranks:
         """Whether merging leaves the two tokens side by side (before: -1 at the start)."""
         pair = before, token
         if pair not in self._side_by_side:
-            if len(self._side_by_side) >= REMEMBERED_PIECES:
+            if len(self._side_by_side) >= REMEMBERED_PIECES // 4:
                 self._side_by_side.clear()
             both = [token] if before < 0 else [before, token]
             self._side_by_side[pair] = self.merge(b"".join(map(self.tokens.__getitem__, both))) == both
@@ -113,6 +113,9 @@ class Codec(dict):
         self.ranks, self._split = Ranks(path), regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
+        # A match also ends where a punctuation mark follows a letter.
+        if piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
+            return self[piece[:-1]] + self[piece[-1]]
         found: list[int] = []
         for match in self._split.findall(piece):
             raw = match.encode()

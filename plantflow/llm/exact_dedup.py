@@ -1,7 +1,7 @@
 """Exact duplicates by content-defined chunk recipes, in DataFrame operations only.
 
-A text is cut where its own content says so: at the first sentence end or line break after
-2,048 characters. Each distinct chunk gets a short identifier, verified against the chunks'
+A text is cut where its own characters say so, which makes equal stretches of different texts
+fall into equal chunks soon after they begin. Each distinct chunk gets a short identifier, verified against the chunks'
 SHA-256 digests, and a document becomes the ordered list of its chunks' identifiers. Texts are
 equal when their lists are. Only digests and identifiers are shuffled, never the texts.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from plantflow.plans.storage import job_dir, write_table
 
-#: Successive matches cover the text; a stretch without a sentence end is cut at 16,384.
-CHUNK = r"(?s).{2047,16383}?[.!?\n]|.{1,16384}"
+#: Successive matches cover the text: a cut needs 512 characters and a sentence end after a
+#: vowel and a letter up to m, which few have; a stretch without one is cut at 16,384.
+CHUNK = r"(?s).{509,16381}?[aeiou][a-m][.!?\n]|.{1,16384}"
 
 
 def text_digest(text: Column) -> Column:

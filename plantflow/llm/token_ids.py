@@ -20,7 +20,7 @@ _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 #: Distinct pieces a task remembers (about 200 bytes each), and characters it splits at a time.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_500_000
 _BLOCK_CHARS = 1 << 20
 
 
@@ -42,6 +42,9 @@ class _PieceIds(dict):
         self._tokenizer = tokenizer
 
     def __missing__(self, piece: str) -> bytes:
+        # A match also ends where a punctuation mark follows a letter.
+        if piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
+            return self[piece[:-1]] + self[piece[-1]]
         ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
