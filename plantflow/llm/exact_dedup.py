@@ -61,6 +61,9 @@ def recipes(found: DataFrame) -> DataFrame:
         .groupBy("short")
         .agg(F.sort_array(F.collect_set("digest")).alias("digests"))
     )
+    # As a table of its own it is broadcast when small, and never shares a task with a chunk
+    # that very many documents have.
+    clashes = write_table(clashes, job_dir(found.sparkSession, "clashes"))
     verified = found.join(clashes, "short", "left").select(
         "doc_id",
         "text_sha256",
@@ -88,6 +91,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = write_table(chunks(docs, id_col, text_col), job_dir(spark, "chunks"))
     lists = write_table(recipes(found), job_dir(spark, "recipes"))
     groups = lists.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # As a table of its own, so that Spark can split the join of a text with very many copies.
+    groups = write_table(groups, job_dir(spark, "groups"))
     return lists.join(groups, "recipe").select(
         "doc_id",
         "keep_id",
