@@ -96,7 +96,9 @@ def near_duplicates(
         F.col(id_col).cast("bigint").alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")
     )
     prints = write_table(prints, job_dir(spark, "simhash"))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    classes = write_table(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), job_dir(spark, "simhash-classes")
+    )
     known = classes.where("first_id IS NOT NULL")
     pairs = close_fingerprints(known.select("fingerprint"), max_bits)
     links = pairs.join(known.toDF("a", "first_a"), "a").join(known.toDF("b", "first_b"), "b")
@@ -104,6 +106,8 @@ def near_duplicates(
     classes = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
+    # As a table of its own, so that Spark can split the join of a fingerprint with very many copies.
+    classes = write_table(classes, job_dir(spark, "simhash-components"))
     return prints.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
