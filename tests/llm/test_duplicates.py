@@ -133,12 +133,14 @@ def test_repeated_passages_are_found_and_cut(spark):
 def test_compact_windows_are_the_smallest_hash_of_every_passage():
     import numpy as np
 
-    hashes = np.array([random.Random(i).getrandbits(64) for i in range(80)], "u8")
-    windows = list(passages.compact_windows(hashes, 10))
-    for first in range(80):
-        for last in range(first + 9, 80):
-            holding = [w for w in windows if w[0] <= first <= w[1] <= last <= w[2]]
-            assert len(holding) == 1 and hashes[holding[0][1]] == hashes[first : last + 1].min()
+    hashes = np.array([random.Random(i).getrandbits(64) for i in range(80)] + [7 << 40] * 40, "u8")
+    ends = np.array([30, 33, 80, 120])  # four documents, the last one a repeated word
+    windows = list(zip(*passages.compact_windows(hashes, ends, 10)))
+    for begin, end in zip([0, *ends], ends):
+        for first in range(begin, end):
+            for last in range(first + 9, end):
+                holding = [w for w in windows if w[0] <= first <= w[1] <= last <= w[2]]
+                assert len(holding) == 1 and hashes[holding[0][1]] == hashes[first : last + 1].min()
 
 
 def test_empty_tables(no_docs):
