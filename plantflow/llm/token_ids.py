@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 #: Unicode white space, as split patterns mean it by ``\s`` (Python's ``\s`` has more).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -34,18 +33,29 @@ def pieces(text: str) -> Iterator[list[str]]:
         start = end
 
 
+#: Byte-level vocabularies write a byte as one character: printable Latin-1 characters stand for
+#: themselves, the other bytes for the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = dict(zip(sorted({*range(256)} - _PRINTABLE), range(256, 512)))
+
+
 class _PieceIds(dict):
     """Piece -> its ids as little-endian unsigned 32-bit integers; encodes what it lacks."""
 
     def __init__(self, tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
         # A match also ends where a punctuation mark follows a letter.
         if piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
             return self[piece[:-1]] + self[piece[-1]]
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():  # one match: no need to split
+            tokens = self._model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+            found = [token.id for token in tokens]
+        else:
+            found = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= 64:
@@ -54,7 +64,7 @@ class _PieceIds(dict):
 
 
 class Encoder:
-    """Encodes texts to ids with the vocabulary file at ``path``, without special tokens."""
+    """Encodes texts to ids with a byte-level BPE vocabulary file, without special tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
