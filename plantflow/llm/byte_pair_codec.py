@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,39 +34,80 @@ class Ranks:
             self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self._ends = {token[i:] for token in self.ids for i in range(len(token))}
-        self._side_by_side: dict[tuple[int, int], bool] = {}
+        self._within = {t[i:j] for t in self.ids for i in range(len(t)) for j in range(i + 1, len(t) + 1)}
+        self._halves: dict[int, tuple[int, ...] | None] = {}
+        self._side_by_side = _SideBySide(self)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Encode by repeatedly merging the adjacent pair of lowest rank, the leftmost first."""
+    def _merged(self, piece: bytes, parts_left: int) -> list[bytes]:
+        """Merge the adjacent pair of lowest rank, the leftmost first, down to ``parts_left``."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > parts_left:
             found = [(self.ids.get(a + b, len(self.ids)), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
             rank, i = min(found)
             if rank == len(self.ids):
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ids[p] for p in parts]
-
-    def _stay(self, before: int, token: int) -> bool:
-        """Whether merging leaves the two tokens side by side (before: -1 at the start)."""
-        pair = before, token
-        if pair not in self._side_by_side:
-            if len(self._side_by_side) >= REMEMBERED_PIECES // 4:
-                self._side_by_side.clear()
-            both = [token] if before < 0 else [before, token]
-            self._side_by_side[pair] = self.merge(b"".join(map(self.tokens.__getitem__, both))) == both
-        return self._side_by_side[pair]
-
-    def last_token(self, piece: bytes, end: int, last: array) -> int:
-        """The last token of ``piece[:end]``, given those of all shorter prefixes."""
-        start = end - 1
-        while start >= 0 and (token := piece[start:end]) in self._ends:
-            rank = self.ids.get(token)
-            if rank is not None and self._stay(last[start - 1] if start else -1, rank):
-                return rank
-            start -= 1
-        raise ValueError(f"no token can end {piece[max(0, end - self.longest):end]!r}")
+        return parts
+
+    def merge(self, piece: bytes) -> list[int]:
+        """Encode a piece by merging as long as any pair can be."""
+        return [self.ids[p] for p in self._merged(piece, 1)]
+
+    def _made_of(self, token: int) -> tuple[int, ...] | None:
+        """The two tokens whose merge makes ``token``; none for a byte, null if merging never does."""
+        if token not in self._halves:
+            parts = self._merged(self.tokens[token], 2)
+            halves = tuple(self.ids[p] for p in parts) if len(parts) == 2 else ()
+            self._halves[token] = None if len(parts) > 2 else halves
+        return self._halves[token]
+
+    def stay(self, left: int, right: int) -> bool:
+        """Whether merging leaves the two tokens side by side: their merges are undone from the
+        last one back, and no pair across the border may be due before the merge undone."""
+        due = len(self.ids)
+        if self._made_of(right) is None:
+            return False
+        while True:
+            across = self.ids.get(self.tokens[left] + self.tokens[right])
+            if across is not None and across < due:
+                return False
+            if (halves := self._made_of(left)) and (left > right or not self._made_of(right)):
+                due, left = left, halves[1]
+            elif halves := self._made_of(right):
+                due, right = right + 1, halves[0]
+            else:
+                return True
+
+    def last_tokens(self, piece: bytes, last: array) -> Iterator[int]:
+        """Append the last token of each further prefix of ``piece`` to those in ``last``."""
+        ids, within, side_by_side = self.ids, self._within, self._side_by_side
+        low = max(0, len(last) - self.longest)
+        for end in range(len(last) + 1, len(piece) + 1):
+            while piece[low:end] not in within:  # no token that ends here starts before low
+                low += 1
+            for start in range(low, end):  # the longest token mostly is the one
+                token = ids.get(piece[start:end])
+                if token is not None and side_by_side[last[start - 1] if start else None, token]:
+                    break
+            else:
+                raise ValueError(f"no token can end {piece[low:end]!r}")
+            last.append(token)
+            yield token
+
+
+class _SideBySide(dict):
+    """Pair of tokens -> whether the second can follow the first (null: can begin a piece)."""
+
+    def __init__(self, ranks: Ranks):
+        super().__init__()
+        self._ranks = ranks
+
+    def __missing__(self, pair: tuple[int | None, int]) -> bool:
+        left, right = pair
+        if len(self) >= REMEMBERED_PIECES // 4:
+            self.clear()
+        self[pair] = found = self._ranks._made_of(right) is not None if left is None else self._ranks.stay(left, right)
+        return found
 
 
 class PrefixTokens:
@@ -87,15 +129,14 @@ class PrefixTokens:
         after = self.last[end:]
         self.piece = self.piece[:start] + new + self.piece[end:]
         del self.last[start:]
-        same = 0
-        for at in range(start, len(self.piece)):
-            self.last.append(self.ranks.last_token(self.piece, at + 1, self.last))
-            kept = at - start - len(new)
+        same, kept = 0, -len(new)
+        for token in self.ranks.last_tokens(self.piece, self.last):
             if kept >= 0:
-                same = same + 1 if self.last[at] == after[kept] else 0
+                same = same + 1 if token == after[kept] else 0
                 if same >= self.ranks.longest:
                     self.last.extend(after[kept + 1 :])
                     break
+            kept += 1
 
     def ids(self) -> list[int]:
         found, end = [], len(self.piece)
