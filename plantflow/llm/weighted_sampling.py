@@ -22,7 +22,8 @@ from plantflow.llm.token_ids import pieces
 
 SAMPLES = 64
 #: Terms whose draws a task remembers, at 1 KB each.
-REMEMBERED_TERMS = 60_000
+REMEMBERED_TERMS = 150_000
+_UNIFORM = np.uint64((1 << 21) - 1)
 _DIGITS = 4  # hexadecimal digits of a sample
 
 
@@ -36,10 +37,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def draws(terms: np.ndarray, samples: int) -> np.ndarray:
     """For each term hash: r, ln c and beta per sample, where r and c are gamma(2, 1) and beta
     is uniform, as an array of shape (terms, 3, samples)."""
-    steps = np.arange(1, 5 * samples + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
-    uniform = ((_mix(terms[:, None] + steps) >> np.uint64(40)).astype("f4") + 0.5) / np.float32(1 << 24)
-    a, b, c, d, beta = uniform.reshape(len(terms), 5, samples).transpose(1, 0, 2)
-    return np.stack([-np.log(a * b), np.log(-np.log(c * d)), beta], axis=1)
+    steps = np.arange(1, 2 * samples + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
+    one, two = _mix(terms[:, None] + steps).reshape(len(terms), 2, samples).transpose(1, 0, 2)
+    # Each 64-bit integer holds up to three uniform numbers of 21 bits.
+    part = lambda bits, at: ((bits >> np.uint64(at) & _UNIFORM).astype("f4") + np.float32(0.5)) / np.float32(1 << 21)
+    r, c = -np.log(part(one, 0) * part(one, 21)), -np.log(part(two, 0) * part(two, 21))
+    return np.stack([r, np.log(c), part(one, 42)], axis=1)
 
 
 class Sampler:
@@ -50,12 +53,15 @@ class Sampler:
         self._rows: dict[str, int] = {}
         self._hashes = np.zeros(REMEMBERED_TERMS, "u8")
         self._draws = np.zeros((REMEMBERED_TERMS, 3, samples), "f4")
+        self._single = np.zeros((REMEMBERED_TERMS, samples), "f4")  # what a term of weight 1 reaches
 
     def _add(self, terms: list[str]) -> None:
         at = len(self._rows)
         hashes = np.array([xxhash.xxh64_intdigest(t) for t in terms], "u8")
         self._hashes[at : at + len(terms)] = hashes
-        self._draws[at : at + len(terms)] = draws(hashes, self.samples)
+        r, log_c, beta = (found := draws(hashes, self.samples)).transpose(1, 0, 2)
+        self._draws[at : at + len(terms)] = found
+        self._single[at : at + len(terms)] = log_c - r * (1 - beta)
         self._rows.update(zip(terms, range(at, at + len(terms))))
 
     def fingerprint(self, text: str | None) -> str:
@@ -80,10 +86,12 @@ class Sampler:
         if new:
             self._add(new)
         rows = np.array([self._rows[t] for t in terms])
-        weight = np.log(np.array([weights[t] for t in terms], "f4"))[:, None]
-        r, log_c, beta = self._draws[rows].transpose(1, 0, 2)
-        level = np.floor(weight / r + beta)
-        reach = log_c - r * (level - beta + 1)
+        weight = np.array([weights[t] for t in terms], "f4")
+        reach, level = self._single[rows], np.zeros((len(rows), self.samples), "f4")
+        if len(more := np.flatnonzero(weight > 1)):  # at weight 1 the level is always 0
+            r, log_c, beta = self._draws[rows[more]].transpose(1, 0, 2)
+            level[more] = np.floor(np.log(weight[more])[:, None] / r + beta)
+            reach[more] = log_c - r * (level[more] - beta + 1)
         first = reach.argmin(axis=0)
         each = np.arange(self.samples)
         better = reach[first, each] < best
