@@ -10,7 +10,9 @@ import xxhash
 
 from plantflow.llm import exact_dedup, passages, simhash
 from plantflow.llm.components import connected_components
-from tests.llm.conftest import SCHEMA, words
+from tests.llm.corpus_rows import SCHEMA, docs, no_docs, words
+
+__all__ = ["docs", "no_docs"]  # fixtures, which tests ask for by name
 
 
 def components(nodes, links) -> dict:

@@ -8,7 +8,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from plantflow.llm import chat_pairs, language_id, weighted_sampling
-from tests.llm.conftest import ODD_TEXTS, SCHEMA, words
+from tests.llm.corpus_rows import ODD_TEXTS, SCHEMA, docs, no_docs, words
+
+__all__ = ["docs", "no_docs"]  # fixtures, which tests ask for by name
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):

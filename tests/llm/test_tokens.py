@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from plantflow.llm import byte_pair_codec, packing, token_counts, token_store
 from plantflow.llm.token_ids import tokenizer_file
+from tests.llm.corpus_rows import docs, no_docs
+
+__all__ = ["docs", "no_docs"]  # fixtures, which tests ask for by name
 
 VOCABULARY, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
