@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plantflow.functions.time import EVENT_TIME_SHAPE, try_event_time_to_instant
 from plantflow.schemas import RecordLayout
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 _BLANK = r"^\s*$"
 # Valid JSON text whose first non-blank character is an opening brace is an object.
 _OBJECT_START = r"^\s*\{"
@@ -38,6 +38,15 @@ def is_blank(text: str | Column) -> Column:
     return c.rlike(_BLANK)
 
 
+def _one_value(text: Column) -> Column:
+    """True if ``text`` is a single JSON value. The parsers stop at the end of the first one, so
+    the text is put into a list: alone it must be the only element, and before another the
+    first of two."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
 def _kind_of(value: Column) -> Column:
     """JSON type name of a VARIANT value (``BIGINT``, ``STRING``, ``VOID`` for JSON null,
     ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN``, ``OBJECT<..>``, ``ARRAY<..>``); SQL null when absent."""
@@ -68,6 +77,7 @@ def decode_json(
     staged = [
         *keep,
         F.try_parse_json(text).alias("_doc"),
+        _one_value(text).alias("_single"),
         text.rlike(_OBJECT_START).alias("_object"),
         (pre_reason if pre_reason is not None else F.lit(None).cast("string")).alias("_pre"),
     ]
@@ -81,7 +91,7 @@ def decode_json(
         base.append("_unknown")
     values = parsed.select(
         *base,
-        F.col("_doc").isNull().alias("_malformed"),
+        (F.col("_doc").isNull() | ~F.col("_single")).alias("_malformed"),
         *[F.variant_get(F.col("_doc"), f"$.{name}", "variant").alias(f"_v_{name}") for name in layout.names],
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # explicit zone appended before parsing.
 _EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS] z"
 # Shape an event-time text must have before it is parsed.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -50,7 +50,10 @@ def to_micros(ts: str | Column, zoneless: bool = False) -> Column:
     """Microseconds since the epoch; zone-less timestamps count from wall-clock 1970-01-01."""
     c = _col(ts)
     if zoneless:
-        return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), c)
+        # Read field by field: a difference of timestamps would go through the session's zone.
+        hours = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(c)
+        seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+        return (hours * 60 + F.minute(c)) * 60_000_000 + seconds
     return F.unix_micros(c)
 
 

@@ -32,8 +32,6 @@ from plantflow.functions.time import duration_micros, to_micros
 DEFAULT_SLICE = "1 minute"
 # A key with more rows than this is split into time slices; one task orders any other key.
 DEFAULT_HOT_ROWS = 1_000_000
-# Below this threshold the hot keys are not broadcast, as their number is no longer small.
-_BROADCAST_MIN_HOT_ROWS = 10_000
 
 
 def _slice_index(time_col: str, slice_width: str) -> Column:
@@ -45,9 +43,7 @@ def _sliced(rows: DataFrame, time_col: str, slice_width: str, hot_rows: int) ->
     rows, and -1 for all other rows, whose key then stays whole.
 
     The per-key counts are partially aggregated before their shuffle. There are at most
-    ``rows / hot_rows`` hot keys (half a million for a trillion rows at the default), so the
-    hot-key table is broadcast and the rows are not shuffled for this join; with a very low
-    threshold Spark chooses the join itself.
+    ``rows / hot_rows`` hot keys; Spark broadcasts them where their measured size allows it.
     """
     hot = (
         rows.groupBy("_k")
@@ -55,8 +51,6 @@ def _sliced(rows: DataFrame, time_col: str, slice_width: str, hot_rows: int) ->
         .where(F.col("_n") > hot_rows)
         .select(F.col("_k").alias("_hk"))
     )
-    if hot_rows >= _BROADCAST_MIN_HOT_ROWS:
-        hot = F.broadcast(hot)
     tagged = rows.join(hot, F.col("_k") == F.col("_hk"), "left")
     slice_of = F.when(F.col("_hk").isNotNull(), _slice_index(time_col, slice_width))
     return tagged.withColumn("_slice", F.coalesce(slice_of, F.lit(-1).cast("bigint"))).drop("_hk")

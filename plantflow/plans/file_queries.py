@@ -20,8 +20,8 @@ from plantflow.plans import catalog
 from plantflow.plans import table_queries as tq
 from plantflow.plans.json_rules_sql import accepted_json_sql
 from plantflow.plans.storage import job_dir, write_table
-from plantflow.schemas import ACTION, STATUS, RecordLayout
-from plantflow.sources.json_lines import accepted_lines, decode_lines, rejected_lines, strict_load
+from plantflow.schemas import ACTION, STATUS, USER, RecordLayout
+from plantflow.sources.json_lines import accepted_lines, decode_lines, rejected_lines, strict_load, user_rows
 from plantflow.sources.tables import action_view, read_table, spread
 
 
@@ -53,6 +53,13 @@ def status_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def user_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed user table loaded from landed user lines (quarantine written beside it)."""
+    out = job_dir(spark, "user_file_ingest")
+    accepted, _ = ingest_to_tables(read_table(spark, data_dir, "user_lines"), USER, out)
+    return write_table(user_rows(accepted), os.path.join(out, "users"))
+
+
 def action_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected action lines with the reason for each."""
     _, quarantine = _ingest(spark, data_dir, "action_lines", ACTION, "action_file_ingest")
@@ -62,13 +69,13 @@ def action_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_action_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing action load: any invalid non-blank line fails the job, naming its path
     and line number, and no rows are committed."""
-    lines = read_table(spark, data_dir, "action_lines")
+    lines = read_table(spark, data_dir, "clean_action_lines")
     return write_table(strict_load(spread(lines), ACTION), os.path.join(job_dir(spark, "strict_action_load"), "table"))
 
 
 def strict_status_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing status load, as :func:`strict_action_file_load`."""
-    lines = read_table(spark, data_dir, "status_lines")
+    lines = read_table(spark, data_dir, "clean_status_lines")
     return write_table(strict_load(spread(lines), STATUS), os.path.join(job_dir(spark, "strict_status_load"), "table"))
 
 
@@ -126,6 +133,14 @@ file_pattern_recognition = _file_query("patternRecognition", "Device 1 then 2 pe
 ACCEPTED_ACTION_LINES_SQL = accepted_json_sql("action_lines", "line", ["path", "line_no"], ACTION, True, False)
 ACCEPTED_STATUS_LINES_SQL = accepted_json_sql("status_lines", "line", ["path", "line_no"], STATUS, True, False)
 
+_CLEAN_ACTIONS = accepted_json_sql("clean_action_lines", "line", ["path", "line_no"], ACTION, True, False)
+_CLEAN_STATUS = accepted_json_sql("clean_status_lines", "line", ["path", "line_no"], STATUS, True, False)
+STRICT_ACTION_FILE_LOAD_SQL = f"SELECT actionid, userid, deviceid, event_name, event_time, rt AS rowtime FROM {_CLEAN_ACTIONS}"
+STRICT_STATUS_FILE_LOAD_SQL = f"SELECT deviceid, name, status, event_time, rt AS rowtime FROM {_CLEAN_STATUS}"
+
+_ACCEPTED_USER_LINES = accepted_json_sql("user_lines", "line", ["path", "line_no"], USER, True, False)
+USER_FILE_INGEST_SQL = f'SELECT path, line_no, nameid, name, rt AS "timeValue" FROM {_ACCEPTED_USER_LINES}'
+
 ACTION_FILE_INGEST_SQL = f"""
 SELECT path, line_no, actionid, userid, deviceid, event_name, event_time, rt AS rowtime
 FROM {ACCEPTED_ACTION_LINES_SQL}

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from plantflow.plans.stream_queries import Job
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC, RecordLayout
 from plantflow.sources.json_lines import decode_lines, number_lines
-from plantflow.sources.tables import table_path
+from plantflow.sources.tables import spread, table_path
 from plantflow.sources.topic_log import decode_messages, select_topic
 from plantflow.streaming import jobs
 from plantflow.streaming.sources import parquet_stream
@@ -57,7 +57,7 @@ def lines_ingest_stream(lines: DataFrame, layout: RecordLayout, job: Job) -> job
     lines of text files from :func:`plantflow.sources.read_json_lines`; return its outputs."""
     split = jobs.SplitToTables(
         job.tables,
-        lambda batch: decode_lines(number_lines(batch), layout),
+        lambda batch: decode_lines(spread(number_lines(batch)), layout),
         ["path", "line_no", *layout.names, "rowtime"],
         ["path", "line_no", "line", "reason"],
     )
@@ -83,11 +83,12 @@ def topic_ingest_stream(log: DataFrame, layout: RecordLayout, topic: str, job: J
     """Run the decoding of one topic of a message-log stream; return its outputs."""
     split = jobs.SplitToTables(
         job.tables,
-        lambda batch: decode_messages(select_topic(batch, topic), layout, ["msg_id"]),
+        lambda batch: decode_messages(spread(batch), layout, ["msg_id"]),
         ["msg_id", *layout.names, "rowtime"],
         ["msg_id", "reason"],
     )
-    jobs.foreach_batch(log, split, job.checkpoint)
+    # Outside the micro-batch, the topic and the columns reach the scan.
+    jobs.foreach_batch(select_topic(log, topic).select("msg_id", "payload"), split, job.checkpoint)
     return split
 
 

@@ -25,7 +25,7 @@ from plantflow.operators.windows import WindowKind
 from plantflow.plans import catalog
 from plantflow.plans.stream_queries import GROUP_SCHEMA, HAVING_SCHEMA, Job
 from plantflow.schemas import ACTION, ACTION_TOPIC, STATUS, STATUS_TOPIC, RecordLayout
-from plantflow.sources.tables import action_view, table_path
+from plantflow.sources.tables import action_view, spread, table_path
 from plantflow.sources.topic_log import decode_messages, select_topic
 from plantflow.streaming import joins as stream_joins
 from plantflow.streaming import jobs
@@ -83,13 +83,13 @@ def quarantine_stream(log: DataFrame, topics: list[tuple[RecordLayout, str]], jo
 
 
 class _Decoded:
-    """Decodes the action topic of each micro-batch, quarantines rejects, then hands the
+    """Decodes each micro-batch of action messages, quarantines rejects, then hands the
     accepted rows to ``inner``."""
 
     def __init__(self, tables: BatchTables, inner: Callable[[DataFrame, int], None]):
         self.split = jobs.SplitToTables(
             tables,
-            _decoder(ACTION, ACTION_TOPIC),
+            lambda messages: decode_messages(spread(messages), ACTION, ["msg_id"]),
             ["msg_id", *ACTION.names, "rowtime"],
             ["msg_id", "reason"],
             then=inner,
@@ -111,7 +111,9 @@ class _PerBatch:
 
 
 def _run(log: DataFrame, job: Job, inner) -> None:
-    jobs.foreach_batch(log, _Decoded(job.tables, inner), job.checkpoint)
+    # Outside the micro-batch, the topic and the columns reach the scan.
+    messages = select_topic(log, ACTION_TOPIC).select("msg_id", "payload")
+    jobs.foreach_batch(messages, _Decoded(job.tables, inner), job.checkpoint)
 
 
 def append_query_stream(spark: SparkSession, log: DataFrame, job: Job, fn, schema: T.StructType) -> DataFrame:

@@ -7,16 +7,21 @@ each run takes a fresh sub-folder, so runs never overwrite each other and nothin
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; jobs refuse to run without one."""
+    """The session's shared checkpoint folder. A session that runs on one machine gets a new
+    temporary one if it has none; on a cluster, jobs refuse to run without one."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return root

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantflow.operators.lateness import arrival_slice_by_time, late_rows
+from plantflow.functions.time import from_micros, to_micros
+from plantflow.operators.lateness import arrival_slice_by_offset, arrival_slice_by_time, late_rows
 from plantflow.operators.windows import WindowKind
 from plantflow.plans import catalog
 from plantflow.plans.storage import job_dir
@@ -27,6 +28,7 @@ from plantflow.streaming import jobs
 from plantflow.streaming.sources import parquet_stream
 from plantflow.streaming.state import BatchTables
 from plantflow.streaming.watermarked import (
+    ACTION_ROW,
     ACTION_ROW_SCHEMA,
     ArrivalOrder,
     PatternPairs,
@@ -117,7 +119,7 @@ def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts_stream(spark: SparkSession, actions: DataFrame, kind: WindowKind, job: Job, order: ArrivalOrder = TABLE_ARRIVAL) -> DataFrame:
     handler = WindowCounts(job.tables, order, kind)
-    jobs.foreach_batch(actions, handler, job.checkpoint)
+    jobs.foreach_batch(actions.select("rowtime", *order.columns), handler, job.checkpoint)
     return handler.final()
 
 
@@ -141,7 +143,7 @@ def stream_cumulate_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_aggregation_stream(spark: SparkSession, actions: DataFrame, job: Job, order: ArrivalOrder = TABLE_ARRIVAL) -> DataFrame:
     handler = RunningCount(job.tables, order)
-    jobs.foreach_batch(actions, handler, job.checkpoint)
+    jobs.foreach_batch(actions.select(*dict.fromkeys([*ACTION_ROW, *order.columns])), handler, job.checkpoint)
     return handler.final()
 
 
@@ -152,7 +154,7 @@ def stream_over_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_stream(spark: SparkSession, actions: DataFrame, job: Job, order: ArrivalOrder = TABLE_ARRIVAL) -> DataFrame:
     handler = PatternPairs(job.tables, order)
-    jobs.foreach_batch(actions, handler, job.checkpoint)
+    jobs.foreach_batch(actions.select(*dict.fromkeys([*ACTION_ROW, *order.columns])), handler, job.checkpoint)
     return handler.final()
 
 
@@ -354,60 +356,46 @@ STREAM_PATTERN_RECOGNITION_SQL = pattern_late_sql(_MARKED_SQL)
 
 # -- user records as a stream ----------------------------------------------------------------
 
-USER_WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("window_kind", T.StringType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("number_of_results", T.LongType()),
-    ]
-)
+# Records carry no arrival time: within a micro-batch they arrive in stored order.
+USER_ARRIVAL = ArrivalOrder(("arrival",), lambda: arrival_slice_by_offset("arrival"))
+
+
+class _InStoredOrder:
+    """Numbers the rows of each micro-batch before ``inner`` counts them."""
+
+    def __init__(self, inner: WindowCounts):
+        self.inner = inner
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.inner(batch.withColumn("arrival", F.monotonically_increasing_id()), batch_id)
 
-def user_window_counts_stream(spark: SparkSession, users: DataFrame, job: Job, delay: str = "0 seconds") -> DataFrame:
+
+def user_window_counts_stream(spark: SparkSession, users: DataFrame, job: Job) -> DataFrame:
     """Hopping (ten minutes, five-minute slide) and cumulating (ten minutes in two-minute
-    steps) counts of user records with a known id, as native watermarked streaming
-    aggregations on ``timeValue``.
+    steps) counts of user records with a known id, with a zero-delay watermark on ``timeValue``:
+    a record is left out of the windows that had ended when it arrived.
 
-    ``timeValue`` is a zone-less wall-clock time; it is carried as the UTC instant with the same
-    wall-clock reading, because Spark's watermark needs an instant, and turned back into a
-    zone-less time on output. Windows are emitted once the watermark passes their end.
+    ``timeValue`` is a zone-less wall-clock time; inside the stream it is the UTC instant with
+    the same reading. Windows still open at the end of the input are part of the result.
     """
-    from plantflow.functions.time import duration_micros, from_micros, to_micros
-
-    size = duration_micros(catalog.WINDOW_SIZE)
-    t = users.select(
-        F.timestamp_micros(to_micros("timeValue", zoneless=True)).alias("ts"), "nameid"
-    ).withWatermark("ts", delay)
-
-    def out(kind: str, start, end) -> list:
-        return [
-            F.lit(kind).alias("window_kind"),
-            from_micros(to_micros(start), zoneless=True).alias("window_start"),
-            from_micros(to_micros(end), zoneless=True).alias("window_end"),
-            F.col("number_of_results"),
-        ]
-
-    hop = (
-        t.groupBy(F.window("ts", catalog.WINDOW_SIZE, catalog.HOP_SLIDE).alias("w"))
-        .agg(F.count("nameid").alias("number_of_results"))
-        .select(*out("hopping", F.col("w.start"), F.col("w.end")))
-    )
-    # A cumulating step ends where a ten-minute window sliding by the step ends; keep the
-    # sliding windows that end inside the row's own period, and start each at that period.
-    period_end = (F.floor(to_micros("ts") / F.lit(size)) + 1) * F.lit(size)
-    slid = t.withColumn("w", F.window("ts", catalog.WINDOW_SIZE, catalog.CUMULATE_STEP)).where(
-        to_micros(F.col("w.end")) <= period_end
-    )
-    cum = slid.groupBy("w").agg(F.count("nameid").alias("number_of_results"))
-    end_micros = to_micros(F.col("w.end"))
-    start = F.timestamp_micros(F.floor((end_micros - F.lit(1)) / F.lit(size)) * F.lit(size))
-    cum = cum.select(*out("cumulating", start, F.col("w.end")))
-    jobs.append_to_table(hop, os.path.join(job.result, "hopping"), os.path.join(job.checkpoint, "hopping"))
-    jobs.append_to_table(cum, os.path.join(job.result, "cumulating"), os.path.join(job.checkpoint, "cumulating"))
-    return spark.read.schema(USER_WINDOW_SCHEMA).parquet(
-        os.path.join(job.result, "hopping"), os.path.join(job.result, "cumulating")
-    )
+    instant = F.timestamp_micros(to_micros("timeValue", zoneless=True))
+    kinds = {
+        "hopping": WindowKind.hopping(catalog.WINDOW_SIZE, catalog.HOP_SLIDE),
+        "cumulating": WindowKind.cumulating(catalog.WINDOW_SIZE, catalog.CUMULATE_STEP),
+    }
+    found = []
+    for name, kind in kinds.items():
+        part = Job(spark, name, root=os.path.join(job.root, name))
+        counts = WindowCounts(part.tables, USER_ARRIVAL, kind, count_col="nameid")
+        jobs.foreach_batch(users.select(instant.alias("rowtime"), "nameid"), _InStoredOrder(counts), part.checkpoint)
+        found.append(
+            counts.final().select(
+                F.lit(name).alias("window_kind"),
+                *[from_micros(to_micros(c), zoneless=True).alias(c) for c in ("window_start", "window_end")],
+                "number_of_results",
+            )
+        )
+    return found[0].unionByName(found[1])
 
 
 def stream_user_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,9 @@ STATUS = RecordLayout(
     ),
 )
 
+# User record: a user's name and the wall-clock time of the record.
+USER = RecordLayout("user", (("nameid", "int"), ("name", "string"), ("timeValue", "time")))
+
 # Column names of the typed tables that queries read.
 ACTION_COLUMNS = ["actionid", "userid", "deviceid", "event_name", "rowtime"]
 STATUS_COLUMNS = ["deviceid", "name", "status", "rowtime"]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.functions.json_fields import decode_json, is_blank
+from plantflow.functions.time import from_micros, to_micros
 from plantflow.schemas import ACTION, STATUS, RecordLayout
 
 QUARANTINE_COLUMNS = ["path", "line_no", "line", "reason"]
@@ -138,6 +139,12 @@ def strict_load(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     return decoded.where(guard.isNull()).select(*layout.names, "rowtime")
 
 
+def user_rows(accepted: DataFrame, key_cols: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """Accepted user lines with ``timeValue`` as the wall-clock time that it states."""
+    wall_clock = from_micros(to_micros("rowtime"), zoneless=True)
+    return accepted.select(*key_cols, "nameid", "name", wall_clock.alias("timeValue"))
+
+
 def strict_action_load(lines: DataFrame) -> DataFrame:
     return strict_load(lines, ACTION)
 
@@ -151,14 +158,13 @@ def read_json_table(
     path: str,
     layout: RecordLayout,
     strict: bool = False,
-    streaming: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Read landed JSON-lines text files under ``path`` into typed rows of ``layout``.
 
     Returns ``(rows, quarantine)``. With ``strict`` the rows fail the job at the first invalid
     line and there is no quarantine; otherwise rejected lines come back with a reason.
     """
-    lines = read_json_lines(spark, path, streaming=streaming)
+    lines = read_json_lines(spark, path)
     if strict:
         return strict_load(lines, layout), None
     return ingest_json_lines(lines, layout)

@@ -92,9 +92,17 @@ COUNT_SCHEMA = T.StructType(
 class WindowCounts(_WatermarkedHandler):
     """Window counts where each row counts only in windows that end after its watermark."""
 
-    def __init__(self, tables: BatchTables, order: ArrivalOrder, kind: WindowKind, time_col: str = "rowtime"):
+    def __init__(
+        self,
+        tables: BatchTables,
+        order: ArrivalOrder,
+        kind: WindowKind,
+        time_col: str = "rowtime",
+        count_col: str | None = None,
+    ):
         super().__init__(tables, order, time_col)
         self.kind = kind
+        self.count_col = count_col
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,7 +115,9 @@ class WindowCounts(_WatermarkedHandler):
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         previous = self._previous_max(batch_id)
         marked = self._mark(batch, previous)
-        counts = window_counts(marked, self.time_col, self.kind, watermark_col="watermark")
+        counts = window_counts(
+            marked, self.time_col, self.kind, count_col=self.count_col, watermark_col="watermark"
+        )
         new_max = self._advance(batch, previous, batch_id)
         carried = self.tables.read("open", batch_id - 1, COUNT_SCHEMA)
         merged = (

@@ -18,6 +18,9 @@ TABLES = [
     "action_lines",
     "status_lines",
     "topic_messages",
+    "clean_action_lines",
+    "clean_status_lines",
+    "user_lines",
 ]
 
 

@@ -12,6 +12,7 @@ from plantflow.plans import file_queries
 from plantflow.schemas import ACTION, STATUS
 from plantflow.sources.json_lines import ingest_json_lines, strict_load
 from plantflow.sources.tables import read_table
+from plantflow.sources.topic_log import decode_payloads
 
 
 def _expected_lines(rows, layout):
@@ -117,3 +118,51 @@ def test_file_queries_match_duckdb(spark, odd_dir, name, fn, sql):
     from conftest import assert_same_bag, duckdb_rows
 
     assert_same_bag(fn(spark, odd_dir), duckdb_rows(odd_dir, sql))
+
+
+def test_only_a_single_complete_object_is_accepted(spark):
+    """Made-up lines and messages with text around or inside an otherwise valid object."""
+    good = '{"deviceid": 4, "name": "a ]} b", "status": "connected", "event_time": "2026-03-04 05:06:07"}'
+    spoilt = [f"{good} junk", good * 2, f"{good} ]", f"{good},0] x", f"{good},{good}", good.replace("4,", '"4\\n",'), good[:-1]]
+    lines = spark.createDataFrame([("p", i, t) for i, t in enumerate([good, f"  {good} ", *spoilt])], "path string, line_no int, line string")
+    accepted, rejected = ingest_json_lines(lines, STATUS)
+    assert sorted(r.line_no for r in accepted.collect()) == [0, 1]
+    assert rejected.count() == len(spoilt)
+    messages = lines.select(F.col("line_no").cast("bigint").alias("msg_id"), F.col("line").cast("binary").alias("payload"))
+    accepted, rejected = decode_payloads(messages, STATUS)
+    assert sorted(r.msg_id for r in accepted.collect()) == [0, 1] and rejected.count() == len(spoilt)
+
+
+def test_streamed_text_files_keep_their_line_numbers(spark, tmp_path):
+    from plantflow.plans.ingest_queries import LINES_QUARANTINE_SCHEMA, lines_ingest_stream
+    from plantflow.plans.stream_queries import Job
+    from plantflow.sources.json_lines import read_json_lines
+
+    (tmp_path / "in").mkdir()
+    for name, n in (("small", 20), ("large", 3000)):
+        (tmp_path / "in" / f"{name}.json").write_text("".join(f"{name} {i}\n" for i in range(1, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = lines_ingest_stream(
+            read_json_lines(spark, str(tmp_path / "in"), streaming=True), STATUS, Job(spark, "numbers", str(tmp_path / "job"))
+        )
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = split.quarantine(LINES_QUARANTINE_SCHEMA).collect()
+    assert len(rows) == 3020 and all(r.line.split()[1] == str(r.line_no) for r in rows)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_wall_clock_times_do_not_depend_on_the_session_zone(spark, zone):
+    from plantflow.functions.time import from_micros, to_micros
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = spark.sql("SELECT explode(sequence(0, 120)) AS m").select(
+            F.expr("timestamp_ntz'2026-03-08 01:30:00.123456' + make_dt_interval(0, 0, m)").alias("t"), "m"
+        )
+        rows = times.select("m", "t", to_micros("t", True).alias("n"), from_micros(to_micros("t", True), True).alias("back")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert all(r.n == 1772933400123456 + r.m * 60_000_000 and r.back == r.t for r in rows)

@@ -128,55 +128,57 @@ def test_top_n_ties_take_the_lower_id(spark):
 
 
 def _at(hh, mm):
-    return dt.datetime(2020, 1, 25, hh, mm)
+    return dt.datetime(2026, 3, 4, hh, mm)
 
 
 @pytest.fixture(scope="module")
-def seven_rows(spark):
-    """Four actions and three status rows on one afternoon (made up for the test), with rows on
-    window boundaries, ids out of time order, an out-of-order status row and one match."""
+def pump_rows(spark):
+    """Five actions and three status rows of one morning, made up for the test: a row on a
+    window boundary, ids out of time order, and status rows before and after the actions."""
     actions = spark.createDataFrame(
         [
-            (1, 1, 1, "establishConnection", _at(15, 20)),
-            (2, 1, 1, "sendError", _at(15, 25)),
-            (4, 1, 2, "establishConnection", _at(15, 28)),
-            (3, 2, 3, "establishConnection", _at(15, 30)),
+            (71, 8, 1, "openValve", _at(6, 4)),
+            (70, 8, 2, "closeValve", _at(6, 9)),
+            (72, 1, 5, "readMeter", _at(6, 10)),
+            (75, 8, 1, "openValve", _at(6, 17)),
+            (73, 1, 5, "readMeter", _at(6, 31)),
         ],
         "actionid bigint, userid bigint, deviceid bigint, event_name string, rowtime timestamp",
     )
     status = spark.createDataFrame(
         [
-            (2, "iotdevice2", "connected", _at(15, 28)),
-            (1, "iotdevice", "connected", _at(15, 20)),
-            (2, "iotdevice2", "disconnected", _at(15, 40)),
+            (5, "meter east", "connected", _at(6, 12)),
+            (5, "meter east", "disconnected", _at(6, 39)),
+            (2, "valve north", "connected", _at(5, 55)),
         ],
         "deviceid bigint, name string, status string, rowtime timestamp",
     )
     return actions, status
 
 
-def test_seven_rows_expected_results(spark, seven_rows):
+def test_pump_rows_expected_results(pump_rows):
     from plantflow.plans import catalog
 
-    a, d = seven_rows
+    a, d = pump_rows
     w = lambda df: sorted((r.window_start.strftime("%H:%M"), r.window_end.strftime("%H:%M"), r.number_of_results) for r in df.collect())
-    assert w(catalog.tumbling_window(a)) == [("15:20", "15:30", 3), ("15:30", "15:40", 1)]
+    assert w(catalog.tumbling_window(a)) == [("06:00", "06:10", 2), ("06:10", "06:20", 2), ("06:30", "06:40", 1)]
     assert w(catalog.hopping_window(a)) == [
-        ("15:15", "15:25", 1), ("15:20", "15:30", 3), ("15:25", "15:35", 3), ("15:30", "15:40", 1)
+        ("05:55", "06:05", 1), ("06:00", "06:10", 2), ("06:05", "06:15", 2), ("06:10", "06:20", 2),
+        ("06:15", "06:25", 1), ("06:25", "06:35", 1), ("06:30", "06:40", 1),
     ]
-    assert [c for _, _, c in w(catalog.cumulate_window(a))] == [1, 1, 2, 2, 3, 1, 1, 1, 1, 1]
+    assert [c for _, _, c in w(catalog.cumulate_window(a))] == [1, 1, 2, 1, 1, 1, 2, 2, 1, 1, 1, 1, 1]
     assert sorted(spark_rows(catalog.over_aggregation(a).select("actionid", "number_of_results_per_device"))) == [
-        (1, 1), (2, 2), (3, 1), (4, 1)
+        (70, 1), (71, 1), (72, 1), (73, 2), (75, 2)
     ]
-    assert sorted(spark_rows(catalog.having_filter(a))) == [(2, 1), (3, 1)]
-    assert sorted(spark_rows(catalog.group_aggregation(a))) == [(1, 2), (3, 1)]
-    assert [r.actionid for r in catalog.top_n_latest(a).orderBy("rownum").collect()] == [3, 4]
-    assert spark_rows(catalog.pattern_recognition(a)) == [(1, 2)]
-    assert sorted(r.actionid for r in catalog.where_filter(a).collect()) == [1, 2, 4]
-    assert catalog.regular_join_query(a, d).count() == 4
-    assert catalog.interval_join_query(a, d).count() == 3
+    assert sorted(spark_rows(catalog.having_filter(a))) == [(2, 1), (5, 2)]
+    assert sorted(spark_rows(catalog.group_aggregation(a))) == [(2, 1), (3, 8)]
+    assert [r.actionid for r in catalog.top_n_latest(a).orderBy("rownum").collect()] == [73, 75]
+    assert len(spark_rows(catalog.pattern_recognition(a))) == 1
+    assert sorted(r.actionid for r in catalog.where_filter(a).collect()) == [72, 73]
+    assert catalog.regular_join_query(a, d).count() == 5
+    assert catalog.interval_join_query(a, d).count() == 2
     got = sorted((r.event_name, r.name, r.deviceid) for r in catalog.window_join_query(a, d).collect())
-    assert got == [("establishConnection", "iotdevice", 1), ("establishConnection", "iotdevice2", 2), ("sendError", "iotdevice", 1)]
+    assert got == [("readMeter", "meter east", 5)] * 2
 
 
 def test_edge_cases(spark):

@@ -8,9 +8,12 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+import datetime as dt
+
 import pytest
 from conftest import assert_same_bag, bag, duckdb_rows, spark_rows
 
+from plantflow.sources.tables import read_table
 from plantflow.operators.windows import WindowKind
 from plantflow.plans import catalog
 from plantflow.plans import stream_queries as s
@@ -215,17 +218,21 @@ def test_a_batch_that_fails_after_writing_is_redone_once(spark, odd_dir, kind):
     assert_same_bag(got, duckdb_rows(odd_dir, sql))
 
 
-def test_user_window_stream_emits_closed_windows_with_full_counts(spark, odd_dir):
-    from plantflow.plans import user_queries as u
-
-    got = s.stream_user_window_counts(spark, odd_dir).collect()
-    hop = {(r[0], r[1]): r[2] for r in spark_rows(u.user_hopping_count(spark, odd_dir))}
-    cum = {(r[0], r[1]): r[2] for r in spark_rows(u.user_cumulate_count(spark, odd_dir))}
-    assert got, "closed windows are emitted"
-    for r in got:
-        table = hop if r.window_kind == "hopping" else cum
-        assert table[(r.window_start, r.window_end)] == r.number_of_results
-    assert {r.window_kind for r in got} == {"hopping", "cumulating"}
+def test_user_window_stream_has_every_window_without_late_records(spark, odd_dir):
+    size, ends = dt.timedelta(minutes=10), {"hopping": 5, "cumulating": 2}
+    want, seen = {}, dt.datetime.min
+    for r in read_table(spark, odd_dir, "user_records").toLocalIterator():
+        period = r.timeValue - dt.timedelta(minutes=r.timeValue.minute % 10, seconds=r.timeValue.second, microseconds=r.timeValue.microsecond)
+        for kind, step in ends.items():
+            for n in range(1, 20 // step + 1):
+                end = period + n * dt.timedelta(minutes=step)
+                start = end - size if kind == "hopping" else period
+                if start <= r.timeValue < end <= start + size and seen < end:
+                    want[kind, start, end] = want.get((kind, start, end), 0) + (r.nameid is not None)
+        seen = max(seen, r.timeValue)
+    got = s.stream_user_window_counts(spark, odd_dir)
+    assert {tuple(r[:3]): r[3] for r in got.collect()} == want
+    assert got.count() == len(want)
 
 
 @pytest.mark.parametrize("kind", ["running", "pattern"])
