@@ -201,7 +201,9 @@ def decode_ids(ids: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
 
     @arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        of = codec(path, pattern).decode
-        return pa.array([None if x is None else of(x) for x in (i.as_py() for i in lists)], pa.binary())
+        of, known = codec(path, pattern).decode, lists.is_valid().to_pylist()
+        ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([of(ids[a:b]) if k else None for k, a, b in zip(known, [0, *ends], ends)], pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
