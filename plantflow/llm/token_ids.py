@@ -19,7 +19,7 @@ _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 #: Distinct pieces a task remembers (about 200 bytes each), and characters it splits at a time.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 800_000
 _BLOCK_CHARS = 1 << 20
 
 
