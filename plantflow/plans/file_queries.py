@@ -94,6 +94,10 @@ def run_file_query(spark: SparkSession, data_dir: str, name: str, strict: bool =
     line fails the job (nothing is written) instead of going to the quarantine.
     """
     out = job_dir(spark, f"file_{name.lower()}")
+    if strict and name.lower() in catalog.JOIN_QUERIES:
+        # A bad status line must fail the job before the action table is written.
+        status_lines = strict_load(spread(read_table(spark, data_dir, "status_lines")), STATUS)
+        status_lines.write.format("noop").mode("overwrite").save()
     actions = _load(spark, data_dir, "action_lines", ACTION, os.path.join(out, "actions"), strict)
     status = None
     if name.lower() in catalog.JOIN_QUERIES:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantflow.operators.ordered import top_n
-from plantflow.streaming.state import BatchTables
+from plantflow.streaming.state import BatchTables, KeyedState
 
 
 @contextmanager
@@ -96,12 +96,12 @@ class UpsertLog:
     Used with ``update`` output mode: each micro-batch holds the new values of the keys it
     changed. They are logged under the batch id, and every ``snapshot_every`` batches the
     current table (per key, the row of the latest batch) is written as ``snapshot`` under the
-    batch id. With the default of 1 the latest snapshot is always the complete current result;
-    for very many keys a larger interval trades that for cheaper batches, and :meth:`current`
-    then merges the last snapshot with the updates after it.
+    batch id. A batch in between writes only the keys it changed, and :meth:`current` merges the
+    last snapshot with the updates after it. With an interval of 1 the latest snapshot is always
+    the complete current result, at the cost of writing all keys in every batch.
     """
 
-    def __init__(self, tables: BatchTables, key: str, schema: T.StructType, snapshot_every: int = 1):
+    def __init__(self, tables: BatchTables, key: str, schema: T.StructType, snapshot_every: int = 20):
         self.tables = tables
         self.key = key
         self.schema = schema
@@ -155,7 +155,8 @@ class CountChangelog:
     previous version of those keys, a key's first count becomes ``+I`` at version 1 and every
     later one a ``-U`` row with the previous count and a ``+U`` row with the new, both at the
     next version. Changes are appended under the batch id; the per-key versions are handed on
-    as state, so a retried batch produces the same rows.
+    as keyed state, of which a batch writes the keys it changed, so a retried batch produces the
+    same rows.
     """
 
     def __init__(self, tables: BatchTables, key: str, key_type: T.DataType, count_name: str):
@@ -169,6 +170,7 @@ class CountChangelog:
                 T.StructField("version", T.LongType()),
             ]
         )
+        self.versions = KeyedState(tables, "versions", key, self.state_schema)
         self.change_schema = T.StructType(
             [
                 T.StructField("op", T.StringType()),
@@ -184,7 +186,8 @@ class CountChangelog:
 
     def _log(self, batch: DataFrame, batch_id: int) -> None:
         k = self.key
-        previous = self.tables.read("versions", batch_id - 1, self.state_schema)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        previous = self.versions.lookup(batch_id, batch)
         new = batch.select(
             F.struct(F.col(k).alias("k")).alias("_k"), k, F.col(self.count_name).alias("_new")
         )
@@ -213,14 +216,10 @@ class CountChangelog:
             )
             self.tables.write(changes, "changes", batch_id)
             touched = joined.select(k, F.col("_new").cast("bigint").alias("total"), version)
-            untouched = previous.join(
-                new.select(F.col("_k").alias("_tk")),
-                F.struct(F.col(k).alias("k")) == F.col("_tk"),
-                "left_anti",
-            )
-            self.tables.write(untouched.unionByName(touched), "versions", batch_id)
+            self.versions.update(batch_id, touched)
         finally:
             joined.unpersist()
+            batch.unpersist()
 
     def changes(self) -> DataFrame:
         return self.tables.read_all("changes", self.change_schema).drop("batch")

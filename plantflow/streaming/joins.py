@@ -2,27 +2,46 @@
 
 The regular and interval joins keep every row of both sides in state, because any old status
 row can still match a future action, and they read both streams without a watermark so that no
-row is ever dropped as late. The window join takes zero-delay watermarks on both sides and
+row is ever dropped as late. A stream's state can't be rebalanced as a batch join's partitions
+can, so each device's actions are spread over ``salts`` state partitions and its status rows are
+copied to each: one busy device never fills a single task. The window join takes zero-delay watermarks on both sides and
 joins on Spark's window struct, which carries the event-time bound: Spark evicts a window's
 rows from state once the watermarks pass its end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.operators.joins import interval_join, regular_join
+from plantflow.operators.joins import JOIN_COLUMNS, interval_join, regular_join
+
+#: Parts that a device's actions are spread over; its status rows are kept once in each. A
+#: checkpoint holds for the number it was begun with.
+SALTS = 8
+
+
+def _salted_join(join: Callable[..., DataFrame], actions: DataFrame, status: DataFrame, salts: int) -> DataFrame:
+    """``join`` on device and salt. Null devices match nothing, so they go before the join."""
+    known = F.col("deviceid").isNotNull()
+    part = F.pmod(F.xxhash64("rowtime", "event_name"), F.lit(salts)).cast("int")
+    copies = F.explode(F.array(*[F.lit(i) for i in range(salts)]))
+    device = F.struct("deviceid", "salt")
+    actions = actions.where(known).withColumn("salt", part).withColumn("device", device)
+    status = status.where(known).withColumn("salt", copies).withColumn("device", device)
+    return join(actions, status, key="device").select("device.deviceid", *JOIN_COLUMNS[1:])
 
 
-def stream_regular_join(actions: DataFrame, status: DataFrame) -> DataFrame:
+def stream_regular_join(actions: DataFrame, status: DataFrame, salts: int = SALTS) -> DataFrame:
     """Every action with every status row of its device, whenever either arrives."""
-    return regular_join(actions, status)
+    return _salted_join(regular_join, actions, status, salts)
 
 
-def stream_interval_join(actions: DataFrame, status: DataFrame) -> DataFrame:
+def stream_interval_join(actions: DataFrame, status: DataFrame, salts: int = SALTS) -> DataFrame:
     """Every action with the status rows of its device at or before it."""
-    return interval_join(actions, status)
+    return _salted_join(interval_join, actions, status, salts)
 
 
 def stream_window_join(

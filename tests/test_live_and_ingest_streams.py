@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import time
@@ -62,12 +63,19 @@ LIVE = [
     ("live_interval_join", live_queries.live_interval_join,
      "SELECT a.deviceid, a.event_name, a.rt, d.name, d.status, d.rt FROM decoded_actions a "
      "JOIN decoded_status d ON a.deviceid = d.deviceid AND a.rt >= d.rt"),
+    # The log is one micro-batch here, and no row is late in the first.
+    ("live_window_join", live_queries.live_window_join,
+     "SELECT a.event_name, d.name, d.deviceid, time_bucket(INTERVAL 10 MINUTE, a.rt), "
+     "time_bucket(INTERVAL 10 MINUTE, a.rt) + INTERVAL 10 MINUTE FROM decoded_actions a JOIN decoded_status d "
+     "ON a.deviceid = d.deviceid AND time_bucket(INTERVAL 10 MINUTE, a.rt) = time_bucket(INTERVAL 10 MINUTE, d.rt)"),
 ]
 
 
 @pytest.mark.parametrize("name,fn,sql", LIVE, ids=[c[0] for c in LIVE])
 def test_live_query_matches(spark, odd_dir, decoded, name, fn, sql):
-    assert_same_bag(fn(spark, odd_dir), _rows(decoded, sql))
+    want = _rows(decoded, sql)
+    assert want
+    assert_same_bag(fn(spark, odd_dir), want)
 
 
 def _land_log(data_dir, parts):
@@ -223,3 +231,16 @@ def test_runner_strict_testing_mode_fails_on_dirty_lines(spark, odd_dir):
 
     with pytest.raises(Exception, match="invalid action line at"):
         runner.run_query(spark, odd_dir, "testing", "projection", strict=True).collect()
+
+
+def test_strict_join_writes_nothing_when_a_status_line_is_invalid(spark, odd_dir, tmp_path):
+    from plantflow.plans import file_queries, storage
+
+    os.symlink(os.path.join(odd_dir, "clean_action_lines.parquet"), tmp_path / "action_lines.parquet")
+    os.symlink(os.path.join(odd_dir, "status_lines.parquet"), tmp_path / "status_lines.parquet")
+    root = storage.checkpoint_root(spark).removeprefix("file:")
+    runs = os.path.join(root, "plantflow", "file_regularjoin", "*")
+    before = glob.glob(runs)
+    with pytest.raises(Exception, match="invalid status line at"):
+        file_queries.run_file_query(spark, str(tmp_path), "regularJoin", strict=True)
+    assert glob.glob(runs) == before

@@ -18,6 +18,7 @@ from plantflow.operators.windows import WindowKind
 from plantflow.plans import catalog
 from plantflow.plans import stream_queries as s
 from plantflow.plans import table_queries as t
+from plantflow.streaming import jobs, joins
 
 SINGLE = [
     ("late_actions", s.late_actions, s.LATE_ACTIONS_SQL),
@@ -111,6 +112,16 @@ def test_changelogs_fold_to_the_batch_result(spark, odd_dir):
     assert all(r[0] == "+I" for r in firsts)
 
 
+def test_having_changelog_has_only_devices_above_one(spark, odd_dir):
+    log = s.changelog_having_filter(spark, odd_dir)
+    last = {}
+    for r in log.collect():
+        if r.op != "-U" and r.version >= last.get(r.deviceid, (0, None))[0]:
+            last[r.deviceid] = (r.version, (r.deviceid, r[log.columns[-1]]))
+    want = duckdb_rows(odd_dir, "SELECT deviceid, count(*) FROM device_actions WHERE deviceid > 1 GROUP BY deviceid")
+    assert want and bag([row for _, row in last.values()]) == bag(want)
+
+
 def test_top_n_changelog_ends_at_the_top_rows(spark, odd_dir):
     landing, files = _land_in_arrival_order(spark, odd_dir, parts=4)
     job = s.Job(spark, "changelog_top_n_many")
@@ -124,16 +135,42 @@ def test_top_n_changelog_ends_at_the_top_rows(spark, odd_dir):
     assert {r.op for r in changes} <= {"+I", "-U", "+U"}
 
 
-def test_window_join_stream_runs(spark, odd_dir):
-    got = s.stream_window_join(spark, odd_dir)
-    assert got.columns == ["event_name", "name", "deviceid", "window_start", "window_end"]
-    want = bag(duckdb_rows(odd_dir, t.WINDOW_JOIN_SQL))
-    assert set(bag(spark_rows(got))) <= set(want)
+def test_window_join_stream_pairs_all_rows_of_one_batch(spark, odd_dir):
+    """No row is late in the first micro-batch, which here takes in everything."""
+    want = duckdb_rows(odd_dir, t.WINDOW_JOIN_SQL)
+    assert want
+    assert_same_bag(s.stream_window_join(spark, odd_dir), want)
 
 
-def test_upsert_snapshots_keep_the_current_rows(spark, odd_dir):
-    from plantflow.streaming import jobs
+@pytest.mark.parametrize("salts", [1, 8])
+def test_joins_of_a_dominant_device_across_a_restart(spark, tmp_path, salts):
+    """Device 7 (made up for the test) has nearly all rows; null devices match nothing."""
+    time_of = lambda i: dt.datetime(2026, 5, 4, 10, i % 60, tzinfo=dt.timezone.utc)
+    actions = [(None if i == 5 else 3 if i == 6 else 7, f"press {i}", time_of(i)) for i in range(40)]
+    status = [(None if i == 1 else 3 if i == 2 else 7, f"name {i}", "on", time_of(7 * i)) for i in range(8)]
+    schemas = {
+        "actions": "deviceid bigint, event_name string, rowtime timestamp",
+        "status": "deviceid bigint, name string, status string, rowtime timestamp",
+    }
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schemas[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def run():
+        a, d = (spark.readStream.schema(schemas[n]).parquet(str(tmp_path / n)) for n in schemas)
+        jobs.append_to_table(joins.stream_interval_join(a, d, salts), str(tmp_path / "out"), str(tmp_path / "progress"))
+        return spark.read.parquet(str(tmp_path / "out"))
+
+    land("actions", actions[:25])
+    land("status", status[:3])
+    run()
+    land("actions", actions[25:])
+    land("status", status[3:])
+    want = [(a[0], a[1], d[1]) for a in actions for d in status if a[0] is not None and a[0] == d[0] and a[2] >= d[3]]
+    assert bag(spark_rows(run().select("deviceid", "event_name", "name"))) == bag(want)
+
 
+def test_upsert_snapshots_keep_the_current_rows(spark, odd_dir):
     landing, _ = _land_in_arrival_order(spark, odd_dir, parts=5)
     job = s.Job(spark, "upsert_snapshots")
     log = jobs.UpsertLog(job.tables, "userid", s.GROUP_SCHEMA, snapshot_every=2)
@@ -145,8 +182,6 @@ def test_upsert_snapshots_keep_the_current_rows(spark, odd_dir):
 
 
 def test_changelog_stream_resumes(spark, odd_dir):
-    from plantflow.streaming import jobs
-
     landing, files = _land_in_arrival_order(spark, odd_dir, parts=4)
     later = _hide(files[2:])
     job = s.Job(spark, "changelog_restart")
