@@ -132,6 +132,32 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert words(13, 90).split(" ")[40] in left[3]
 
 
+def test_phrases_of_a_passage_elsewhere_dont_hide_its_repeat(spark):
+    passage = words(3, 80)
+    parts = passage.split(" ")
+    phrases = [" ".join(parts[i : i + 7]) for i in range(0, 74, 3)]  # every five words of it, one by one
+    texts = {
+        1: "\n".join(f"{phrase} {words(200 + i, 9)}" for i, phrase in enumerate(phrases)),
+        2: f"{words(20, 90)}\n{passage}\n{words(21, 90)}",
+        3: f"{words(22, 90)}\n{passage}\n{words(23, 90)}",
+    }
+    docs = spark.createDataFrame([(i, t, "en", "k") for i, t in texts.items()], SCHEMA)
+    found = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(3, 2)}
+    assert passage in texts[3][found[0].start : found[0].end]
+
+
+def test_repeats_from_several_places_of_one_source():
+    first, second = words(4, 60), words(5, 60)
+    known = passages._WordHashes()
+    phrase = " ".join(first.split(" ")[20:26])
+    source = f"{phrase}\n{words(24, 50)}\n{second}\n{words(25, 400)}\n{first}"
+    for text in (first, f"{first}\n{second}"):
+        spans = passages.repeated_spans(text, source, known)
+        assert all(any(a <= text.index(p) and b >= text.index(p) + len(p) for a, b, _ in spans) for p in (first, second) if p in text)
+        assert spans and all(s >= passages.SIMILARITY for *_, s in spans)
+
+
 def test_compact_windows_are_the_smallest_hash_of_every_passage():
     import numpy as np
 
