@@ -158,6 +158,26 @@ def test_repeats_from_several_places_of_one_source():
         assert spans and all(s >= passages.SIMILARITY for *_, s in spans)
 
 
+def test_passages_with_changed_words_are_found_whole():
+    known = passages._WordHashes()
+    plain = lambda seed, n: [w.strip(",.\n") for w in words(seed, n).split()]
+    tried = 0
+    for n in (50, 53, 60, 95, 100, 120):
+        passage = plain(n, n)
+        for a in range(5, n - 5, 4):
+            for b in {a, *range(a, n - 5, 9)}:
+                changed = [f"new{i}" if i in (a, b) else w for i, w in enumerate(passage)]
+                one, two = ({tuple(t[i : i + 5]) for i in range(n - 4)} for t in (passage, changed))
+                if len(one & two) / len(one | two) < passages.SIMILARITY:
+                    continue
+                tried += 1
+                text = " ".join(plain(30, 40) + changed + plain(31, 40))
+                source = " ".join(plain(32, 70) + passage + plain(33, 20))
+                spans = passages.repeated_spans(text, source, known)
+                assert any(" ".join(changed) in text[start:end] for start, end, _ in spans), (n, a, b)
+    assert tried > 100
+
+
 def test_compact_windows_are_the_smallest_hash_of_every_passage():
     import numpy as np
 
