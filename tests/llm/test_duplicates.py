@@ -147,6 +147,21 @@ def test_phrases_of_a_passage_elsewhere_dont_hide_its_repeat(spark):
     assert passage in texts[3][found[0].start : found[0].end]
 
 
+def test_lines_of_a_passage_elsewhere_dont_hide_its_repeat(spark):
+    texts, passage_of = {}, {}
+    for n in range(60):  # two lines that each stand in another document before the passage does
+        lines = [words(1000 + 2 * n + i, 30).replace("\n", " ") for i in (0, 1)]
+        for i, line in enumerate(lines):
+            texts[10 * n + i] = f"{words(2000 + 2 * n + i, 60)}\n{line}\n{words(3000 + 2 * n + i, 60)}"
+        for i in (2, 3):
+            passage_of[10 * n + i] = "\n".join(lines)
+            texts[10 * n + i] = f"{words(4000 + 2 * n + i, 60)}\n{passage_of[10 * n + i]}\n{words(5000 + 2 * n + i, 60)}"
+    docs = spark.createDataFrame([(i, t, "en", "k") for i, t in texts.items()], SCHEMA)
+    found = {(r.doc_id, r.source_id): texts[r.doc_id][r.start : r.end] for r in passages.repeated_passages(docs).collect()}
+    assert set(found) == {(10 * n + 3, 10 * n + 2) for n in range(60)}
+    assert all(passage_of[i] in span for (i, _), span in found.items())
+
+
 def test_repeats_from_several_places_of_one_source():
     first, second = words(4, 60), words(5, 60)
     known = passages._WordHashes()
@@ -178,6 +193,13 @@ def test_passages_with_changed_words_are_found_whole():
     assert tried > 100
 
 
+def test_one_repeated_word_is_found_in_a_source_that_has_it_twice():
+    text = "same " * 80
+    source = f"{'same ' * 8}{words(33, 60)} {text}"
+    spans = passages.repeated_spans(text, source, passages._WordHashes())
+    assert [(a, b) for a, b, _ in spans] == [(0, len(text.strip()))]
+
+
 def test_compact_windows_are_the_smallest_hash_of_every_passage():
     import numpy as np
 
