@@ -103,8 +103,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def drop_repeated_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of those that repeat both id and text. Only such rows are shuffled."""
+    keys = docs.select(F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("_sha256"))
+    repeated = keys.groupBy("_id", "_sha256").count().where("count > 1").drop("count")
+    repeated = write_table(repeated, job_dir(docs.sparkSession, "repeated-rows"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_digest(F.col(text_col)) == F.col("_sha256"))
+    again = docs.join(repeated, same, "left_semi").withColumn("_text", text_digest(F.col(text_col)))
+    return docs.join(repeated, same, "left_anti").union(again.dropDuplicates([id_col, "_text"]).drop("_text"))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose text another, kept document has."""
+    """One row of each text: that of the kept document, once."""
     dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept")
+    docs = drop_repeated_rows(docs, id_col, text_col)
     same = docs[id_col].eqNullSafe(dropped["doc_id"]) & (text_digest(docs[text_col]) == dropped["text_sha256"])
     return docs.join(dropped, same, "left_anti")

@@ -47,6 +47,12 @@ def test_exact_groups(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(max(g) for g in groups.values())
 
 
+def test_a_row_given_twice_stays_once(spark, docs):
+    once = sorted(r.doc_id for r in exact_dedup.drop_exact_duplicates(docs).collect())
+    twice = exact_dedup.drop_exact_duplicates(docs.union(docs.where("doc_id % 2 = 0")))
+    assert sorted(r.doc_id for r in twice.collect()) == once and twice.columns == docs.columns
+
+
 def test_chunks_that_share_a_short_identifier_are_told_apart(spark):
     rows = [(i, str(i), p, 7 if p else i, bytes([i % 2 if p else i])) for i in range(4) for p in (0, 1)]
     rows = [(i, t, p, 7, bytes([i % 2])) for i, t, p, _, _ in rows]  # made up: all short ids clash
