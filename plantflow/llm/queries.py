@@ -5,12 +5,25 @@ Vocabulary files are looked up in the folder that $TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.llm import byte_pair_codec, exact_dedup, language_id, packing, passages, simhash, token_counts, token_store
+from plantflow.llm import (
+    byte_pair_codec,
+    clustering,
+    exact_dedup,
+    language_id,
+    packing,
+    passages,
+    simhash,
+    token_counts,
+    token_store,
+    warc,
+    whitening,
+)
 from plantflow.llm.token_ids import tokenizer_file
-from plantflow.plans.storage import job_dir
+from plantflow.llm.vectors import is_whole, whole_numbers
+from plantflow.plans.storage import job_dir, write_table
 from plantflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -76,3 +89,56 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that an earlier document has too."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page, give every record a gzip member of its own, and list what is read back."""
+    folder = job_dir(spark, "web-archives")
+    pages = read_table(spark, data_dir, "pages")
+    warc.write_streams(warc.page_records(pages, "page_id", "url", "html", "2026-01-01T00:00:00Z"), f"{folder}/streams")
+    warc.normalise(spark, f"{folder}/streams", f"{folder}/normalised")
+    number = lambda urn: F.nullif(F.regexp_extract(urn, r":(-?\d*)>", 1), F.lit("")).cast("bigint")
+    return warc.read_records(spark, f"{folder}/normalised").select(
+        number("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("bigint").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the first 32 principal axes, in standard deviations from the mean."""
+    rows = read_table(spark, data_dir, "embeddings").where(is_whole(F.col("embedding")))
+    rows = rows.select("vec_id", whole_numbers(F.col("embedding"), shift=1_000_000).alias("x"))
+    found, model, error = whitening.whiten(rows, "vec_id", "x", components=32)
+    n, sums, explained = (model.n, list(model.sums), model.explained()) if model else (0, [], [])
+    # Whole numbers to the end: a sum too large for a bigint is an error, never a wrong number.
+    apart = F.zip_with("x", F.lit(sums).cast("array<bigint>"), lambda x, total: x * n - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, a: total + a * a)
+    found = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with the clusters' inertia and final centroids."""
+    rows = read_table(spark, data_dir, "embeddings").where(is_whole(F.col("embedding")) & (F.size("embedding") == 64))
+    rows = rows.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = clustering.cluster(rows, "vec_id", "vector", order, clusters=16, rounds=3)
+    found = write_table(found, job_dir(spark, "clusters"))
+    # One row per cluster, so the total runs over 16 rows at most.
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    text = F.array_join(F.get(F.lit(centroids.tolist()).cast("array<array<string>>"), "cluster"), ",")
+    return found.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(text, 256).alias("centroid_sha256")
+    )
