@@ -30,6 +30,8 @@ SHARED_BYTES = 1000
 ARCHIVE_BYTES = 32 << 20
 #: Bytes of members or payloads that a task hands on at a time.
 _BLOCK_BYTES = 8 << 20
+#: Bytes that are inflated at a time where a member's length isn't known.
+_PIECE_BYTES = 4096
 _LINE = "\r\n"
 _EMPTY_MEMBER = zlib.compressobj(wbits=31).flush()
 _BLANK = re.compile(rb"[\r\n]*")
@@ -182,24 +184,43 @@ def normalise(spark: SparkSession, source: str, target: str, archive_bytes: int
     return write_table(members.drop("member"), f"{target}/index")
 
 
+def gzip_members(archive: memoryview) -> Iterator[bytes]:
+    """What each member of an archive holds, one after the other; empty ones are passed over."""
+    start = 0
+    while start < len(archive):
+        inflate, parts = zlib.decompressobj(31), []
+        while not inflate.eof:
+            if start >= len(archive):
+                raise ValueError("an archive ends within a member")
+            piece = archive[start : start + _PIECE_BYTES]
+            parts.append(inflate.decompress(piece))
+            start += len(piece)
+        start -= len(inflate.unused_data)
+        if record := b"".join(parts):
+            yield record
+
+
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["record_id", "record_type", "url", "refers_to", "payload_digest", "payload_bytes", "payload"]
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
+    wanted = [b"warc-record-id", b"warc-type", b"warc-target-uri", b"warc-refers-to", b"warc-payload-digest"]
 
     def found(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     for batch in batches:
         for content, places in zip(batch.column("content"), batch.column("places")):
-            archive, rows, size = memoryview(content.as_buffer()), [], 0
-            for place in places.as_py():
-                record = zlib.decompress(archive[place["offset"] : place["offset"] + place["length"]], 31)
-                header, block = record[:-4].split(b"\r\n\r\n", 1)
-                http, payload = block.split(b"\r\n\r\n", 1)
-                warc, kind = fields(header), fields(header).get(b"warc-type")
-                text = [warc.get(name) for name in (b"warc-record-id", b"warc-type", b"warc-target-uri", b"warc-refers-to", b"warc-payload-digest")]
-                text = [None if x is None else x.decode("utf-8", "replace") for x in text]
-                rows.append((*text, int(fields(http)[b"content-length"]), None if kind == b"revisit" else payload))
+            archive, places, rows, size = memoryview(content.as_buffer()), places.as_py(), [], 0
+            if places is None:
+                records = gzip_members(archive)
+            else:
+                records = (zlib.decompress(archive[p["offset"] : p["offset"] + p["length"]], 31) for p in places)
+            for record in records:
+                header, http, payload = record[:-4].split(b"\r\n\r\n", 2)
+                header = fields(header)
+                text = [None if (x := header.get(name)) is None else x.decode("utf-8", "replace") for name in wanted]
+                revisit = header.get(b"warc-type") == b"revisit"
+                rows.append((*text, int(fields(http)[b"content-length"]), None if revisit else payload))
                 size += len(payload)
                 if size >= _BLOCK_BYTES:
                     yield found(rows)
@@ -209,16 +230,20 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, target: str, index: DataFrame | None = None) -> DataFrame:
-    """HTTP records of normalised archives, each inflated on its own: all, or those in ``index``.
+    """HTTP records of normalised archives: all in one go, or those in ``index`` on their own.
 
     Columns: ``record_id``, ``record_type``, ``url``, ``refers_to``, ``payload_digest`` and
     ``payload_bytes`` as the headers give them, and the ``payload``, null for a revisit.
     """
-    index = spark.read.parquet(f"{target}/index") if index is None else index
-    places = index.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    place = "array<struct<offset: bigint, length: bigint>>"
     files = spark.read.format("binaryFile").load(f"{target}/records")
     files = files.select(F.regexp_extract("path", r"archive=(\d+)", 1).cast("bigint").alias("archive"), "content")
-    return files.join(places, "archive").select("content", "places").mapInArrow(
+    if index is None:
+        files = files.withColumn("places", F.lit(None).cast(place))
+    else:
+        places = index.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+        files = files.join(places, "archive")
+    return files.select("content", "places").mapInArrow(
         _payloads,
         "record_id string, record_type string, url string, refers_to string, payload_digest string, "
         "payload_bytes bigint, payload binary",

@@ -104,7 +104,9 @@ def test_a_full_archive_is_followed_by_another(spark, pages):
     rows = warc.normalise(spark, f"{folder}/streams", f"{folder}/new", archive_bytes=4000).collect()
     assert len({r["archive"] for r in rows}) > 5
     assert all(r["offset"] < 4000 for r in rows)
-    assert warc.read_records(spark, f"{folder}/new").count() == len(PAGES)
+    whole = warc.read_records(spark, f"{folder}/new")
+    one_by_one = warc.read_records(spark, f"{folder}/new", spark.read.parquet(f"{folder}/new/index"))
+    assert whole.count() == len(PAGES) and whole.exceptAll(one_by_one).isEmpty()
 
 
 def test_no_pages(spark, tmp_path):
