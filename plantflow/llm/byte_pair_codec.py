@@ -184,7 +184,11 @@ def codec(path: str, pattern: str = SPLIT_PATTERN) -> Codec:
 
 def encode_text(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each whole text, every match of ``pattern`` encoded on its own; null is
-    taken as empty, and an empty text has no ids."""
+    taken as empty, and an empty text has no ids.
+
+    Spark repeats an expression wherever its result is used, unless it is marked as one that may
+    differ each time; so marked, each text is encoded once.
+    """
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -193,7 +197,7 @@ def encode_text(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column
         offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="i4")
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -202,8 +206,8 @@ def decode_ids(ids: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
     @arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         of, known = codec(path, pattern).decode, lists.is_valid().to_pylist()
-        ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array([of(ids[a:b]) if k else None for k, a, b in zip(known, [0, *ends], ends)], pa.binary())
+        return pa.array([of(ids[a:b].tolist()) if k else None for k, a, b in zip(known, [0, *ends], ends)], pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
