@@ -38,6 +38,7 @@ from plantflow.streaming.watermarked import (
     RunningCount,
     WindowCounts,
 )
+from plantflow.streaming.window_pairs import WindowPairs, both_sides
 
 # Messages arrive in log-offset order.
 LOG_ARRIVAL = ArrivalOrder(("msg_id",), lambda: arrival_slice_by_offset("msg_id"))
@@ -250,10 +251,18 @@ def live_interval_join(spark: SparkSession, data_dir: str, job: Job | None = Non
     return _joined(spark, data_dir, "live_interval_join", stream_joins.stream_interval_join, job)
 
 
+def window_join_stream(log: DataFrame, job: Job) -> DataFrame:
+    quarantine_stream(log, [(ACTION, ACTION_TOPIC), (STATUS, STATUS_TOPIC)], job)
+    actions, status = decoded_stream(log, ACTION, ACTION_TOPIC), decoded_stream(log, STATUS, STATUS_TOPIC)
+    handler = WindowPairs(job.tables, LOG_ARRIVAL)
+    jobs.foreach_batch(both_sides(actions, status, {"msg_id": ("msg_id", "msg_id")}), handler, job.checkpoint)
+    return handler.pairs()
+
+
 def live_window_join(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
-    """Actions and status rows of one device in the same ten-minute window, both topics read
-    as streams with zero-delay watermarks."""
-    return _joined(spark, data_dir, "live_window_join", stream_joins.stream_window_join, job)
+    """Actions and status rows of one device in the same ten-minute window, from the two topics.
+    A row is left out if its own topic's zero-delay watermark had reached the end of its window."""
+    return window_join_stream(_log(spark, data_dir), job or Job(spark, "live_window_join"))
 
 
 def run_live_query(spark: SparkSession, data_dir: str, name: str, job: Job | None = None) -> DataFrame:
@@ -307,6 +316,7 @@ def _statements():
         "cumulate_window": sq.cumulate_late_sql(marked),
         "over_aggregation": sq.over_late_sql(marked),
         "pattern_recognition": sq.pattern_late_sql(marked),
+        "window_join": sq.window_join_late_sql(marked, sq.marked_sql(d, "msg_id")),
     }
 
 
@@ -324,4 +334,4 @@ LIVE_HOPPING_WINDOW_SQL = _SQL["hopping_window"]
 LIVE_CUMULATE_WINDOW_SQL = _SQL["cumulate_window"]
 LIVE_OVER_AGGREGATION_SQL = _SQL["over_aggregation"]
 LIVE_PATTERN_RECOGNITION_SQL = _SQL["pattern_recognition"]
-
+LIVE_WINDOW_JOIN_SQL = _SQL["window_join"]

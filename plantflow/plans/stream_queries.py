@@ -35,6 +35,7 @@ from plantflow.streaming.watermarked import (
     RunningCount,
     WindowCounts,
 )
+from plantflow.streaming.window_pairs import WindowPairs, both_sides
 
 # Rows of the typed tables arrive in received_at order, ties broken by actionid.
 TABLE_ARRIVAL = ArrivalOrder(("received_at", "actionid"), lambda: arrival_slice_by_time("received_at"))
@@ -106,14 +107,6 @@ def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append(spark, joined, Job(spark, "stream_interval_join"))
 
 
-def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions and status rows of one device in the same ten-minute window, both read as
-    streams with zero-delay watermarks; Spark drops rows behind the watermark and evicts a
-    window's state once both watermarks pass its end."""
-    joined = stream_joins.stream_window_join(_actions(spark, data_dir), _status(spark, data_dir))
-    return _append(spark, joined, Job(spark, "stream_window_join"))
-
-
 # -- exact-watermark event-time operators ----------------------------------------------
 
 
@@ -163,6 +156,22 @@ def stream_pattern_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     return pattern_stream(spark, _actions(spark, data_dir), Job(spark, "stream_pattern_recognition"))
 
 
+def window_join_stream(actions: DataFrame, status: DataFrame, job: Job) -> DataFrame:
+    """Pairs of the two streams; rows of either arrive in ``received_at`` order, those that
+    arrive at one instant by action or device id."""
+    order = {"received_at": ("received_at", "received_at"), "id": ("actionid", "deviceid")}
+    handler = WindowPairs(job.tables, ArrivalOrder(tuple(order), lambda: arrival_slice_by_time("received_at")))
+    jobs.foreach_batch(both_sides(actions, status, order), handler, job.checkpoint)
+    return handler.pairs()
+
+
+def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions and status rows of one device in the same ten-minute window, both read as
+    streams. A row is left out if its own stream's zero-delay watermark had reached the end of
+    its window when it arrived."""
+    return window_join_stream(_actions(spark, data_dir), _status(spark, data_dir), Job(spark, "stream_window_join"))
+
+
 LATE_COLUMNS = ["actionid", "deviceid", "rowtime", "received_at", "watermark", "lateness_ms"]
 
 LATE_ACTIONS_SQL = """
@@ -343,6 +352,16 @@ WHERE deviceid = 1 AND nxt = 2
 """
 
 
+def window_join_late_sql(actions: str, status: str) -> str:
+    """Pairs of ``marked_sql`` rows whose own watermark had not reached their window's end."""
+    in_time = """(SELECT *, time_bucket(INTERVAL 10 MINUTE, rt) AS ws FROM {0}
+      WHERE w IS NULL OR w < time_bucket(INTERVAL 10 MINUTE, rt) + INTERVAL 10 MINUTE)"""
+    return f"""
+SELECT a.event_name, d.name, a.deviceid, a.ws AS window_start, a.ws + INTERVAL 10 MINUTE AS window_end
+FROM {in_time.format(actions)} a JOIN {in_time.format(status)} d ON a.deviceid = d.deviceid AND a.ws = d.ws
+"""
+
+
 # Device actions with their event time, and the watermark each meets in received_at order.
 _ACTIONS_RT = "(SELECT *, strptime(event_time, '%Y-%m-%d %H:%M:%S.%g') AS rt FROM device_actions)"
 _MARKED_SQL = marked_sql(_ACTIONS_RT, "received_at, actionid")
@@ -352,6 +371,9 @@ STREAM_HOPPING_WINDOW_SQL = hopping_late_sql(_MARKED_SQL)
 STREAM_CUMULATE_WINDOW_SQL = cumulate_late_sql(_MARKED_SQL)
 STREAM_OVER_AGGREGATION_SQL = over_late_sql(_MARKED_SQL)
 STREAM_PATTERN_RECOGNITION_SQL = pattern_late_sql(_MARKED_SQL)
+STREAM_WINDOW_JOIN_SQL = window_join_late_sql(
+    _MARKED_SQL, marked_sql(_ACTIONS_RT.replace("device_actions", "device_status"), "received_at, deviceid NULLS FIRST")
+)
 
 
 # -- user records as a stream ----------------------------------------------------------------

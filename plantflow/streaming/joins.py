@@ -4,9 +4,8 @@ The regular and interval joins keep every row of both sides in state, because an
 row can still match a future action, and they read both streams without a watermark so that no
 row is ever dropped as late. A stream's state can't be rebalanced as a batch join's partitions
 can, so each device's actions are spread over ``salts`` state partitions and its status rows are
-copied to each: one busy device never fills a single task. The window join takes zero-delay watermarks on both sides and
-joins on Spark's window struct, which carries the event-time bound: Spark evicts a window's
-rows from state once the watermarks pass its end.
+copied to each: one busy device never fills a single task. The window join is in
+:mod:`plantflow.streaming.window_pairs`.
 """
 
 from __future__ import annotations
@@ -42,23 +41,3 @@ def stream_regular_join(actions: DataFrame, status: DataFrame, salts: int = SALT
 def stream_interval_join(actions: DataFrame, status: DataFrame, salts: int = SALTS) -> DataFrame:
     """Every action with the status rows of its device at or before it."""
     return _salted_join(interval_join, actions, status, salts)
-
-
-def stream_window_join(
-    actions: DataFrame, status: DataFrame, size: str = "10 minutes", delay: str = "0 seconds"
-) -> DataFrame:
-    """Actions and status rows of one device in the same tumbling window, with watermarks."""
-    a = actions.withWatermark("rowtime", delay).select(
-        F.col("deviceid").alias("_ak"), "event_name", F.window("rowtime", size).alias("_aw")
-    )
-    d = status.withWatermark("rowtime", delay).select(
-        F.col("deviceid").alias("_dk"), "name", F.window("rowtime", size).alias("_dw")
-    )
-    joined = a.join(d, (F.col("_ak") == F.col("_dk")) & (F.col("_aw") == F.col("_dw")), "inner")
-    return joined.select(
-        "event_name",
-        "name",
-        F.col("_dk").alias("deviceid"),
-        F.col("_aw.start").alias("window_start"),
-        F.col("_aw.end").alias("window_end"),
-    )

@@ -48,19 +48,20 @@ class ArrivalOrder:
     slice: Callable[[], Column]
 
 
-class _WatermarkedHandler:
-    """Carries the largest event time seen so far from batch to batch."""
+class WatermarkedHandler:
+    """Carries the largest event time seen so far from batch to batch, in the table ``name``."""
 
-    def __init__(self, tables: BatchTables, order: ArrivalOrder, time_col: str = "rowtime"):
+    def __init__(self, tables: BatchTables, order: ArrivalOrder, time_col: str = "rowtime", name: str = "watermark"):
         self.tables = tables
         self.order = order
         self.time_col = time_col
+        self.name = name
 
-    def _previous_max(self, batch_id: int) -> int | None:
-        row = self.tables.read("watermark", batch_id - 1, WATERMARK_SCHEMA).collect()
+    def previous_max(self, batch_id: int) -> int | None:
+        row = self.tables.read(self.name, batch_id - 1, WATERMARK_SCHEMA).collect()
         return row[0][0] if row else None
 
-    def _mark(self, batch: DataFrame, previous: int | None) -> DataFrame:
+    def mark(self, batch: DataFrame, previous: int | None) -> DataFrame:
         initial = None if previous is None else F.timestamp_micros(F.lit(previous))
         return with_arrival_watermark(
             batch, self.time_col, list(self.order.columns), self.order.slice(), initial
@@ -68,14 +69,14 @@ class _WatermarkedHandler:
 
     def _last_batch(self) -> int:
         """Id of the last micro-batch the job ran (-1 before the first)."""
-        last = self.tables.read_all("watermark", WATERMARK_SCHEMA).agg(F.max("batch")).collect()[0][0]
+        last = self.tables.read_all(self.name, WATERMARK_SCHEMA).agg(F.max("batch")).collect()[0][0]
         return -1 if last is None else int(last)
 
-    def _advance(self, batch: DataFrame, previous: int | None, batch_id: int) -> int | None:
+    def advance(self, batch: DataFrame, previous: int | None, batch_id: int) -> int | None:
         seen = batch.agg(F.max(to_micros(self.time_col))).collect()[0][0]
         new = max([v for v in (previous, seen) if v is not None], default=None)
         self.tables.write(
-            self.tables.spark.createDataFrame([(new,)], WATERMARK_SCHEMA), "watermark", batch_id
+            self.tables.spark.createDataFrame([(new,)], WATERMARK_SCHEMA), self.name, batch_id
         )
         return new
 
@@ -89,7 +90,7 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-class WindowCounts(_WatermarkedHandler):
+class WindowCounts(WatermarkedHandler):
     """Window counts where each row counts only in windows that end after its watermark."""
 
     def __init__(
@@ -113,12 +114,12 @@ class WindowCounts(_WatermarkedHandler):
             batch.unpersist()
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self._previous_max(batch_id)
-        marked = self._mark(batch, previous)
+        previous = self.previous_max(batch_id)
+        marked = self.mark(batch, previous)
         counts = window_counts(
             marked, self.time_col, self.kind, count_col=self.count_col, watermark_col="watermark"
         )
-        new_max = self._advance(batch, previous, batch_id)
+        new_max = self.advance(batch, previous, batch_id)
         carried = self.tables.read("open", batch_id - 1, COUNT_SCHEMA)
         merged = (
             carried.unionByName(counts)
@@ -154,7 +155,7 @@ ACTION_ROW_SCHEMA = T.StructType(
 ACTION_ROW = [f.name for f in ACTION_ROW_SCHEMA.fields]
 
 
-class _ReleasingHandler(_WatermarkedHandler):
+class _ReleasingHandler(WatermarkedHandler):
     """Keeps rows that are not late and releases them once the watermark passes their time."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -169,9 +170,9 @@ class _ReleasingHandler(_WatermarkedHandler):
         raise NotImplementedError
 
     def _release(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        previous = self._previous_max(batch_id)
-        kept = self._mark(batch, previous).where(~is_late(self.time_col)).select(*ACTION_ROW)
-        new_max = self._advance(batch, previous, batch_id)
+        previous = self.previous_max(batch_id)
+        kept = self.mark(batch, previous).where(~is_late(self.time_col)).select(*ACTION_ROW)
+        new_max = self.advance(batch, previous, batch_id)
         pool = self.tables.read("pending", batch_id - 1, ACTION_ROW_SCHEMA).unionByName(kept)
         pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
         if new_max is None:

@@ -10,6 +10,7 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_bag, bag, spark_rows
 
 from plantflow.plans import ingest_queries, live_queries
@@ -46,7 +47,6 @@ LIVE = [
     ("live_hopping_window", live_queries.live_hopping_window, s.hopping_late_sql(MARKED)),
     ("live_cumulate_window", live_queries.live_cumulate_window, s.cumulate_late_sql(MARKED)),
     ("live_over_aggregation", live_queries.live_over_aggregation, s.over_late_sql(MARKED)),
-    ("live_pattern_recognition", live_queries.live_pattern_recognition, s.pattern_late_sql(MARKED)),
     ("live_projection", live_queries.live_projection, "SELECT event_name FROM decoded_actions"),
     ("live_where_filter", live_queries.live_where_filter,
      "SELECT actionid, userid, deviceid, event_name, rt FROM decoded_actions WHERE userid = 1"),
@@ -63,11 +63,8 @@ LIVE = [
     ("live_interval_join", live_queries.live_interval_join,
      "SELECT a.deviceid, a.event_name, a.rt, d.name, d.status, d.rt FROM decoded_actions a "
      "JOIN decoded_status d ON a.deviceid = d.deviceid AND a.rt >= d.rt"),
-    # The log is one micro-batch here, and no row is late in the first.
     ("live_window_join", live_queries.live_window_join,
-     "SELECT a.event_name, d.name, d.deviceid, time_bucket(INTERVAL 10 MINUTE, a.rt), "
-     "time_bucket(INTERVAL 10 MINUTE, a.rt) + INTERVAL 10 MINUTE FROM decoded_actions a JOIN decoded_status d "
-     "ON a.deviceid = d.deviceid AND time_bucket(INTERVAL 10 MINUTE, a.rt) = time_bucket(INTERVAL 10 MINUTE, d.rt)"),
+     s.window_join_late_sql(MARKED, s.marked_sql("decoded_status", "msg_id"))),
 ]
 
 
@@ -78,6 +75,18 @@ def test_live_query_matches(spark, odd_dir, decoded, name, fn, sql):
     assert_same_bag(fn(spark, odd_dir), want)
 
 
+def test_live_pattern_finds_a_pair(spark, tmp_path):
+    """Made-up messages: user 5 uses device 1 and then device 2; user 6 in the other order, user 7
+    with another device between, and user 8's second action is late."""
+    steps = [(5, 1), (6, 2), (7, 1), (8, 1), (5, 2), (6, 1), (7, 3), (7, 2)]
+    rows = [(u, d, f"2026-03-02 10:00:{i:02d}.000") for i, (u, d) in enumerate(steps)] + [(8, 2, "2026-03-02 10:00:05.500")]
+    action = '{"actionid": %d, "userid": %d, "deviceid": %d, "event_name": "press", "event_time": "%s"}'
+    log = [(i, ACTION_TOPIC, bytearray((action % (i, *row)).encode())) for i, row in enumerate(rows)]
+    log = spark.createDataFrame(log, "msg_id bigint, topic string, payload binary")
+    log.withColumn("received_at", F.lit("2026-03-02 11:00:00").cast("timestamp")).coalesce(1).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    assert spark_rows(live_queries.live_pattern_recognition(spark, str(tmp_path))) == [(1, 2)]
+
+
 def _land_log(data_dir, parts):
     table = pq.read_table(os.path.join(data_dir, "topic_messages.parquet")).sort_by("msg_id")
     landing = tempfile.mkdtemp(prefix="log-")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 from conftest import assert_same_bag, bag, duckdb_rows, spark_rows
 
 from plantflow.sources.tables import read_table
@@ -18,7 +19,7 @@ from plantflow.operators.windows import WindowKind
 from plantflow.plans import catalog
 from plantflow.plans import stream_queries as s
 from plantflow.plans import table_queries as t
-from plantflow.streaming import jobs, joins
+from plantflow.streaming import jobs, joins, window_pairs
 
 SINGLE = [
     ("late_actions", s.late_actions, s.LATE_ACTIONS_SQL),
@@ -32,6 +33,7 @@ SINGLE = [
     ("stream_projection", s.stream_projection, t.PROJECTION_SQL),
     ("stream_regular_join", s.stream_regular_join, t.REGULAR_JOIN_SQL),
     ("stream_interval_join", s.stream_interval_join, t.INTERVAL_JOIN_SQL),
+    ("stream_window_join", s.stream_window_join, s.STREAM_WINDOW_JOIN_SQL),
     ("stream_group_aggregation", s.stream_group_aggregation, t.GROUP_AGGREGATION_SQL),
     ("stream_having_filter", s.stream_having_filter, t.HAVING_FILTER_SQL),
     ("stream_top_n", s.stream_top_n, t.TOP_N_SQL),
@@ -43,10 +45,11 @@ def test_final_result_matches_duckdb(spark, odd_dir, name, fn, sql):
     assert_same_bag(fn(spark, odd_dir), duckdb_rows(odd_dir, sql))
 
 
-def _land_in_arrival_order(spark, data_dir, parts):
-    """Split device_actions into ``parts`` files by arrival order, for replay as a stream."""
-    table = pq.read_table(os.path.join(data_dir, "device_actions.parquet"))
-    table = table.sort_by([("received_at", "ascending"), ("actionid", "ascending")])
+def _land_in_arrival_order(spark, data_dir, parts, name="device_actions", tie="actionid"):
+    """Split a table into ``parts`` files by arrival order, for replay as a stream."""
+    table = pq.read_table(os.path.join(data_dir, f"{name}.parquet"))
+    # Rows that arrive at one instant may not be split: a null id comes first, which Arrow puts last.
+    table = table.sort_by([("received_at", "ascending"), (tie, "ascending")])
     landing = tempfile.mkdtemp(prefix="landing-")
     step = -(-table.num_rows // parts)
     files = []
@@ -135,11 +138,34 @@ def test_top_n_changelog_ends_at_the_top_rows(spark, odd_dir):
     assert {r.op for r in changes} <= {"+I", "-U", "+U"}
 
 
-def test_window_join_stream_pairs_all_rows_of_one_batch(spark, odd_dir):
-    """No row is late in the first micro-batch, which here takes in everything."""
-    want = duckdb_rows(odd_dir, t.WINDOW_JOIN_SQL)
-    assert want
-    assert_same_bag(s.stream_window_join(spark, odd_dir), want)
+def test_window_join_across_batches_and_a_restart(spark, odd_dir):
+    """However the two streams are cut into batches, the same rows are late."""
+    want = duckdb_rows(odd_dir, s.STREAM_WINDOW_JOIN_SQL)
+    assert len(want) < len(duckdb_rows(odd_dir, t.WINDOW_JOIN_SQL))
+    actions, files = _land_in_arrival_order(spark, odd_dir, parts=6)
+    status, more = _land_in_arrival_order(spark, odd_dir, parts=4, name="device_status", tie="deviceid")
+    later = [*_hide(files[3:]), *_hide(more[1:])]
+    job = s.Job(spark, "window_join_restart")
+    run = lambda n: s.window_join_stream(s.action_stream(spark, actions, n), s.status_stream(spark, status, n), job)
+    run(1)
+    _land(later)
+    assert_same_bag(run(1), want)
+    waiting = job.tables.latest("actions_waiting", window_pairs.WAITING_SCHEMA).count()
+    assert 0 < waiting < read_table(spark, odd_dir, "device_actions").count() / 10
+
+
+def test_a_busy_device_in_one_window_is_dealt_over_tasks(spark):
+    """Made-up rows: device 7 has nearly all actions of its window."""
+    start = dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc)
+    row = lambda device, label, i, new: (device, label, start + dt.timedelta(seconds=i), start, start, new)
+    schema = T.StructType([*window_pairs.WAITING_SCHEMA.fields, T.StructField("new", T.BooleanType())])
+    actions = [row(7 if i % 20 else 8, f"press {i}", i, i > 30) for i in range(60)]
+    status = [row(device, f"name {i}", i, i > 2) for device in (7, 8, 9) for i in range(5)]
+    want = [(a[1], d[1], a[0]) for a in actions for d in status if a[0] == d[0] and (a[5] or d[5])]
+    sides = spark.createDataFrame(actions, schema), spark.createDataFrame(status, schema)
+    for hot_rows in (10, 1000):
+        got = window_pairs.pair_rows(*sides, hot_rows).select("event_name", "name", "deviceid")
+        assert bag(spark_rows(got)) == bag(want)
 
 
 @pytest.mark.parametrize("salts", [1, 8])
