@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.llm.columns import unused
 from plantflow.plans.storage import job_dir, write_table
 
 #: Successive matches cover the text: a cut needs 512 characters and a sentence end after a
@@ -105,17 +106,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_repeated_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of those that repeat both id and text. Only such rows are shuffled."""
-    keys = docs.select(F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("_sha256"))
-    repeated = keys.groupBy("_id", "_sha256").count().where("count > 1").drop("count")
-    repeated = write_table(repeated, job_dir(docs.sparkSession, "repeated-rows"))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_digest(F.col(text_col)) == F.col("_sha256"))
-    again = docs.join(repeated, same, "left_semi").withColumn("_text", text_digest(F.col(text_col)))
-    return docs.join(repeated, same, "left_anti").union(again.dropDuplicates([id_col, "_text"]).drop("_text"))
+    key, digest = unused(docs, "key"), unused(docs, "digest")
+    repeated = docs.groupBy(F.col(id_col).alias(key), text_digest(F.col(text_col)).alias(digest)).count()
+    repeated = write_table(repeated.where("count > 1").drop("count"), job_dir(docs.sparkSession, "repeated-rows"))
+    same = F.col(id_col).eqNullSafe(F.col(key)) & (text_digest(F.col(text_col)) == F.col(digest))
+    again = docs.join(repeated, same, "left_semi").withColumn(digest, text_digest(F.col(text_col)))
+    return docs.join(repeated, same, "left_anti").union(again.dropDuplicates([id_col, digest]).drop(digest))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each text: that of the kept document, once."""
+    key, digest = unused(docs, "key"), unused(docs, "digest")
     dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept")
+    dropped = dropped.select(F.col("doc_id").alias(key), F.col("text_sha256").alias(digest))
     docs = drop_repeated_rows(docs, id_col, text_col)
-    same = docs[id_col].eqNullSafe(dropped["doc_id"]) & (text_digest(docs[text_col]) == dropped["text_sha256"])
+    same = F.col(id_col).eqNullSafe(F.col(key)) & (text_digest(F.col(text_col)) == F.col(digest))
     return docs.join(dropped, same, "left_anti")

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import xxhash
 
+import corpus_pipeline
 from plantflow.llm import exact_dedup, passages, simhash
 from plantflow.llm.components import connected_components
 from tests.llm.corpus_rows import SCHEMA, docs, no_docs, words
@@ -223,3 +224,19 @@ def test_empty_tables(no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
     assert passages.cut_repeated_passages(no_docs).count() == 0
+
+
+def test_columns_of_the_input_stay_as_they_are(spark):
+    """Whatever other columns are called, every stage returns them unchanged."""
+    names = ["key", "Digest", "cuts", "found", "_id", "_text", "_spans", "count", "source_id"]
+    passage, english, french = words(6, 60), "the cat and the dog are in the house ", "le chat et le chien sont dans la maison "
+    texts = [words(40, 200), words(40, 200), f"{words(41, 90)} {passage}", f"{passage} {words(42, 90)}"]
+    texts = [(t, "xx") for t in texts] + [(english * 3 + str(i), "en") for i in range(20)] + [(french * 3 + str(i), "fr") for i in range(20)]
+    rows = [(i, t, lang, *[f"{name} {i}" for name in names]) for i, (t, lang) in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:1], ["doc_id", "text", "lang", *names])
+    stages = [corpus_pipeline.known_language, corpus_pipeline.without_copies, corpus_pipeline.without_near_copies, corpus_pipeline.without_repeated_passages]
+    for stage in stages:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        kept = kept.collect()
+        assert kept and all(r[name] == f"{name} {r['doc_id']}" for r in kept for name in names)
