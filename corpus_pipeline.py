@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.llm import exact_dedup, language_id, packing, passages, simhash
+from plantflow.llm.columns import unused
 from plantflow.llm.queries import VOCABULARY
 from plantflow.llm.token_ids import tokenizer_file
 from plantflow.plans.storage import job_dir, write_table
@@ -20,8 +21,9 @@ from plantflow.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language the model, trained on the labelled ones, can't tell."""
     model = language_id.train(docs)
-    found = docs.withColumns({"_found": language_id.predict(docs["text"], model)})
-    return found.where(~F.col("_found.rejected")).select(*docs.columns)
+    name = unused(docs, "found")
+    found = docs.withColumn(name, language_id.predict(docs["text"], model))
+    return found.where(~F.col(name)["rejected"]).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
