@@ -15,6 +15,9 @@ without a partition it would run in a single task, so arrival order is cut into
    of all earlier slices enters as one marker row ahead of the slice's rows; the rows are
    shuffled once and no join is needed.
 
+A slice in which very many rows arrive, such as a bulk load with one arrival time, is cut further
+by the whole arrival order.
+
 An ``initial`` watermark, the maximum carried from earlier data (earlier micro-batches of a
 stream), lets the same operator continue across batches.
 """
@@ -30,6 +33,7 @@ from plantflow.functions.time import duration_micros, to_micros
 
 DEFAULT_ARRIVAL_SLICE = "1 second"
 DEFAULT_OFFSET_SLICE = 1_000_000
+DEFAULT_SLICE_ROWS = 1_000_000
 
 
 def arrival_slice_by_time(col: str, width: str = DEFAULT_ARRIVAL_SLICE) -> Column:
@@ -42,6 +46,35 @@ def arrival_slice_by_offset(col: str, width: int = DEFAULT_OFFSET_SLICE) -> Colu
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
+#: Parts that a crowded slice can have.
+_PARTS = 1024
+
+
+def with_slices(
+    df: DataFrame, arrival_order: Sequence[str], arrival_slice: Column, slice_rows: int = DEFAULT_SLICE_ROWS
+) -> DataFrame:
+    """Add ``_aslice``, which never decreases along ``arrival_order``: ``arrival_slice`` or, where
+    that puts more than ``slice_rows`` rows together, parts of it of about so many rows.
+
+    A crowded slice is cut at every row whose hash is one in ``slice_rows``, so the cuts follow
+    the data whatever the order's columns hold. Only rows equal in all of them stay together.
+    """
+    rows = df.withColumn("_aslice", arrival_slice)
+    sizes = rows.groupBy("_aslice").count()
+    largest = sizes.agg(F.max("count")).first()[0]
+    if largest is None or largest <= slice_rows:
+        return rows
+    place = F.struct(*arrival_order)
+    crowded = rows.join(sizes.where(F.col("count") > slice_rows), "_aslice", "left_semi")
+    at = crowded.where(F.pmod(F.xxhash64(*arrival_order), F.lit(slice_rows)) == 0)
+    cuts = at.groupBy(F.col("_aslice").alias("_cut_slice")).agg(F.collect_set(place).alias("_cuts"))
+    # About one cut for every slice_rows rows, so small enough for every task.
+    rows = rows.join(F.broadcast(cuts), F.col("_aslice") == F.col("_cut_slice"), "left")
+    part = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= place)), F.lit(0))
+    part = F.when(F.col("_cuts").isNull(), 0).otherwise(F.least(part, F.lit(_PARTS - 1)))
+    return rows.withColumn("_aslice", F.col("_aslice") * _PARTS + part).drop("_cut_slice", "_cuts")
+
+
 def with_arrival_watermark(
     df: DataFrame,
     time_col: str,
@@ -49,6 +82,7 @@ def with_arrival_watermark(
     arrival_slice: Column,
     initial: Column | None = None,
     out_col: str = "watermark",
+    slice_rows: int = DEFAULT_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``time_col`` among rows before this one in arrival order.
 
@@ -60,7 +94,7 @@ def with_arrival_watermark(
     the slice's rows, so a running maximum within the slice needs no join.
     """
     cols = df.columns
-    rows = df.select(*cols, arrival_slice.alias("_aslice"), F.lit(True).alias("_row"))
+    rows = with_slices(df, arrival_order, arrival_slice, slice_rows).select(*cols, "_aslice", F.lit(True).alias("_row"))
     per_slice = rows.groupBy("_aslice").agg(F.max(time_col).alias("_smax"))
     markers = (
         _prefix_max(per_slice)

@@ -10,7 +10,7 @@ import pytest
 from conftest import bag, spark_rows
 from pyspark.sql import functions as F
 
-from plantflow.operators.lateness import arrival_slice_by_time, with_arrival_watermark
+from plantflow.operators.lateness import arrival_slice_by_time, with_arrival_watermark, with_slices
 from plantflow.operators.ordered import consecutive_pairs, running_count, top_n
 from plantflow.operators.windows import WindowKind, window_counts
 
@@ -268,3 +268,19 @@ def test_streaming_start_restores_the_session_setting(spark, sf_small):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     s.stream_projection(spark, sf_small)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_watermark_of_a_bulk_load(spark):
+    """Most rows arrive at one moment; they are dealt over many slices, with the same watermarks."""
+    rows = [(i, u, d, t, BASE if i > 40 else arrival) for i, u, d, t, arrival in _rows(11, 600)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    order, by_second = ["received_at", "actionid"], arrival_slice_by_time("received_at", "1 second")
+    sizes = [r["count"] for r in with_slices(df, order, by_second, slice_rows=20).groupBy("_aslice").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 200
+    assert len(sizes) >= 8 + with_slices(df, order, by_second).select("_aslice").distinct().count()
+    got = with_arrival_watermark(df, "rowtime", order, by_second, slice_rows=20)
+    want, seen = [], None
+    for row in sorted(rows, key=lambda r: (r[4], r[0], r[3])):
+        want.append((row[0], row[3], seen))
+        seen = row[3] if seen is None else max(seen, row[3])
+    assert bag(spark_rows(got.select("actionid", "rowtime", "watermark"))) == bag(want)
