@@ -64,6 +64,7 @@ def running_count(
     slice_width: str = DEFAULT_SLICE,
     order: Sequence[str] | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: rows with the same ``key`` and ``time_col`` at or before this row's.
 
@@ -77,6 +78,9 @@ def running_count(
     earlier slices. Markers have a null time, so they sort first in their partition, and a
     running sum of weights (1 per row, the offset per marker) is the running count. The rows
     are shuffled and sorted once.
+
+    ``carried`` (``key`` and ``total``, at most one row per key) starts a key's count at a total
+    from earlier data. It enters as markers too, so no join brings a key's rows together.
     """
     if order is not None and order[0] != time_col:
         raise ValueError("the row order must start with the time column")
@@ -91,17 +95,21 @@ def running_count(
     )
     rows = _sliced(rows, time_col, slice_width, hot_rows)
     per_slice = rows.where(F.col("_slice") >= 0).groupBy("_k", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    if carried is not None:
+        # Slice -1 holds the rows of a key that stays whole and comes before a split key's slices.
+        first = F.lit(-1).cast("bigint").alias("_slice")
+        carried = carried.select(F.struct(F.col(key).alias("k")).alias("_k"), first, F.col("total").alias("_n"))
+        per_slice = per_slice.unionByName(carried)
     earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    markers = (
-        per_slice.select("_k", "_slice", F.sum("_n").over(earlier).alias("_w"))
-        .where(F.col("_w").isNotNull())
-        .select(
-            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols],
-            "_k",
-            "_slice",
-            F.col("_w").cast("bigint").alias("_w"),
-            F.lit(False).alias("_row"),
-        )
+    offsets = per_slice.select("_k", "_slice", F.sum("_n").over(earlier).alias("_w")).where(F.col("_w").isNotNull())
+    if carried is not None:
+        offsets = offsets.unionByName(carried.withColumnRenamed("_n", "_w"))
+    markers = offsets.select(
+        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols],
+        "_k",
+        "_slice",
+        F.col("_w").cast("bigint").alias("_w"),
+        F.lit(False).alias("_row"),
     )
     ordered = Window.partitionBy("_k", "_slice").orderBy(
         *[F.col(c).asc_nulls_first() for c in sort_cols], F.col("_row").asc()

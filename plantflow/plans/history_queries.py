@@ -94,23 +94,29 @@ def action_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def device_connection_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's connection periods, with their length and the actions made in them.
+def changes_of(moments: DataFrame, flag: str) -> DataFrame:
+    """The ``moments`` (``deviceid``, ``rowtime``, ``flag``) at which a device's flag differs from its
+    moment before; the flag is 0 before a device's first moment."""
+    found = with_latest_state(moments, moments, "deviceid", "rowtime", ["rowtime", flag], before_only=True)
+    return found.where(F.col(flag) != F.coalesce(F.col("state")[flag], F.lit(0))).drop("state")
+
+
+def connection_changes(status_rows: DataFrame) -> DataFrame:
+    """Moments at which a device's connection begins (``connected`` 1) or ends (0).
 
     A status counts whatever its case and surrounding spaces; of both at one moment,
     disconnected counts.
     """
     status = F.lower(F.trim("status"))
-    known = (
-        device_status(spark, data_dir)
-        .where(F.col("deviceid").isNotNull() & status.isin("connected", "disconnected"))
-        .groupBy("deviceid", "rowtime")
-        .agg(F.min((status == "connected").cast("int")).alias("connected"))
-    )
+    known = status_rows.where(F.col("deviceid").isNotNull() & status.isin("connected", "disconnected"))
+    known = known.groupBy("deviceid", "rowtime").agg(F.min((status == "connected").cast("int")).alias("connected"))
+    return changes_of(known, "connected")
+
+
+def device_connection_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's connection periods, with their length and the actions made in them."""
     state = ["rowtime", "connected"]
-    changes = with_latest_state(known, known, "deviceid", "rowtime", state, before_only=True)
-    changes = changes.where(F.col("connected") != F.coalesce("state.connected", F.lit(0))).drop("state")
-    changes = write_table(changes, job_dir(spark, "connection-changes"))
+    changes = write_table(connection_changes(device_status(spark, data_dir)), job_dir(spark, "connection-changes"))
     # Changes alternate, so the one before a disconnection is the start of its period.
     ends = with_latest_state(changes.where("connected = 0"), changes, "deviceid", "rowtime", state, before_only=True)
     ends = ends.select("deviceid", F.col("state.rowtime").alias("since"), F.col("rowtime").alias("connected_until"))

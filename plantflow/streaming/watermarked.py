@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from plantflow.functions.time import to_micros
 from plantflow.operators.lateness import is_late, with_arrival_watermark
-from plantflow.operators.ordered import consecutive_pairs, running_count
+from plantflow.operators.ordered import DEFAULT_HOT_ROWS, consecutive_pairs, running_count
 from plantflow.operators.windows import WindowKind, window_counts
 from plantflow.streaming.state import BatchTables, KeyedState
 
@@ -197,18 +197,10 @@ OFFSET_SCHEMA = T.StructType(
 )
 
 
-def _count_on_top(released: DataFrame, offsets: DataFrame) -> DataFrame:
-    counted = running_count(released, "deviceid", "rowtime", "_within")
-    on = counted["deviceid"].eqNullSafe(offsets["_odev"])
-    return counted.join(offsets, on, "left").select(
-        "actionid",
-        "userid",
-        "deviceid",
-        "event_name",
-        (F.col("_within") + F.coalesce(F.col("total"), F.lit(0))).cast("bigint").alias(
-            "number_of_results_per_device"
-        ),
-    )
+def _count_on_top(released: DataFrame, totals: DataFrame, hot_rows: int) -> DataFrame:
+    out_col = "number_of_results_per_device"
+    counted = running_count(released, "deviceid", "rowtime", out_col, hot_rows=hot_rows, carried=totals)
+    return counted.select(*RUNNING_SCHEMA.names)
 
 
 class RunningCount(_ReleasingHandler):
@@ -218,18 +210,27 @@ class RunningCount(_ReleasingHandler):
     the totals of the devices it releases rows for and writes only theirs back.
     """
 
-    def __init__(self, tables: BatchTables, order: ArrivalOrder, time_col: str = "rowtime", snapshot_every: int = 20):
+    def __init__(
+        self,
+        tables: BatchTables,
+        order: ArrivalOrder,
+        time_col: str = "rowtime",
+        snapshot_every: int = 20,
+        hot_rows: int = DEFAULT_HOT_ROWS,
+    ):
         super().__init__(tables, order, time_col)
+        self.hot_rows = hot_rows
         self.totals = KeyedState(tables, "totals", "deviceid", OFFSET_SCHEMA, snapshot_every)
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         released, pool = self._release(batch, batch_id)
         try:
             offsets = self.totals.lookup(batch_id, released.select("deviceid"))
-            offsets = offsets.withColumnRenamed("deviceid", "_odev").persist(StorageLevel.MEMORY_AND_DISK)
-            self.tables.write(_count_on_top(released, offsets), "emitted", batch_id)
+            offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+            self.tables.write(_count_on_top(released, offsets, self.hot_rows), "emitted", batch_id)
+            before = offsets.withColumnRenamed("deviceid", "_odev")
             added = released.groupBy("deviceid").agg(F.count(F.lit(1)).alias("_added"))
-            changed = added.join(offsets, added["deviceid"].eqNullSafe(offsets["_odev"]), "left").select(
+            changed = added.join(before, added["deviceid"].eqNullSafe(before["_odev"]), "left").select(
                 "deviceid",
                 (F.col("_added") + F.coalesce(F.col("total"), F.lit(0))).cast("bigint").alias("total"),
             )
@@ -243,7 +244,7 @@ class RunningCount(_ReleasingHandler):
         last = self._last_batch()
         pending = self.tables.read("pending", last, ACTION_ROW_SCHEMA)
         offsets = self.totals.lookup(last + 1, pending.select("deviceid"))
-        return emitted.unionByName(_count_on_top(pending, offsets.withColumnRenamed("deviceid", "_odev")))
+        return emitted.unionByName(_count_on_top(pending, offsets, self.hot_rows))
 
 
 PAIR_SCHEMA = T.StructType([T.StructField("aid", T.LongType()), T.StructField("bid", T.LongType())])

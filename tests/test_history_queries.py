@@ -10,6 +10,7 @@ from conftest import assert_same_bag, duckdb_rows
 from pyspark.sql import functions as F
 
 from plantflow.operators.asof import with_latest_state
+from plantflow.plans import episode_queries as e
 from plantflow.plans import file_queries as f
 from plantflow.plans import history_queries as q
 
@@ -18,6 +19,10 @@ CASES = [
     ("action_device_state", q.action_device_state, q.ACTION_DEVICE_STATE_SQL),
     ("device_connection_periods", q.device_connection_periods, q.DEVICE_CONNECTION_PERIODS_SQL),
     ("user_activity_report", q.user_activity_report, q.USER_ACTIVITY_REPORT_SQL),
+    ("user_sessions", e.user_sessions, e.USER_SESSIONS_SQL),
+    ("device_error_episodes", e.device_error_episodes, e.DEVICE_ERROR_EPISODES_SQL),
+    ("connected_device_load", e.connected_device_load, e.CONNECTED_DEVICE_LOAD_SQL),
+    ("window_completeness", e.window_completeness, e.WINDOW_COMPLETENESS_SQL),
     ("user_file_ingest", f.user_file_ingest, f.USER_FILE_INGEST_SQL),
     ("strict_action_file_load", f.strict_action_file_load, f.STRICT_ACTION_FILE_LOAD_SQL),
     ("strict_status_file_load", f.strict_status_file_load, f.STRICT_STATUS_FILE_LOAD_SQL),

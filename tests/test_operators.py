@@ -42,6 +42,16 @@ def test_running_count_matches_brute_force(spark, seed, hot_rows):
     assert bag(spark_rows(got.select("actionid", "n"))) == bag(want)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 60, 1_000_000])
+def test_running_count_on_top_of_carried_totals(spark, hot_rows):
+    rows, totals = _rows(9), {1: 1000, None: 7, 99: 5}
+    df = spark.createDataFrame(rows, SCHEMA)
+    carried = spark.createDataFrame(list(totals.items()), "deviceid bigint, total bigint")
+    got = running_count(df, "deviceid", "rowtime", "n", slice_width="2 seconds", hot_rows=hot_rows, carried=carried)
+    want = [(r[0], totals.get(r[2], 0) + sum(1 for o in rows if o[2] == r[2] and o[3] <= r[3])) for r in rows]
+    assert bag(spark_rows(got.select("actionid", "n"))) == bag(want)
+
+
 def _pairs_brute(rows):
     out = []
     for user in {r[1] for r in rows}:
