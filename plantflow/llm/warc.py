@@ -140,7 +140,7 @@ def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes
 
 def _members(archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Every record as a gzip member, with its archive and its place there."""
-    names = ["archive", "offset", "length", "record_id", "member"]
+    names = ["archive", "offset", "member"]
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, rows, size = TaskContext.get().partitionId() << 24, [], 0
@@ -149,8 +149,7 @@ def _members(archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             for record in split_records(chunk for _, chunk in chunks):
                 packer = zlib.compressobj(wbits=31)
                 member = packer.compress(record) + packer.compress(b"\r\n\r\n") + packer.flush()
-                record_id = fields(record[: record.index(b"\r\n\r\n")]).get(b"warc-record-id", b"").decode("utf-8", "replace")
-                rows.append((archive, offset, len(member), record_id, member))
+                rows.append((archive, offset, member))
                 offset, size = offset + len(member) + len(_EMPTY_MEMBER), size + len(member)
                 if offset >= archive_bytes:
                     archive, offset = archive + 1, 0
@@ -174,20 +173,37 @@ def normalise(spark: SparkSession, source: str, target: str, archive_bytes: int
     """
     lines = spark.read.option("lineSep", "\n").text(source)
     lines = lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line"))
-    members = lines.mapInArrow(
-        _members(archive_bytes), "archive bigint, offset bigint, length bigint, record_id string, member binary"
-    )
-    members = write_table(members, job_dir(spark, "members"))
-    ordered = members.repartition("archive").sortWithinPartitions("archive", "offset")
-    writer = ordered.select("archive", F.col("member").cast("string")).write.partitionBy("archive")
-    writer.option("encoding", "ISO-8859-1").option("lineSep", _EMPTY_MEMBER.decode("latin-1")).text(f"{target}/records")
-    return write_table(members.drop("member"), f"{target}/index")
+    members = lines.mapInArrow(_members(archive_bytes), "archive bigint, offset bigint, member binary")
+    # Every archive is made by one task, so its members need no shuffle to be written in their order.
+    members = members.sortWithinPartitions("archive", "offset").select("archive", F.col("member").cast("string"))
+    writer = members.write.partitionBy("archive").option("encoding", "ISO-8859-1")
+    writer.option("lineSep", _EMPTY_MEMBER.decode("latin-1")).text(f"{target}/records")
+    index = _archives(spark, target).mapInArrow(_places, "archive bigint, offset bigint, length bigint, record_id string")
+    return write_table(index, f"{target}/index")
+
 
+def _archives(spark: SparkSession, target: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(f"{target}/records")
+    return files.select(F.regexp_extract("path", r"archive=(\d+)", 1).cast("bigint").alias("archive"), "content")
 
-def gzip_members(archive: memoryview) -> Iterator[bytes]:
-    """What each member of an archive holds, one after the other; empty ones are passed over."""
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each record's member lies in the archives as they were written."""
+    for batch in batches:
+        for archive, content in zip(*batch.columns):
+            rows = []
+            for offset, length, record in gzip_members(memoryview(content.as_buffer())):
+                record_id = fields(record[: record.index(b"\r\n\r\n")]).get(b"warc-record-id", b"")
+                rows.append((archive.as_py(), offset, length, record_id.decode("utf-8", "replace")))
+            if rows:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["archive", "offset", "length", "record_id"])
+
+
+def gzip_members(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of each member of an archive; empty ones are passed over."""
     start = 0
     while start < len(archive):
+        offset = start
         inflate, parts = zlib.decompressobj(31), []
         while not inflate.eof:
             if start >= len(archive):
@@ -197,7 +213,7 @@ def gzip_members(archive: memoryview) -> Iterator[bytes]:
             start += len(piece)
         start -= len(inflate.unused_data)
         if record := b"".join(parts):
-            yield record
+            yield offset, start - offset, record
 
 
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +228,7 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content, places in zip(batch.column("content"), batch.column("places")):
             archive, places, rows, size = memoryview(content.as_buffer()), places.as_py(), [], 0
             if places is None:
-                records = gzip_members(archive)
+                records = (record for _, _, record in gzip_members(archive))
             else:
                 records = (zlib.decompress(archive[p["offset"] : p["offset"] + p["length"]], 31) for p in places)
             for record in records:
@@ -236,8 +252,7 @@ def read_records(spark: SparkSession, target: str, index: DataFrame | None = Non
     ``payload_bytes`` as the headers give them, and the ``payload``, null for a revisit.
     """
     place = "array<struct<offset: bigint, length: bigint>>"
-    files = spark.read.format("binaryFile").load(f"{target}/records")
-    files = files.select(F.regexp_extract("path", r"archive=(\d+)", 1).cast("bigint").alias("archive"), "content")
+    files = _archives(spark, target)
     if index is None:
         files = files.withColumn("places", F.lit(None).cast(place))
     else:
