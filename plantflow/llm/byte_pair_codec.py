@@ -163,7 +163,7 @@ class Codec(dict):
             whole = self.ranks.ids.get(raw)
             found += PrefixTokens(self.ranks, raw).ids() if whole is None else [whole]
         ids = np.array(found, "<i4").tobytes()
-        if len(self) >= REMEMBERED_PIECES:
+        if len(self) >= REMEMBERED_PIECES // 4:  # decoding has workers of its own beside these
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
@@ -172,9 +172,6 @@ class Codec(dict):
     def encode(self, text: str | None) -> bytes:
         return b"".join(b"".join(map(self.__getitem__, block)) for block in pieces(text or ""))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.ranks.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def codec(path: str, pattern: str = SPLIT_PATTERN) -> Codec:
@@ -182,6 +179,13 @@ def codec(path: str, pattern: str = SPLIT_PATTERN) -> Codec:
     return Codec(path, pattern)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """Token ids and their bytes: all of a rank file that decoding needs."""
+    with open(path, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+
 def encode_text(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each whole text, every match of ``pattern`` encoded on its own; null is
     taken as empty, and an empty text has no ids.
@@ -200,14 +204,15 @@ def encode_text(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column
     return encode.asNondeterministic()(text)
 
 
-def decode_ids(ids: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
+def decode_ids(ids: Column, path: str) -> Column:
     """The bytes that token ids stand for; null stays null."""
 
     @arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        of, known = codec(path, pattern).decode, lists.is_valid().to_pylist()
+        token, known = token_bytes(path).__getitem__, lists.is_valid().to_pylist()
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array([of(ids[a:b].tolist()) if k else None for k, a, b in zip(known, [0, *ends], ends)], pa.binary())
+        found = (b"".join(map(token, ids[a:b].tolist())) if k else None for k, a, b in zip(known, [0, *ends], ends))
+        return pa.array(found, pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
