@@ -9,8 +9,10 @@ need a new look.
 from __future__ import annotations
 
 import base64
+import struct
 from array import array
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +27,10 @@ from plantflow.llm.token_ids import REMEMBERED_PIECES, pieces
 #: Split pattern of the byte-level vocabularies that are published as rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Pieces that are encoded together, and the characters of the longest piece remembered.
+BLOCK_PIECES = 250_000
+LONGEST_REMEMBERED = 64
+
 
 class Ranks:
     """A rank file: one base64 token and its rank a line; a token's rank is its id."""
@@ -129,6 +135,9 @@ class PrefixTokens:
         after = self.last[end:]
         self.piece = self.piece[:start] + new + self.piece[end:]
         del self.last[start:]
+        if not after:
+            deque(self.ranks.last_tokens(self.piece, self.last), maxlen=0)
+            return
         same, kept = 0, -len(new)
         for token in self.ranks.last_tokens(self.piece, self.last):
             if kept >= 0:
@@ -147,11 +156,26 @@ class PrefixTokens:
 
 
 class Codec(dict):
-    """Piece of text -> its ids as ``<i4`` bytes, remembered; encodes and decodes whole texts."""
+    """Piece of text -> its ids as ``<i4`` bytes, remembered; encodes whole texts.
+
+    New pieces are encoded in sorted order, each as an edit of the one before: only the prefixes
+    beyond their common start need a look.
+    """
 
     def __init__(self, path: str, pattern: str):
         super().__init__()
         self.ranks, self._split = Ranks(path), regex.compile(pattern)
+        self._latest = PrefixTokens(self.ranks)
+
+    def _match_ids(self, raw: bytes) -> list[int]:
+        latest = self._latest
+        same = 0
+        for a, b in zip(latest.piece, raw):
+            if a != b:
+                break
+            same += 1
+        latest.replace(same, len(latest.piece), raw[same:])
+        return latest.ids()
 
     def __missing__(self, piece: str) -> bytes:
         # A match also ends where a punctuation mark follows a letter.
@@ -161,16 +185,37 @@ class Codec(dict):
         for match in self._split.findall(piece):
             raw = match.encode()
             whole = self.ranks.ids.get(raw)
-            found += PrefixTokens(self.ranks, raw).ids() if whole is None else [whole]
-        ids = np.array(found, "<i4").tobytes()
-        if len(self) >= REMEMBERED_PIECES // 4:  # decoding has workers of its own beside these
-            self.clear()
-        if len(piece) <= 64:
+            found += self._match_ids(raw) if whole is None else [whole]
+        ids = struct.pack(f"<{len(found)}i", *found)
+        if len(piece) <= LONGEST_REMEMBERED:
             self[piece] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, block)) for block in pieces(text or ""))
+    def _encode_block(self, block: list[tuple[list[bytes], list[str]]]) -> None:
+        used = set().union(*(part for _, part in block))
+        if len(self) + len(used) > REMEMBERED_PIECES // 4:  # forget all but what is in use
+            known = {piece: self[piece] for piece in used if piece in self}
+            self.clear()
+            self.update(known)
+        for piece in sorted(p for p in used if p not in self and len(p) <= LONGEST_REMEMBERED):
+            self[piece]
+        for found, part in block:
+            found.append(b"".join(map(self.__getitem__, part)))
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of each text; null counts as empty."""
+        encoded: list[list[bytes]] = []
+        block, size = [], 0
+        for text in texts:
+            encoded.append([])
+            for part in pieces(text or ""):
+                block.append((encoded[-1], part))
+                size += len(part)
+                if size >= BLOCK_PIECES:
+                    self._encode_block(block)
+                    block, size = [], 0
+        self._encode_block(block)
+        return [b"".join(found) for found in encoded]
 
 
 @lru_cache(maxsize=2)
@@ -196,8 +241,7 @@ def encode_text(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        of = codec(path, pattern).encode
-        found = [of(t.as_py()) for t in texts]
+        found = codec(path, pattern).encode(t.as_py() for t in texts)
         offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="i4")
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
 

@@ -146,3 +146,13 @@ def test_empty_tables(spark, no_docs, tmp_path):
     token_store.write_store(no_docs, os.path.join(tmp_path, "empty"), VOCABULARY, end_id=0)
     assert token_store.read_store(spark, os.path.join(tmp_path, "empty")).count() == 0
     assert no_docs.select(byte_pair_codec.encode_text(F.col("text"), RANKS)).count() == 0
+
+
+def test_texts_over_many_blocks_encode_like_the_library(monkeypatch):
+    monkeypatch.setattr(byte_pair_codec, "BLOCK_PIECES", 50)
+    monkeypatch.setattr(byte_pair_codec, "REMEMBERED_PIECES", 400)
+    plain, pick = plain_codec(), random.Random(5)
+    words = ["under", "understand", "understanding", "unterwegs", "ñandú", "don't", "x" * 90, "东京", "é", "12.5", "--", "\n"]
+    texts = [" ".join(pick.choice(words) + pick.choice(["", ",", "s", "ing."]) for _ in range(n)) for n in (0, 1, 30, 400, 7)]
+    found = byte_pair_codec.codec.__wrapped__(RANKS).encode([None, *texts, texts[2]])
+    assert [list(memoryview(f).cast("i")) for f in found] == [plain.encode_ordinary(t) for t in ["", *texts, texts[2]]]
