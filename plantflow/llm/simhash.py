@@ -77,7 +77,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     zeros = keyed.where(~has_bit).select("variant", "rest", F.col("fingerprint").alias("a"), (F.col("bit") == 0).alias("whole"))
     ones = keyed.where(has_bit | (F.col("bit") == 0)).select("variant", "rest", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = zeros.join(ones, ["variant", "rest"]).where(near & (~F.col("whole") | (F.col("a") < F.col("b"))))
+    # Spark takes the variants to be as small as the table they come from, and would broadcast them.
+    pairs = zeros.join(ones.hint("merge"), ["variant", "rest"]).where(near & (~F.col("whole") | (F.col("a") < F.col("b"))))
     return pairs.select("a", "b")
 
 
@@ -99,16 +100,17 @@ def near_duplicates(
     classes = write_table(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), job_dir(spark, "simhash-classes")
     )
-    known = classes.where("first_id IS NOT NULL")
+    # One row per text, which is too much to broadcast, however well its file is compressed.
+    known = classes.where("first_id IS NOT NULL").hint("merge")
     pairs = close_fingerprints(known.select("fingerprint"), max_bits)
     links = pairs.join(known.toDF("a", "first_a"), "a").join(known.toDF("b", "first_b"), "b")
     components = connected_components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    classes = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
+    classes = classes.join(components.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
     # As a table of its own, so that Spark can split the join of a fingerprint with very many copies.
     classes = write_table(classes, job_dir(spark, "simhash-components"))
-    return prints.join(classes, "fingerprint").select(
+    return prints.join(classes.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -11,6 +11,7 @@ import xxhash
 import corpus_pipeline
 from plantflow.llm import exact_dedup, passages, simhash
 from plantflow.llm.components import connected_components
+from plantflow.plans.storage import job_dir, write_table
 from tests.llm.corpus_rows import SCHEMA, docs, no_docs, words
 
 __all__ = ["docs", "no_docs"]  # fixtures, which tests ask for by name
@@ -109,6 +110,13 @@ def test_close_fingerprints_are_complete(spark):
         assert {frozenset(r) for r in simhash.close_fingerprints(table, bits).collect()} == want
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, capsys):
+    table = write_table(spark.range(1000).toDF("fingerprint"), job_dir(spark, "few-fingerprints"))
+    simhash.close_fingerprints(table, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(50, 90)] + [(7, i) for i in range(100, 140)] + [(3, 3), (90, 20), (20, 90)]
     want = components({n for link in links for n in link}, links)
