@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round links all larger neighbours of a node to its smallest neighbour, then all
     smaller ones, until only stars are left; their number of rounds grows with the logarithm
     of the component's size. Each round's edges are written to the shared folder, so a lost
-    executor costs no earlier round.
+    executor costs no earlier round. Nothing is broadcast: tables of ids are far larger in memory
+    than their files.
     """
     folder = job_dir(edges.sparkSession, "components")
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         # As a table of its own, so that Spark can split the join of a node with very many neighbours.
         least = write_table(least, f"{folder}/{number}-least")
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = write_table(_link_smaller(larger.distinct()), f"{folder}/{number}")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
@@ -37,5 +38,5 @@ def _digest(edges: DataFrame) -> tuple:
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    others = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    others = edges.join(least.hint("merge"), "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return others.union(least).distinct()
