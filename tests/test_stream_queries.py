@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import types as T
 from conftest import assert_same_bag, bag, duckdb_rows, spark_rows
 
+from plantflow.operators.joins import interval_join, regular_join
 from plantflow.sources.tables import read_table
 from plantflow.operators.windows import WindowKind
 from plantflow.plans import catalog
@@ -154,6 +155,20 @@ def test_window_join_across_batches_and_a_restart(spark, odd_dir):
     assert 0 < waiting < read_table(spark, odd_dir, "device_actions").count() / 10
 
 
+@pytest.mark.parametrize("join,sql", [(regular_join, t.REGULAR_JOIN_SQL), (interval_join, t.INTERVAL_JOIN_SQL)])
+def test_history_joins_keep_each_row_once_across_batches_and_a_restart(spark, odd_dir, join, sql):
+    actions, files = _land_in_arrival_order(spark, odd_dir, parts=4)
+    status, more = _land_in_arrival_order(spark, odd_dir, parts=3, name="device_status", tie="deviceid")
+    later = [*_hide(files[2:]), *_hide(more[1:])]
+    job = s.Job(spark, "history_join_restart")
+    run = lambda: s.history_join_stream(s.action_stream(spark, actions, 1), s.status_stream(spark, status, 1), join, job)
+    run()
+    _land(later)
+    assert_same_bag(run(), duckdb_rows(odd_dir, sql))
+    known = sum(read_table(spark, odd_dir, n).where("deviceid IS NOT NULL").count() for n in ("device_actions", "device_status"))
+    assert job.tables.read_all("rows", joins.ROW_SCHEMA).count() == known
+
+
 def test_a_busy_device_in_one_window_is_dealt_over_tasks(spark):
     """Made-up rows: device 7 has nearly all actions of its window."""
     start = dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc)
