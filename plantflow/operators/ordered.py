@@ -43,7 +43,8 @@ def _sliced(rows: DataFrame, time_col: str, slice_width: str, hot_rows: int) ->
     rows, and -1 for all other rows, whose key then stays whole.
 
     The per-key counts are partially aggregated before their shuffle. There are at most
-    ``rows / hot_rows`` hot keys; Spark broadcasts them where their measured size allows it.
+    ``rows / hot_rows`` hot keys, so they are broadcast: a join that shuffles by key would bring all
+    rows of a hot key together, and Spark would leave them so for the slices.
     """
     hot = (
         rows.groupBy("_k")
@@ -51,7 +52,7 @@ def _sliced(rows: DataFrame, time_col: str, slice_width: str, hot_rows: int) ->
         .where(F.col("_n") > hot_rows)
         .select(F.col("_k").alias("_hk"))
     )
-    tagged = rows.join(hot, F.col("_k") == F.col("_hk"), "left")
+    tagged = rows.join(F.broadcast(hot), F.col("_k") == F.col("_hk"), "left")
     slice_of = F.when(F.col("_hk").isNotNull(), _slice_index(time_col, slice_width))
     return tagged.withColumn("_slice", F.coalesce(slice_of, F.lit(-1).cast("bigint"))).drop("_hk")
 

@@ -62,6 +62,21 @@ def _pairs_brute(rows):
     return out
 
 
+def test_rows_of_a_busy_key_meet_only_by_slice(spark, capsys):
+    """A join that shuffles rows by their key would leave all of a busy key in one task."""
+    from plantflow.plans import catalog
+
+    rows = spark.range(10).selectExpr("id AS userid", "id AS actionid", "id AS deviceid", "timestamp_seconds(id) AS rowtime")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        catalog.pattern_recognition(rows).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("hot_rows", [0, 60, 1_000_000])
 @pytest.mark.parametrize("seed", [4, 5, 6])
 def test_pattern_matches_brute_force(spark, seed, hot_rows):
