@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Pieces that are encoded together, and the characters of the longest piece remembered.
 BLOCK_PIECES = 250_000
 LONGEST_REMEMBERED = 64
+#: Texts of a batch that are encoded before their ids join those of the texts before them.
+TEXTS_AT_ONCE = 500
 
 
 class Ranks:
@@ -40,7 +42,7 @@ class Ranks:
             self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self._within = {t[i:j] for t in self.ids for i in range(len(t)) for j in range(i + 1, len(t) + 1)}
+        self._beginnings = {t[:i] for t in self.ids for i in range(len(t) + 1)}
         self._halves: dict[int, tuple[int, ...] | None] = {}
         self._side_by_side = _SideBySide(self)
 
@@ -86,10 +88,10 @@ class Ranks:
 
     def last_tokens(self, piece: bytes, last: array) -> Iterator[int]:
         """Append the last token of each further prefix of ``piece`` to those in ``last``."""
-        ids, within, side_by_side = self.ids, self._within, self._side_by_side
+        ids, beginnings, side_by_side = self.ids, self._beginnings, self._side_by_side
         low = max(0, len(last) - self.longest)
         for end in range(len(last) + 1, len(piece) + 1):
-            while piece[low:end] not in within:  # no token that ends here starts before low
+            while piece[low:end] not in beginnings:  # no token that starts at low ends here or later
                 low += 1
             for start in range(low, end):  # the longest token mostly is the one
                 token = ids.get(piece[start:end])
@@ -241,9 +243,12 @@ def encode_text(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = codec(path, pattern).encode(t.as_py() for t in texts)
-        offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="i4")
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+        ids, ends = bytearray(), [0]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):  # so that a batch's ids are held once only
+            for found in codec(path, pattern).encode(t.as_py() for t in texts.slice(start, TEXTS_AT_ONCE)):
+                ids += found
+                ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(np.array(ends, "i4"), np.frombuffer(ids, "<i4"))
 
     return encode.asNondeterministic()(text)
 
@@ -253,10 +258,14 @@ def decode_ids(ids: Column, path: str) -> Column:
 
     @arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        token, known = token_bytes(path).__getitem__, lists.is_valid().to_pylist()
+        token, valid = token_bytes(path).__getitem__, lists.is_valid()
         ids = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        found = (b"".join(map(token, ids[a:b].tolist())) if k else None for k, a, b in zip(known, [0, *ends], ends))
-        return pa.array(found, pa.binary())
+        starts = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+        data, ends = bytearray(), [0]
+        for a, b in zip(starts, starts[1:]):
+            data += b"".join(map(token, ids[a:b].tolist()))
+            ends.append(len(data))
+        buffers = [valid.buffers()[1], pa.py_buffer(np.array(ends, "i4")), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
