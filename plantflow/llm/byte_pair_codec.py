@@ -11,8 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from array import array
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -86,21 +85,20 @@ class Ranks:
             else:
                 return True
 
-    def last_tokens(self, piece: bytes, last: array) -> Iterator[int]:
-        """Append the last token of each further prefix of ``piece`` to those in ``last``."""
-        ids, beginnings, side_by_side = self.ids, self._beginnings, self._side_by_side
+    def add_last_tokens(self, piece: bytes, last: array, upto: int) -> None:
+        """Append the last token of each further prefix of ``piece``, up to so many bytes, to those in ``last``."""
+        token_of, beginnings, side_by_side, add = self.ids.get, self._beginnings, self._side_by_side, last.append
         low = max(0, len(last) - self.longest)
-        for end in range(len(last) + 1, len(piece) + 1):
+        for end in range(len(last) + 1, upto + 1):
             while piece[low:end] not in beginnings:  # no token that starts at low ends here or later
                 low += 1
             for start in range(low, end):  # the longest token mostly is the one
-                token = ids.get(piece[start:end])
+                token = token_of(piece[start:end])
                 if token is not None and side_by_side[last[start - 1] if start else None, token]:
+                    add(token)
                     break
             else:
                 raise ValueError(f"no token can end {piece[low:end]!r}")
-            last.append(token)
-            yield token
 
 
 class _SideBySide(dict):
@@ -134,20 +132,16 @@ class PrefixTokens:
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of ``piece[start:end]``. Once as many prefixes in a row as the
         longest token has bytes end as before the edit, so do all later ones."""
-        after = self.last[end:]
+        after, shift = self.last[end:], end - start - len(new)
         self.piece = self.piece[:start] + new + self.piece[end:]
         del self.last[start:]
-        if not after:
-            deque(self.ranks.last_tokens(self.piece, self.last), maxlen=0)
-            return
-        same, kept = 0, -len(new)
-        for token in self.ranks.last_tokens(self.piece, self.last):
-            if kept >= 0:
-                same = same + 1 if token == after[kept] else 0
-                if same >= self.ranks.longest:
-                    self.last.extend(after[kept + 1 :])
-                    break
-            kept += 1
+        self.ranks.add_last_tokens(self.piece, self.last, start + len(new))
+        while (at := len(self.last)) < len(self.piece):
+            upto = min(at + self.ranks.longest, len(self.piece))
+            self.ranks.add_last_tokens(self.piece, self.last, upto)
+            same = at + shift - end, upto + shift - end
+            if self.last[at:] == after[slice(*same)]:
+                self.last.extend(after[same[1] :])
 
     def ids(self) -> list[int]:
         found, end = [], len(self.piece)
@@ -195,7 +189,7 @@ class Codec(dict):
 
     def _encode_block(self, block: list[tuple[list[bytes], list[str]]]) -> None:
         used = set().union(*(part for _, part in block))
-        if len(self) + len(used) > REMEMBERED_PIECES // 4:  # forget all but what is in use
+        if len(self) + len(used) > REMEMBERED_PIECES // 2:  # forget all but what is in use
             known = {piece: self[piece] for piece in used if piece in self}
             self.clear()
             self.update(known)
