@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from conftest import assert_same_bag, bag, duckdb_rows, spark_rows
 
@@ -21,6 +22,7 @@ from plantflow.plans import catalog
 from plantflow.plans import stream_queries as s
 from plantflow.plans import table_queries as t
 from plantflow.streaming import jobs, joins, window_pairs
+from plantflow.streaming.state import BatchTables, session_settings
 
 SINGLE = [
     ("late_actions", s.late_actions, s.LATE_ACTIONS_SQL),
@@ -169,6 +171,28 @@ def test_history_joins_keep_each_row_once_across_batches_and_a_restart(spark, od
     assert job.tables.read_all("rows", joins.ROW_SCHEMA).count() == known
 
 
+def test_joined_pairs_are_written_by_many_tasks_with_plain_timestamps(spark, tmp_path):
+    """Made-up rows with long names, about 20 MB in all."""
+    start = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    actions = spark.range(60_000).selectExpr(
+        "id AS deviceid", "repeat(sha2(string(id), 512) || sha2(string(-id), 512), 4) AS event_name", "string(null) AS name", "string(null) AS status", "true AS is_action"
+    )
+    status = spark.range(60_000).selectExpr("id AS deviceid", "string(null) AS event_name", "'n' AS name", "'on' AS status", "false AS is_action")
+    batch = actions.union(status).withColumn("rowtime", F.lit(start)).select(*joins.ROW_SCHEMA.names)
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.parquet.outputTimestampType", "spark.sql.autoBroadcastJoinThreshold")
+    before = {key: spark.conf.get(key) for key in keys}
+    # So that the size alone decides how many tasks write.
+    with session_settings(spark, {keys[2]: "-1", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        handler = joins.HistoryPairs(BatchTables(spark, str(tmp_path)), regular_join)
+        handler(batch, 0)
+    assert handler.pairs().count() == 60_000
+    files = [str(p) for p in (tmp_path / "pairs").rglob("*.parquet")]
+    assert len(files) > 1
+    schema = pq.ParquetFile(files[0]).schema
+    assert {schema.column(i).physical_type for i in range(len(schema)) if schema.column(i).name.endswith("time")} == {"INT64"}
+    assert {key: spark.conf.get(key) for key in keys} == before
+
+
 def test_a_busy_device_in_one_window_is_dealt_over_tasks(spark):
     """Made-up rows: device 7 has nearly all actions of its window."""
     start = dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc)
