@@ -33,6 +33,15 @@ def pieces(text: str) -> Iterator[list[str]]:
         start = end
 
 
+def stripped_pieces(text: str) -> Iterator[list[str]]:
+    """The same pieces without Python's white space around them."""
+    if len(text) <= _BLOCK_CHARS and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        yield text.split()  # without these four, both kinds of white space are the same
+    else:
+        for block in pieces(text):
+            yield list(map(str.strip, block))
+
+
 #: Byte-level vocabularies write a byte as one character: printable Latin-1 characters stand for
 #: themselves, the other bytes for the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from plantflow.llm.token_ids import pieces
+from plantflow.llm.token_ids import stripped_pieces
 
 SAMPLES = 64
 #: Terms whose draws a task remembers, at 1 KB each.
@@ -29,20 +29,29 @@ _DIGITS = 4  # hexadecimal digits of a sample
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
-def draws(terms: np.ndarray, samples: int) -> np.ndarray:
+def draws(terms: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each term hash: r, ln c and beta per sample, where r and c are gamma(2, 1) and beta
-    is uniform, as an array of shape (terms, 3, samples)."""
+    is uniform, as arrays of shape (terms, samples)."""
     steps = np.arange(1, 2 * samples + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
-    one, two = _mix(terms[:, None] + steps).reshape(len(terms), 2, samples).transpose(1, 0, 2)
-    # Each 64-bit integer holds up to three uniform numbers of 21 bits.
-    part = lambda bits, at: ((bits >> np.uint64(at) & _UNIFORM).astype("f4") + np.float32(0.5)) / np.float32(1 << 21)
+    one, two = (_mix(terms[:, None] + part) for part in (steps[:samples], steps[samples:]))
+
+    def part(bits: np.ndarray, at: int) -> np.ndarray:
+        """One of the up to three uniform numbers of 21 bits that a 64-bit integer holds."""
+        number = (bits >> np.uint64(at) & _UNIFORM).astype("i4").astype("f4")
+        number += np.float32(0.5)
+        number /= np.float32(1 << 21)
+        return number
+
     r, c = -np.log(part(one, 0) * part(one, 21)), -np.log(part(two, 0) * part(two, 21))
-    return np.stack([r, np.log(c), part(one, 42)], axis=1)
+    return r, np.log(c), part(one, 42)
 
 
 class Sampler:
@@ -57,18 +66,19 @@ class Sampler:
 
     def _add(self, terms: list[str]) -> None:
         at = len(self._rows)
-        hashes = np.array([xxhash.xxh64_intdigest(t) for t in terms], "u8")
-        self._hashes[at : at + len(terms)] = hashes
-        r, log_c, beta = (found := draws(hashes, self.samples)).transpose(1, 0, 2)
-        self._draws[at : at + len(terms)] = found
-        self._single[at : at + len(terms)] = log_c - r * (1 - beta)
+        new = slice(at, at + len(terms))
+        self._hashes[new] = hashes = np.array(list(map(xxhash.xxh64_intdigest, terms)), "u8")
+        r, log_c, beta = draws(hashes, self.samples)
+        for i, drawn in enumerate((r, log_c, beta)):
+            self._draws[new, i] = drawn
+        self._single[new] = log_c - r * (1 - beta)
         self._rows.update(zip(terms, range(at, at + len(terms))))
 
     def fingerprint(self, text: str | None) -> str:
         """Hexadecimal fingerprint of a text's words; all zeros if it has none."""
         weights: Counter[str] = Counter()
-        for block in pieces(text or ""):
-            weights.update(map(str.strip, block))
+        for block in stripped_pieces(text or ""):
+            weights.update(block)
         del weights[""]
         best = np.full(self.samples, np.inf, "f4")
         chosen = np.zeros(self.samples, "u8")
@@ -85,18 +95,21 @@ class Sampler:
             new = terms
         if new:
             self._add(new)
-        rows = np.array([self._rows[t] for t in terms])
-        weight = np.array([weights[t] for t in terms], "f4")
-        reach, level = self._single[rows], np.zeros((len(rows), self.samples), "f4")
-        if len(more := np.flatnonzero(weight > 1)):  # at weight 1 the level is always 0
-            r, log_c, beta = self._draws[rows[more]].transpose(1, 0, 2)
-            level[more] = np.floor(np.log(weight[more])[:, None] / r + beta)
-            reach[more] = log_c - r * (level[more] - beta + 1)
+        rows = np.array(list(map(self._rows.__getitem__, terms)))
+        weight = np.array(list(map(weights.__getitem__, terms)), "f4")
+        reach = self._single.take(rows, axis=0)
+        more = np.flatnonzero(weight > 1)  # at weight 1 the level is always 0
+        r, log_c, beta = self._draws.take(rows[more], axis=0).transpose(1, 0, 2)
+        levels = np.floor(np.log(weight[more])[:, None] / r + beta)
+        reach[more] = log_c - r * (levels - beta + 1)
         first = reach.argmin(axis=0)
         each = np.arange(self.samples)
+        level = np.zeros(self.samples, "f4")
+        repeated = weight[first] > 1
+        level[repeated] = levels[np.searchsorted(more, first[repeated]), each[repeated]]
         better = reach[first, each] < best
         best[better] = reach[first, each][better]
-        picked = _mix(self._hashes[rows[first]] + level[first, each].astype("i8").astype("u8"))
+        picked = _mix(self._hashes[rows[first]] + level.astype("i8").astype("u8"))
         chosen[better] = picked[better]
 
 

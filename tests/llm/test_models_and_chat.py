@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from plantflow.llm import chat_pairs, language_id, weighted_sampling
+from plantflow.llm.token_ids import pieces
 from tests.llm.corpus_rows import ODD_TEXTS, SCHEMA, docs, no_docs, words
 
 __all__ = ["docs", "no_docs"]  # fixtures, which tests ask for by name
@@ -48,6 +51,23 @@ def test_likeness_estimates_weighted_jaccard(spark):
     assert all(abs(r[1] - want[r.i]) < 0.09 for r in found)
 
 
+def test_samples_are_the_least_terms():
+    """Every sample, for words of any weight and for white space of any kind, computed term by term."""
+    samples = 16
+    for text in [*filter(None, ODD_TEXTS), words(3, 400), "a b b c\x1c c c\u3000d\x1dd d\x85a"]:
+        weights = Counter(piece.strip() for block in pieces(text) for piece in block)
+        terms = [t for t in weights if t]
+        hashes = np.array([xxhash.xxh64_intdigest(t) for t in terms], "u8")
+        r, log_c, beta = weighted_sampling.draws(hashes, samples)
+        want = ""
+        for k in range(samples if terms else 0):
+            level = np.floor(np.log(np.array([weights[t] for t in terms], "f4")) / r[:, k] + beta[:, k])
+            least = int(np.argmin(log_c[:, k] - r[:, k] * (level - beta[:, k] + 1)))
+            picked = weighted_sampling._mix(hashes[least : least + 1] + level[least : least + 1].astype("u8"))
+            want += f"{int(picked[0]) & 0xFFFF:04x}"
+        assert weighted_sampling.Sampler(samples).fingerprint(text) == (want or "0000" * samples)
+
+
 def test_fingerprints_of_odd_texts(docs):
     rows = docs.select("text", weighted_sampling.fingerprint(F.col("text")).alias("f")).collect()
     by_text = {}
