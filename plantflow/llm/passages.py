@@ -56,16 +56,19 @@ _GATHER = np.uint64(pow(0x9E3779B, -1, 1 << 28))
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word.strip().lower().encode("utf-8", "surrogatepass"))
+        self[word] = found = xxhash.xxh64_intdigest(word.strip().lower())
         return found
 
 
