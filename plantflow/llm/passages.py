@@ -16,17 +16,17 @@ all runs of fifty words around it are compared as a whole, in every document tha
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantflow.llm.columns import unused
-from plantflow.llm.token_ids import REMEMBERED_PIECES, pieces
+from plantflow.llm.token_ids import SPACE, blocks
 from plantflow.plans.storage import job_dir, write_table
 
 SHINGLE_WORDS = 5
@@ -64,12 +64,51 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word.strip().lower())
-        return found
+class _WordHashes:
+    """Hashes of words in lower case: polynomials of their characters, computed for all words of a
+    text at once. The powers are kept from one text to the next."""
+
+    _BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self):
+        self._powers = self._inverse = np.empty(0, "u8")
+
+    def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """End and hash of every word."""
+        begins, ends = _word_edges(characters := _characters(text))
+        lower = text.lower()
+        if lower != text:
+            characters = _characters(lower)
+            # A letter can become two.
+            first, end = (begins, ends) if len(lower) == len(text) else _word_edges(characters)
+        else:
+            first, end = begins, ends
+        total, inverse = self.sums(characters)
+        return ends, (total[end] - total[first]) * inverse[first]
+
+    def sums(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The polynomial up to every place, and the factors that move a part to the front."""
+        if len(values) >= len(self._powers):
+            size = max(len(values) + 1, 2 * len(self._powers))
+            bases = self._BASE, pow(self._BASE, -1, 1 << 64)
+            self._powers, self._inverse = (np.cumprod(np.append(np.uint64(1), np.full(size, base, "u8"))) for base in bases)
+        total = np.zeros(len(values) + 1, "u8")
+        np.cumsum(values * self._powers[: len(values)], out=total[1:])
+        return total, self._inverse
+
+
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+_IS_SPACE = np.array([bool(re.match(f"[{SPACE}]", chr(c))) for c in range(0x3002)])
+
+
+def _word_edges(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    space = np.ones(len(characters) + 2, bool)
+    space[1:-1] = _IS_SPACE[np.minimum(characters, len(_IS_SPACE) - 1)]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], edges[1::2]
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -95,10 +134,10 @@ def run_hashes(shingle_hashes: np.ndarray, words: int) -> np.ndarray:
     return _mix(total[width:] - total[:-width])
 
 
-def anchors(runs: np.ndarray) -> np.ndarray:
-    """Places of the runs that are the smallest of as many in a row as lie within fifty words."""
+def anchors(runs: np.ndarray, width: int) -> np.ndarray:
+    """Places of the runs that are the smallest of ``width`` in a row."""
     places = np.arange(len(runs), dtype="u8") * _SCATTER & _PLACES
-    least, size, width = runs & ~_PLACES | places, 1, MIN_WORDS - ANCHOR_WORDS + 1
+    least, size = runs & ~_PLACES | places, 1
     while size < width:
         step = min(size, width - size)
         least, size = np.minimum(least[:-step], least[step:]), size + step
@@ -133,11 +172,9 @@ def compact_windows(hashes: np.ndarray, ends: np.ndarray, width: int) -> tuple[n
 
 def text_words(text: str, known: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First character (or white space before it), end and hash of every word."""
-    words = [word for block in pieces(text) for word in block]
-    if words and words[-1].isspace():
-        words.pop()
-    ends = np.cumsum(np.fromiter(map(len, words), "i8", len(words)))
-    return np.concatenate([[0], ends])[:-1], ends, np.fromiter(map(known.__getitem__, words), "u8", len(words))
+    parts = [(start, *known.of(text[start:end])) for start, end in blocks(text)]
+    ends = np.concatenate([np.empty(0, "i8"), *(start + ends for start, ends, _ in parts)])
+    return np.append(0, ends)[:-1], ends, np.concatenate([np.empty(0, "u8"), *(hashes for *_, hashes in parts)])
 
 
 def text_windows(docs: DataFrame) -> DataFrame:
@@ -145,6 +182,7 @@ def text_windows(docs: DataFrame) -> DataFrame:
     integer) of all compact windows that can hold a passage, and of all anchors. An anchor's span
     is that of all runs of fifty words around it. The signature's last bits tell what it is."""
     width = MIN_WORDS - SHINGLE_WORDS + 1
+    anchor_kinds = ((_ANCHOR, ANCHOR_WORDS, MIN_WORDS),)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
@@ -179,12 +217,13 @@ def text_windows(docs: DataFrame) -> DataFrame:
                 if len(words) >= MIN_WORDS:
                     hashes = shingles(words)
                     texts.append((doc_id.as_py(), starts, ends, hashes))
-                    runs = run_hashes(hashes, ANCHOR_WORDS)
-                    at, more = anchors(runs), MIN_WORDS - ANCHOR_WORDS
-                    signature = runs[at] & ~np.uint64(_KINDS - 1) | np.uint64(_ANCHOR)
-                    last = np.minimum(at + MIN_WORDS - 1, len(words) - 1)
-                    span = starts[np.maximum(at - more, 0)] << _SPAN_BITS | ends[last]
-                    parts.append((signature.view("i8"), np.full(len(at), doc_id.as_py(), "i8"), span))
+                    for kind, length, within in anchor_kinds:
+                        runs = run_hashes(hashes, length)
+                        at = anchors(runs, within - length + 1)
+                        signature = runs[at] & ~np.uint64(_KINDS - 1) | np.uint64(kind)
+                        last = np.minimum(at + MIN_WORDS - 1, len(words) - 1)
+                        span = starts[np.maximum(at - (MIN_WORDS - length), 0)] << _SPAN_BITS | ends[last]
+                        parts.append((signature.view("i8"), np.full(len(at), doc_id.as_py(), "i8"), span))
                     size += len(words)
                 if size >= _BLOCK_WORDS:
                     yield found()

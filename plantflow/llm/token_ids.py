@@ -23,16 +23,22 @@ REMEMBERED_PIECES = 800_000
 _BLOCK_CHARS = 1 << 20
 
 
-def pieces(text: str) -> Iterator[list[str]]:
-    """``text`` as lists of separately encodable pieces, about a million characters a list."""
+def blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of stretches of about a million characters that cut no piece of ``text``."""
     start = 0
     while start < len(text):
         cut = _CUT.search(text, start + _BLOCK_CHARS) if len(text) - start > _BLOCK_CHARS else None
         end = cut.start() if cut else len(text)
-        yield _PIECE.findall(text, start, end)
+        yield start, end
         start = end
 
 
+def pieces(text: str) -> Iterator[list[str]]:
+    """``text`` as lists of separately encodable pieces, about a million characters a list."""
+    for start, end in blocks(text):
+        yield _PIECE.findall(text, start, end)
+
+
 def stripped_pieces(text: str) -> Iterator[list[str]]:
     """The same pieces without Python's white space around them."""
     if len(text) <= _BLOCK_CHARS and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
