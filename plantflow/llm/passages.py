@@ -11,7 +11,8 @@ Every window and anchor is matched with the first document that has its signatur
 nearest earlier one. Where the matched intervals of enough hash functions overlap, or an anchor
 matches, the two texts are compared shingle by shingle. Shared lines can still point to documents
 that lack the rest of a passage. So where an anchor with an earlier copy lies in no passage found,
-all runs of fifty words around it are compared as a whole, in every document that has it.
+all runs of fifty words around it are compared as a whole, in every document that has it. Around
+short anchors left over then, runs of fifty words that differ in one word are found the same way.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ ENOUGH_HASHES = 2
 #: Shingles from the smallest one to its neighbour in the signature: after it for every other
 #: hash function and before it for the rest, so that a passage's edge can't spoil all of them.
 NEIGHBOUR = 5
-#: A signature's last three bits: its hash function, or that it is an anchor's.
-_KINDS, _ANCHOR = 8, 4
+#: A signature's last three bits: its hash function, or that it is an anchor's or a short anchor's.
+_KINDS, _ANCHOR, _SHORT_ANCHOR = 8, 4, 5
 ANCHOR_WORDS = MIN_WORDS // 2
+SHORT_ANCHOR_WORDS = ANCHOR_WORDS // 2 + 1
 #: A signature found in more rows than this is dealt over several tasks. It is known from one in
 #: so many documents; which ones are split changes the work's plan, not what is compared.
 PART_ROWS = 100_000
@@ -182,7 +184,7 @@ def text_windows(docs: DataFrame) -> DataFrame:
     integer) of all compact windows that can hold a passage, and of all anchors. An anchor's span
     is that of all runs of fifty words around it. The signature's last bits tell what it is."""
     width = MIN_WORDS - SHINGLE_WORDS + 1
-    anchor_kinds = ((_ANCHOR, ANCHOR_WORDS, MIN_WORDS),)
+    anchor_kinds = (_ANCHOR, ANCHOR_WORDS, MIN_WORDS), (_SHORT_ANCHOR, SHORT_ANCHOR_WORDS, ANCHOR_WORDS)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
@@ -387,7 +389,7 @@ def stretches(found: DataFrame) -> DataFrame:
             kept = rows[:, whole[-1] :]
 
     kind = F.expr(f"signature & {_KINDS - 1}").alias("kind")
-    rows = found.where("first_id IS NOT NULL").select("doc_id", kind, "span", "first_id", "first_span", "near_id", "near_span")
+    rows = found.where(f"first_id IS NOT NULL AND signature & {_KINDS - 1} <= {_ANCHOR}").select("doc_id", kind, "span", "first_id", "first_span", "near_id", "near_span")
     return rows.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(agreed, _STRETCHES)
 
 
@@ -440,6 +442,91 @@ def whole_runs(docs: DataFrame, found: DataFrame, passages: DataFrame) -> DataFr
     ).drop("apart")
 
 
+def runs_but_one(words: np.ndarray, halves: np.ndarray, text_of: np.ndarray, known: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of fifty words whose first or second half begins at one of the places ``halves``,
+    without one word of the other half: a hash for each such word, and the text they lie in."""
+    half, edge = ANCHOR_WORDS, SHINGLE_WORDS
+    # A passage begins and ends with a shingle that both texts have. Where the other text has a word
+    # more, the run here leaves out its first or last word instead.
+    some = np.array([[0, *range(edge, half)], [*range(half, MIN_WORDS - edge), MIN_WORDS - 1]])
+    start = np.concatenate([halves - half, halves])
+    without = np.repeat([0, 1], len(halves))
+    inside = (start >= 0) & (start + MIN_WORDS <= len(words))
+    start, without = start[inside], without[inside]
+    inside = text_of[start] == text_of[start + MIN_WORDS - 1]
+    start, without = start[inside, None], start[inside, None] + some[without[inside]]
+    total, inverse = known.sums(_mix(words))
+    rest = (total[start + MIN_WORDS] - total[without + 1]) * inverse[1]
+    return _mix((total[without] - total[start] + rest) * inverse[start]).ravel(), np.repeat(text_of[start[:, 0]], some.shape[1])
+
+
+def changed_runs(docs: DataFrame, found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Stretches that share fifty words but for one, around short anchors that several earlier
+    documents have and that lie in none of the ``passages`` found so far.
+
+    If one of fifty words differs, one half stays as it is and has a short anchor. Halves that no
+    other document has are dropped first, and so are texts that an earlier document has word for
+    word. The runs around the rest, without each word of the other half in turn, then meet by their
+    hashes, so the work doesn't grow with the square of the documents that share a line.
+    """
+    spark = docs.sparkSession
+    start, end = F.expr(f"shiftright(span, {_SPAN_BITS})"), F.expr(f"span & {(1 << _SPAN_BITS) - 1}")
+    middle = (start + end) / 2
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
+    inside = F.coalesce(F.exists("passages", lambda p: (p["start"] <= middle) & (middle <= p["end"])), F.lit(False))
+    several = F.col("common") | (F.col("near_id") != F.col("first_id"))
+    left = F.col("first_id").isNotNull() & several & ~inside
+    rows = found.where(f"signature & {_KINDS - 1} = {_SHORT_ANCHOR}").join(spans, "doc_id", "left")
+    rows = write_table(rows.select("signature", "doc_id", "span", left.alias("left")), job_dir(spark, "short-anchors"))
+    wanted = rows.join(rows.where("left").select("signature").distinct(), "signature", "left_semi")
+    text = F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
+    texts = docs.join(wanted, "doc_id").select("signature", "doc_id", "span", "left", text.alias("text"))
+    texts = write_table(texts.withColumn("same", F.xxhash64(F.lower(F.trim("text")))), job_dir(spark, "anchor-texts"))
+    texts = texts.join(texts.groupBy("same").agg(F.min("doc_id").alias("doc_id")), ["same", "doc_id"], "left_semi")
+    place, schema = ["doc_id", "span"], "signature bigint, doc_id bigint, span bigint"
+
+    def hashed(batches: Iterator[pa.RecordBatch], of_words) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+        for batch in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
+            doc_id, span, text, wanted = batch.columns
+            text = text.to_pylist()
+            _, ends, words = text_words("\n".join(text), known)
+            text_of = np.searchsorted(np.cumsum([len(t) + 1 for t in text]), ends)
+            if len(words) >= MIN_WORDS:
+                signature, at = of_words(words, text_of, wanted, known)
+                once = np.unique(_mix(signature + at.astype("u8")), return_index=True)[1]
+                signature, at = signature[once] & ~np.uint64(_KINDS - 1) | np.uint64(_ANCHOR), pa.array(at[once])
+                yield pa.RecordBatch.from_arrays([pa.array(signature.view("i8")), doc_id.take(at), span.take(at)], ["signature", *place])
+
+    def within_one(text_of: np.ndarray) -> np.ndarray:
+        return text_of[: 1 - ANCHOR_WORDS] == text_of[ANCHOR_WORDS - 1 :]
+
+    def halves(words, text_of, anchor, known):
+        """Halves whose smallest short run is the text's anchor."""
+        hashes = shingles(words)
+        runs = run_hashes(hashes, SHORT_ANCHOR_WORDS) & ~_PLACES
+        least = np.lib.stride_tricks.sliding_window_view(runs, ANCHOR_WORDS - SHORT_ANCHOR_WORDS + 1).min(axis=1)
+        own = anchor.to_numpy().view("u8")[text_of[: len(least)]] & ~_PLACES
+        at = np.flatnonzero((least == own) & within_one(text_of))
+        return run_hashes(hashes, ANCHOR_WORDS)[at], text_of[at]
+
+    def runs(words, text_of, shared, known):
+        """Runs around the text's shared halves."""
+        of_text = lambda signature, at: _mix((signature & ~np.uint64(_KINDS - 1)) + at.astype("u8"))
+        shared = of_text(shared.flatten().to_numpy().view("u8"), np.repeat(np.arange(len(shared)), shared.value_lengths()))
+        own = np.isin(of_text(run_hashes(shingles(words), ANCHOR_WORDS), text_of[: 1 - ANCHOR_WORDS]), shared)
+        return runs_but_one(words, np.flatnonzero(own & within_one(text_of)), text_of, known)
+
+    shared = linked(texts.select(*place, "text", "signature").mapInArrow(lambda batches: hashed(batches, halves), schema))
+    shared = write_table(shared.select("signature", *place, "first_id"), job_dir(spark, "shared-halves"))
+    left = texts.where("left").select(*place).distinct()
+    needed = shared.where("first_id IS NOT NULL").join(left, place, "left_semi").select("signature").distinct()
+    shared = shared.join(needed, "signature", "left_semi").groupBy(*place).agg(F.collect_set("signature").alias("halves"))
+    around = texts.dropDuplicates(place).join(shared, place).select(*place, "text", "halves")
+    same = linked(around.mapInArrow(lambda batches: hashed(batches, runs), schema))
+    return stretches(same.join(left, place, "left_semi"))
+
+
 def repeated_spans(text: str, source: str, known: _WordHashes) -> list[tuple[int, int, float]]:
     """Character spans of ``text`` of at least fifty words that ``source`` has too, with the
     Jaccard similarity of both sides' shingles, which is at least 0.8."""
@@ -566,7 +653,8 @@ def repeated_passages(
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = links(docs, part_rows, looked_at)
     passages = write_table(verified(docs, stretches(found)), job_dir(spark, "passages"))
-    passages = passages.union(verified(docs, whole_runs(docs, found, passages)))
+    passages = write_table(passages.union(verified(docs, whole_runs(docs, found, passages))), job_dir(spark, "passages"))
+    passages = passages.union(verified(docs, changed_runs(docs, found, passages)))
     before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id").rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.max("end").over(before) >= F.col("end"), F.lit(False))
     return passages.withColumn("within", within).where("NOT within").drop("within")

@@ -86,3 +86,21 @@ def test_passages_with_changed_words_are_found(spark, halves_elsewhere):
     assert set(spans) <= set(planted)
     whole = sum(any(planted[i] in texts[i][a:b] for a, b in spans.get(i, [])) for i in planted)
     assert whole >= 0.9 * len(planted)
+
+
+def test_a_changed_passage_is_found_between_documents_that_share_its_line(spark):
+    """Its only similar copy is neither the first nor the nearest earlier document with the line."""
+    pick, texts, planted = random.Random(11), {}, {}
+    around = lambda part: " ".join([*prose(pick, 60), *part, *prose(pick, 60)])
+    for n in range(60):
+        passage = prose(pick, 50)
+        at = 5 + n % 40
+        changed = [*passage[:at], "changed", *passage[at + 1 :]]
+        line = passage[25:] if at < 25 else passage[:25]
+        for i, part in enumerate([line, line, passage, line, line, changed]):
+            texts[10 * n + i] = around(part)
+        planted[10 * n + 5] = " ".join(changed)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    found = passages.repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(i, i - 3) for i in planted}
+    assert all(planted[r["doc_id"]] in texts[r["doc_id"]][r["start"] : r["end"]] for r in found)
